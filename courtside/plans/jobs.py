@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.columns import PER36_STATS
-from courtside.operators import cleaning, current, distribution, leaders, metrics, selection
+from courtside.operators import advanced, cleaning, current, distribution, leaders, metrics, quality, selection
 from courtside.sources import tables
 
 
@@ -163,3 +163,52 @@ def correlation_matrix(spark: SparkSession, folder: str, season: int = cleaning.
 def correlation_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """The five-stat correlation matrix for every season."""
     return distribution.correlations(eligible_rows(spark, folder), keys=["season"])
+
+
+def totals_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of current lines breaking a validation rule, with the rules broken."""
+    return quality.quarantine(quality.validate_lines(current_totals(spark, folder)))
+
+
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines delivered in more than one version and the columns that changed."""
+    return quality.late_corrections(tables.season_totals(spark, folder))
+
+
+def shared_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names carried by more than one player id."""
+    return quality.shared_names(current_totals(spark, folder))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Players whose name is spelled in more than one way."""
+    return quality.name_variants(current_totals(spark, folder))
+
+
+def natural_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines sharing player, season and team."""
+    return quality.natural_key_duplicates(current_totals(spark, folder))
+
+
+def tot_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """TOT lines against the sums of their team lines."""
+    return quality.tot_consistency(coerce_numeric(spark, folder))
+
+
+def career_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Career totals per player id without double counting traded seasons."""
+    return quality.career_totals(coerce_numeric(spark, folder))
+
+
+def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept at each stage from delivery to clustering input."""
+    deliveries = tables.season_totals(spark, folder)
+    return quality.stage_counts(deliveries, current_totals(spark, folder), eligible_rows(spark, folder),
+                                complete_features(spark, folder))
+
+
+def advanced_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned advanced-metrics lines that have a current totals line."""
+    cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder))
+    kept, _ = advanced.split_by_totals(cleaned, tables.season_totals(spark, folder))
+    return kept
