@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.operators.cleaning import DEFAULT_SEASON, ELIGIBLE_CTE
 from courtside.operators.leaders import approx_median, exact_lower_median
 
 # Number of equal-width bins of a points-per-game histogram.
@@ -170,3 +171,13 @@ SELECT grid.j, grid.x,
   sum(exp(-pow((grid.x - v.ppg) / grid.h, 2) / 2)) / (any_value(grid.n) * any_value(grid.h) * sqrt(2 * pi()))
     * any_value(grid.n) * (any_value(grid.hi) - any_value(grid.lo)) / 30 AS scaled
 FROM grid, v GROUP BY grid.j, grid.x"""
+
+_SEASON_SRC = f"WITH {ELIGIBLE_CTE}, src AS (SELECT * FROM eligible WHERE season = {DEFAULT_SEASON})"
+_ALL_SRC = f"WITH {ELIGIBLE_CTE}, src AS (SELECT * FROM eligible)"
+# Reference SQL (DuckDB) statements.
+MEDIAN_MINUTES_EXACT_SQL = f"{_SEASON_SRC} {MEDIAN_EXACT_BODY}"
+PPG_HISTOGRAM_SQL = f"{_SEASON_SRC}, {HISTOGRAM_BODY}"
+PPG_HISTOGRAM_BY_SEASON_SQL = f"{_ALL_SRC}, {HISTOGRAM_BY_SEASON_BODY}"
+PPG_DENSITY_SQL = f"{_SEASON_SRC}, {DENSITY_BODY}"
+CORRELATION_MATRIX_SQL = f"{_SEASON_SRC} {CORRELATION_BODY}"
+CORRELATION_BY_SEASON_SQL = f"{_ALL_SRC} {CORRELATION_BY_SEASON_BODY}"

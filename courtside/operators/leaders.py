@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import DEFAULT_SEASON
+from courtside.operators.metrics import METRICS_CTE
 
 # Stats ranked by the season leaderboards.
 LEADER_STATS = ("pts", "trb", "ast")
@@ -143,3 +144,12 @@ reserve AS (SELECT 'reserve' AS role, seas_id, player, pts, pts_per_36_min FROM
 both_roles AS (SELECT * FROM starter UNION ALL SELECT * FROM reserve)
 SELECT role, 'total_points' AS kind, seas_id, player, pts AS value FROM both_roles
 UNION ALL SELECT role, 'points_per_36', seas_id, player, pts_per_36_min FROM both_roles"""
+
+# Reference SQL (DuckDB) statements.
+SEASON_LEADERS_SQL = f"WITH {METRICS_CTE} {SEASON_LEADERS_BODY}"
+LEADERS_BY_SEASON_SQL = f"WITH {METRICS_CTE} {LEADERS_BY_SEASON_BODY}"
+TOP_TRUE_SHOOTING_SQL = f"WITH {METRICS_CTE} {TOP_TRUE_SHOOTING_BODY}"
+TOP_QUALIFIED_SHOOTERS_SQL = f"WITH {METRICS_CTE} {TOP_QUALIFIED_BODY}"
+QUALIFIED_SHOOTERS_BY_SEASON_SQL = f"WITH {METRICS_CTE} {QUALIFIED_BY_SEASON_BODY}"
+MOST_MINUTES_SQL = f"WITH {METRICS_CTE} {MOST_MINUTES_BODY}"
+NORMALIZATION_EFFECT_SQL = f"WITH {METRICS_CTE}, {NORMALIZATION_EFFECT_BODY}"

@@ -15,6 +15,7 @@ from courtside.functions.parsing import UNSIGNED_WHOLE, whole_number
 from courtside.functions.text import nfc
 from courtside.operators.cleaning import ELIGIBLE_CTE, TYPED_LINES_CTE
 from courtside.operators.current import CURRENT_LINES_CTE
+from courtside.operators.selection import SELECTION_CTE
 
 # Rule names of the line validation, alphabetical.
 RULES = ("bad_season", "blank", "made_over_attempted", "no_team", "not_number", "points_mismatch")
@@ -241,3 +242,4 @@ STAGE_COUNTS_SQL_TEMPLATE = """SELECT 'delivered', count(*) FROM season_totals
 UNION ALL SELECT 'current', count(*) FROM current_lines
 UNION ALL SELECT 'eligible', count(*) FROM eligible
 UNION ALL SELECT 'clustering_input', count(*) FROM features"""
+STAGE_COUNTS_SQL = f"WITH {SELECTION_CTE} {STAGE_COUNTS_SQL_TEMPLATE}"

@@ -9,9 +9,13 @@ needs down to the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.columns import PER36_STATS
-from courtside.operators import advanced, cleaning, current, distribution, leaders, metrics, quality, selection
+from courtside.operators import (advanced, cleaning, clustering, current, distribution, leaders, metrics,
+                                 profiles, quality, selection, warehouse)
+from courtside.plans import warehouse as warehouse_plan
+from courtside.session import run_folder
 from courtside.sources import tables
 
 
@@ -212,3 +216,108 @@ def advanced_ingest(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder))
     kept, _ = advanced.split_by_totals(cleaned, tables.season_totals(spark, folder))
     return kept
+
+
+def overall_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each clustering feature over all players kept for clustering."""
+    return profiles.overall_means(complete_features(spark, folder))
+
+
+def metric_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display labels of the metric columns."""
+    return profiles.metric_labels(player_metrics(spark, folder))
+
+
+def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clustering row's seven features packed into an array."""
+    return clustering.feature_vectors(complete_features(spark, folder))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardized feature arrays of the players kept for clustering."""
+    return clustering.standardize_features(feature_vectors(spark, folder))
+
+
+def _scaled_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    # Cut the lineage once: the iterative fits re-read these rows many times.
+    return standardize_features(spark, folder).checkpoint()
+
+
+def kmeans_fit(spark: SparkSession, folder: str, k: int = clustering.STYLES) -> DataFrame:
+    """Six playing-style centroids with member counts and costs."""
+    scaled = _scaled_checkpoint(spark, folder)
+    return clustering.cluster_summary(scaled, clustering.fit_kmeans(scaled, k=k))
+
+
+def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Within-cluster cost of k-means fits for k = 2..14."""
+    return clustering.elbow_curve(_scaled_checkpoint(spark, folder))
+
+
+def player_style_clustering(spark: SparkSession, folder: str, k: int = clustering.STYLES) -> DataFrame:
+    """Players grouped into six styles, clusters numbered 1..6 in centroid order."""
+    features = complete_features(spark, folder).checkpoint()
+    scaled = clustering.standardize_features(clustering.feature_vectors(features)).checkpoint()
+    centers = clustering.fit_kmeans(scaled, k=k)
+    assigned = clustering.assign_clusters(scaled, list(enumerate(centers)))
+    return features.join(assigned, "player").select(
+        "player", "season", "tm", "player_id", (F.col("cluster_id") + 1).cast("int").alias("cluster_id"),
+        F.col("distance").alias("distance_to_centroid"))
+
+
+def fitted_cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-cluster feature means and sizes of the job's own six-style fit."""
+    clusters = player_style_clustering(spark, folder).select("player", "cluster_id")
+    return profiles.cluster_profiles(complete_features(spark, folder).join(clusters, "player"))
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    # Write a warehouse table (replacing earlier content) and return it as stored.
+    path = f"{out_dir or run_folder(spark, 'warehouse')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _lines_with_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.dense_ids(current_totals(spark, folder).checkpoint())
+
+
+def _load_time(spark: SparkSession, folder: str):
+    return warehouse_plan.latest_delivery_time(tables.season_totals(spark, folder))
+
+
+def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense, stable row ids of the current lines, by seas_id."""
+    return _lines_with_ids(spark, folder).select("id", "seas_id")
+
+
+def raw_player_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The warehouse's raw table, written and read back."""
+    raw = warehouse.raw_player_stats(_lines_with_ids(spark, folder), _load_time(spark, folder))
+    return _stored(spark, raw, "raw_player_stats", out_dir)
+
+
+def processed_metrics(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The warehouse's metrics table keyed by raw row id, written and read back."""
+    with_ids = warehouse.metrics_with_row_ids(_lines_with_ids(spark, folder))
+    return _stored(spark, warehouse.processed_metrics(with_ids, _load_time(spark, folder)),
+                   "processed_metrics", out_dir)
+
+
+def metrics_with_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics attached to raw row ids through player, season and team, duplicates included."""
+    raw = warehouse.raw_player_stats(_lines_with_ids(spark, folder), _load_time(spark, folder))
+    return warehouse.metrics_by_natural_key(player_metrics(spark, folder), raw)
+
+
+def cluster_definitions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The validated six-row cluster dimension, written and read back."""
+    return _stored(spark, warehouse.cluster_definitions(tables.cluster_labels(spark, folder)),
+                   "cluster_definitions", out_dir)
+
+
+def warehouse_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse with the job's own clustering and return the analysis view."""
+    deliveries = tables.season_totals(spark, folder)
+    return warehouse_plan.load(spark, deliveries, tables.cluster_labels(spark, folder),
+                               out_dir or run_folder(spark, "warehouse"), _load_time(spark, folder))
