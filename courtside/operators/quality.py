@@ -243,3 +243,12 @@ UNION ALL SELECT 'current', count(*) FROM current_lines
 UNION ALL SELECT 'eligible', count(*) FROM eligible
 UNION ALL SELECT 'clustering_input', count(*) FROM features"""
 STAGE_COUNTS_SQL = f"WITH {SELECTION_CTE} {STAGE_COUNTS_SQL_TEMPLATE}"
+
+# Reference SQL for the daily delivery monitor.
+DELIVERY_COUNTS_BY_DAY_SQL = """WITH d AS (SELECT seas_id, created_at, count(*) AS n FROM season_totals GROUP BY ALL),
+f AS (SELECT seas_id, min(created_at) AS first_at FROM d GROUP BY seas_id)
+SELECT CAST(timezone('UTC', d.created_at) AS DATE) AS day, sum(n) AS n_rows,
+  count(*) FILTER (WHERE d.created_at = f.first_at) AS n_new,
+  count(*) FILTER (WHERE d.created_at <> f.first_at) AS n_updates,
+  sum(n) - count(*) AS n_copies
+FROM d JOIN f USING (seas_id) GROUP BY 1"""

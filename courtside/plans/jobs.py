@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtside.columns import PER36_STATS
 from courtside.operators import (advanced, cleaning, clustering, current, distribution, leaders, metrics,
                                  profiles, quality, selection, warehouse)
+from courtside.plans import staged
 from courtside.plans import warehouse as warehouse_plan
 from courtside.session import run_folder
 from courtside.sources import tables
@@ -321,3 +322,17 @@ def warehouse_load(spark: SparkSession, folder: str, out_dir: str | None = None)
     deliveries = tables.season_totals(spark, folder)
     return warehouse_plan.load(spark, deliveries, tables.cluster_labels(spark, folder),
                                out_dir or run_folder(spark, "warehouse"), _load_time(spark, folder))
+
+
+def staged_clustering(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned, metrics and clustered stages, each rebuilt from the previous stage's files."""
+    return staged.staged_clustering(spark, tables.season_totals(spark, folder),
+                                    out_dir or run_folder(spark, "staged"))
+
+
+def season_exploration(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       season: int = cleaning.DEFAULT_SEASON) -> DataFrame:
+    """Write and explore the cleaned stage for one season; returns its correlations."""
+    out_dir = out_dir or run_folder(spark, "exploration")
+    staged.write_cleaned(tables.season_totals(spark, folder), f"{out_dir}/{staged.CLEANED}")
+    return staged.season_exploration(spark, f"{out_dir}/{staged.CLEANED}", out_dir, season)
