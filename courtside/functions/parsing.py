@@ -2,9 +2,11 @@
 
 Delivered stats are text with padding, ``NA`` markers and stray junk.  A field
 reads as a number only when, trimmed of spaces, it is a plain decimal number
-(sign, decimal point and exponent allowed); anything else reads as 0.0.  All
-expressions are built-in Spark functions, so they stay inside whole-stage code
-generation.
+(sign, decimal point and exponent allowed); anything else reads as 0.0.
+
+Expressions are written as Spark SQL text and parsed once in the JVM: wide
+projections (25 typed columns) are then cheap to build on the driver, and the
+result is the same built-in, code-generated expression tree.
 """
 
 from __future__ import annotations
@@ -14,30 +16,46 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # An optionally signed whole number.
 SIGNED_WHOLE = r"^[+-]?[0-9]+$"
 # An unsigned whole number.
 UNSIGNED_WHOLE = r"^[0-9]+$"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quoted(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def number_or_zero_sql(name: str) -> str:
+    """SQL text: the field as a double, or 0.0 when missing or not a plain number."""
+    c = quoted(name)
+    return f"CASE WHEN trim({c}) RLIKE '{DECIMAL_NUMBER}' THEN try_cast(trim({c}) AS DOUBLE) ELSE 0.0D END"
+
+
+def season_number_sql(name: str) -> str:
+    """SQL text: the season year from its trimmed text; null when not a whole number."""
+    c = quoted(name)
+    return f"CASE WHEN trim({c}) RLIKE '{SIGNED_WHOLE}' THEN try_cast(trim({c}) AS INT) END"
+
+
+def whole_number_sql(name: str) -> str:
+    """SQL text: the field as a double when, trimmed, it is an unsigned whole number; else null."""
+    c = quoted(name)
+    return f"(CASE WHEN trim({c}) RLIKE '{UNSIGNED_WHOLE}' THEN try_cast(trim({c}) AS DOUBLE) END)"
 
 
-def number_or_zero(c: str | Column) -> Column:
+def number_or_zero(name: str) -> Column:
     """The field as a double, or 0.0 when it is missing or not a plain number."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")).otherwise(F.lit(0.0))
+    return F.expr(number_or_zero_sql(name))
 
 
-def season_number(c: str | Column) -> Column:
+def season_number(name: str) -> Column:
     """The season year from its text, trimmed; null when not a whole number."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike(SIGNED_WHOLE), text.try_cast("int"))
+    return F.expr(season_number_sql(name))
 
 
-def whole_number(c: str | Column) -> Column:
+def whole_number(name: str) -> Column:
     """The field as a double when, trimmed, it is an unsigned whole number; else null."""
-    text = F.trim(_col(c))
-    return F.when(text.rlike(UNSIGNED_WHOLE), text.try_cast("double"))
+    return F.expr(whole_number_sql(name))

@@ -82,6 +82,7 @@ def _number_sql(c: str) -> str:
             f"THEN TRY_CAST(trim({c}) AS DOUBLE) ELSE 0.0 END AS {c}")
 
 
+
 # Reference SQL (DuckDB): typed current lines, as common table expressions.
 TYPED_LINES_CTE = CURRENT_LINES_CTE + """,
 typed_lines AS (

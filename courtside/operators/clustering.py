@@ -32,6 +32,9 @@ ELBOW_KS = range(2, 15)
 # Lloyd refinement stops when no centroid coordinate moves more than this.
 REFINE_TOLERANCE = 1e-9
 REFINE_MAX_STEPS = 100
+# MLlib's own iterations are cheap cached aggregations; let it converge.
+MLLIB_MAX_ITER = 100
+MLLIB_TOLERANCE = 1e-7
 
 
 def feature_vectors(features: DataFrame, columns: list[str] = FEATURES, key: str = "player") -> DataFrame:
@@ -156,7 +159,8 @@ def fit_kmeans(scaled: DataFrame, k: int = STYLES, seed: int = SEED, column: str
     data = scaled.select(key, column).repartition(parts, key).sortWithinPartitions(key) \
         .withColumn("_features", array_to_vector(column)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, seed=seed, featuresCol="_features").fit(data)
+        model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=MLLIB_MAX_ITER,
+                       tol=MLLIB_TOLERANCE).fit(data)
         centers = _dedupe([[float(v) for v in c] for c in model.clusterCenters()])
         centers = refine(data, centers, column)
     finally:

@@ -16,21 +16,20 @@ def per_36_rates(df: DataFrame, stats: list[str] = PER36_STATS, minutes: str = "
     if minutes not in df.columns:
         return df
     present = [s for s in stats if s in df.columns]
-    return df.withColumns({f"{s}_per_36_min": rates.per_minutes(F.col(s), F.col(minutes), base)
-                           for s in present})
+    return df.withColumns({f"{s}_per_36_min": rates.per_minutes(s, minutes, base) for s in present})
 
 
 def per_game_rates(df: DataFrame, games: str = "g") -> DataFrame:
     """Add unrounded ``mp_per_game`` and ``pts_per_game``."""
     return df.withColumns({
-        "mp_per_game": rates.per_game(F.col("mp"), F.col(games)),
-        "pts_per_game": rates.per_game(F.col("pts"), F.col(games)),
+        "mp_per_game": rates.per_game("mp", games),
+        "pts_per_game": rates.per_game("pts", games),
     })
 
 
 def true_shooting(df: DataFrame, points: str = "pts", fga: str = "fga", fta: str = "fta") -> DataFrame:
     """Add ``ts_pct_calc``, the true-shooting fraction."""
-    return df.withColumn("ts_pct_calc", rates.true_shooting(F.col(points), F.col(fga), F.col(fta)))
+    return df.withColumn("ts_pct_calc", rates.true_shooting(points, fga, fta))
 
 
 def player_metrics(eligible: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ only after a first grouping has reduced them to distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.columns import COUNT_COLUMNS, TOTAL_MARKER, TOTALS_COLUMNS
-from courtside.functions.parsing import UNSIGNED_WHOLE, whole_number
+from courtside.functions.parsing import UNSIGNED_WHOLE, quoted, whole_number_sql
 from courtside.functions.text import nfc
 from courtside.operators.cleaning import ELIGIBLE_CTE, TYPED_LINES_CTE
 from courtside.operators.current import CURRENT_LINES_CTE
@@ -21,41 +21,35 @@ from courtside.operators.selection import SELECTION_CTE
 RULES = ("bad_season", "blank", "made_over_attempted", "no_team", "not_number", "points_mismatch")
 
 
-def _blank(c: str) -> Column:
-    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+def _blank_spark(c: str) -> str:
+    return f"({quoted(c)} IS NULL OR trim({quoted(c)}) = '')"
 
 
-def _not_number(c: str) -> Column:
-    text = F.trim(F.col(c))
-    return ~_blank(c) & (text != "NA") & ~text.rlike(UNSIGNED_WHOLE)
+def _not_number_spark(c: str) -> str:
+    t = f"trim({quoted(c)})"
+    return f"(NOT {_blank_spark(c)} AND {t} <> 'NA' AND NOT {t} RLIKE '{UNSIGNED_WHOLE}')"
 
 
-def _any(conds: list[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
-
-
-def rule_checks(lines: DataFrame, counts: list[str] = COUNT_COLUMNS) -> dict[str, Column]:
-    """Boolean column per rule; true when the line breaks it."""
-    fg, fga, ft, fta, x3p, x3pa, pts = (whole_number(c) for c in ("fg", "fga", "ft", "fta", "x3p", "x3pa", "pts"))
-    x3p_or_na = F.when(F.trim(F.col("x3p")) == "NA", F.lit(0.0)).otherwise(x3p)
+def rule_checks(counts: list[str] = COUNT_COLUMNS) -> dict[str, str]:
+    """Spark SQL text per rule; true when the line breaks it."""
+    fg, fga, ft, fta, x3p, x3pa, pts = (whole_number_sql(c) for c in ("fg", "fga", "ft", "fta", "x3p", "x3pa", "pts"))
+    x3p_or_na = f"(CASE WHEN trim(x3p) = 'NA' THEN 0.0D ELSE {x3p} END)"
     return {
-        "bad_season": ~F.coalesce(F.col("season").rlike(r"^[0-9]{4}$"), F.lit(False)),
-        "blank": _any([_blank(c) for c in counts]),
-        "made_over_attempted": _any([fg > fga, ft > fta, x3p > x3pa]),
-        "no_team": F.col("tm").isNull(),
-        "not_number": _any([_not_number(c) for c in counts]),
-        "points_mismatch": F.coalesce(pts != 2 * fg + x3p_or_na + ft, F.lit(False)),
+        "bad_season": "NOT coalesce(season RLIKE '^[0-9]{4}$', false)",
+        "blank": " OR ".join(_blank_spark(c) for c in counts),
+        "made_over_attempted": " OR ".join(f"coalesce({a} > {b}, false)" for a, b in ((fg, fga), (ft, fta), (x3p, x3pa))),
+        "no_team": "tm IS NULL",
+        "not_number": " OR ".join(_not_number_spark(c) for c in counts),
+        "points_mismatch": f"coalesce({pts} <> 2 * {fg} + {x3p_or_na} + {ft}, false)",
     }
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Each line with ``rules``: the sorted names of the rules it breaks (empty when clean)."""
-    checks = rule_checks(lines)
-    rules = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in RULES]))
-    return lines.withColumn("rules", rules)
+    checks = rule_checks()
+    rules = "array_compact(array(" + ", ".join(
+        f"CASE WHEN coalesce({checks[r]}, false) THEN '{r}' END" for r in RULES) + "))"
+    return lines.withColumn("rules", F.expr(rules))
 
 
 def quarantine(validated: DataFrame) -> DataFrame:

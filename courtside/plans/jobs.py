@@ -240,8 +240,10 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scaled_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
-    # Cut the lineage once: the iterative fits re-read these rows many times.
-    return standardize_features(spark, folder).checkpoint()
+    # Cut the lineage twice: the clustering input once (the scaler's fit and
+    # transform both read it), then the scaled rows the iterative fits re-read.
+    features = complete_features(spark, folder).checkpoint()
+    return clustering.standardize_features(clustering.feature_vectors(features)).checkpoint()
 
 
 def kmeans_fit(spark: SparkSession, folder: str, k: int = clustering.STYLES) -> DataFrame:

@@ -3,8 +3,8 @@
 The current table is Parquet partitioned by a hash bucket of ``seas_id``.
 Merging a batch rewrites only the buckets the batch touches: those buckets of
 the stored table and the batch are unioned, the latest version per
-``seas_id`` is kept, the result is staged in the shared folder and then
-swapped in with dynamic partition overwrite.  A merge is idempotent (latest
+``seas_id`` is kept, the result is checkpointed into the shared folder and
+then swapped in with dynamic partition overwrite.  A merge is idempotent (latest
 wins, copies tie), so re-sent batches change nothing and a batch interrupted
 half-way is simply applied again.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
 from courtside.operators.current import latest_versions
-from courtside.session import run_folder
 
 # Number of hash buckets of the current table.
 DEFAULT_BUCKETS = 64
@@ -39,8 +38,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS,
-                columns: list[str] = TOTALS_COLUMNS, key: str = "seas_id", version: str = "created_at",
-                staging_root: str | None = None) -> list[int]:
+                columns: list[str] = TOTALS_COLUMNS, key: str = "seas_id", version: str = "created_at") -> list[int]:
     """Merge one batch into the table at ``table_path``; returns the buckets rewritten."""
     incoming = batch.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
@@ -50,11 +48,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets:
     if _exists(spark, table_path):
         stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
         candidates = stored.unionByName(incoming)
-    merged = latest_versions(candidates, key, version)
-    staging = f"{staging_root or run_folder(spark, 'merge-staging')}/batch"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    spark.read.parquet(staging).select(*columns, BUCKET).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path)
+    # Checkpoint the merge into the shared folder: the table is then
+    # overwritten from those files, never from itself.  One task per bucket
+    # writes it, so each bucket stays one file per merge.
+    merged = latest_versions(candidates, key, version).repartition(F.col(BUCKET)).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(BUCKET).parquet(table_path)
     return touched
 
 

@@ -41,7 +41,8 @@ def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 
 def _rewrite_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    df.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(BUCKET).parquet(path)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
@@ -51,8 +52,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     try:
         arrivals = batch.groupBy("seas_id", "created_at").agg(F.count(F.lit(1)).alias("n"))
         arrivals.write.mode("overwrite").parquet(f"{out_dir}/{ARRIVALS}/batch_id={batch_id}")
-        touched = merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets,
-                              staging_root=f"{out_dir}/_staging/{batch_id}")
+        touched = merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
         if not touched:
             return
         lines = spark.read.parquet(f"{out_dir}/{CURRENT}").where(F.col(BUCKET).isin(touched))
