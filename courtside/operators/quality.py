@@ -246,3 +246,8 @@ SELECT CAST(timezone('UTC', d.created_at) AS DATE) AS day, sum(n) AS n_rows,
   count(*) FILTER (WHERE d.created_at <> f.first_at) AS n_updates,
   sum(n) - count(*) AS n_copies
 FROM d JOIN f USING (seas_id) GROUP BY 1"""
+
+# Reference SQL for the current lines breaking no rule.
+CLEAN_LINES_SQL = TOTALS_VALIDATION_SQL.replace(
+    "SELECT seas_id, rules FROM checked WHERE len(rules) > 0",
+    "SELECT c.* FROM current_lines c JOIN checked USING (seas_id) WHERE len(checked.rules) = 0")

@@ -338,3 +338,15 @@ def season_exploration(spark: SparkSession, folder: str, out_dir: str | None = N
     out_dir = out_dir or run_folder(spark, "exploration")
     staged.write_cleaned(tables.season_totals(spark, folder), f"{out_dir}/{staged.CLEANED}")
     return staged.season_exploration(spark, f"{out_dir}/{staged.CLEANED}", out_dir, season)
+
+
+def advanced_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned advanced-metrics lines whose seas_id has no current totals line."""
+    cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder))
+    _, quarantined = advanced.split_by_totals(cleaned, tables.season_totals(spark, folder))
+    return quarantined
+
+
+def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines that break no validation rule, as delivered."""
+    return quality.clean_lines(quality.validate_lines(current_totals(spark, folder)))
