@@ -81,10 +81,18 @@ def read_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
 
 def load(spark: SparkSession, deliveries: DataFrame, labels: DataFrame, out_dir: str,
          load_time: Column, clusters: DataFrame | None = None, write_report_text: bool = True) -> DataFrame:
-    """Build, check and write the warehouse, write the report, and return the analysis view."""
-    built = build_tables(deliveries, labels, load_time, clusters)
-    check_integrity(built)
-    stored = read_tables(spark, write_tables(built, out_dir))
+    """Build, check and write the warehouse, write the report, and return the analysis view.
+
+    The built tables are persisted between the integrity check and the writes,
+    so each is computed once; lost blocks are recomputed from the checkpoints.
+    """
+    built = {name: df.persist() for name, df in build_tables(deliveries, labels, load_time, clusters).items()}
+    try:
+        check_integrity(built)
+        stored = read_tables(spark, write_tables(built, out_dir))
+    finally:
+        for df in built.values():
+            df.unpersist()
     view = warehouse.analysis_view(stored["raw_player_stats"], stored["processed_metrics"],
                                    stored["player_clusters"], stored["cluster_definitions"])
     if write_report_text:

@@ -68,12 +68,17 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
 
 def _rewrite_with_empty(spark: SparkSession, df: DataFrame, path: str, touched: list[int]) -> None:
     # Dynamic overwrite replaces only buckets that receive rows; a touched
-    # bucket left with no rows must be emptied explicitly.
-    present = {r[0] for r in df.select(BUCKET).distinct().collect()}
-    _rewrite_buckets(df, path)
-    for b in sorted(set(touched) - present):
-        if _exists(spark, f"{path}/{BUCKET}={b}"):
-            df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
+    # bucket left with no rows must be emptied explicitly.  The rows are
+    # persisted so finding the present buckets does not compute them twice.
+    df = df.persist()
+    try:
+        present = {r[0] for r in df.select(BUCKET).distinct().collect()}
+        _rewrite_buckets(df, path)
+        for b in sorted(set(touched) - present):
+            if _exists(spark, f"{path}/{BUCKET}={b}"):
+                df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
+    finally:
+        df.unpersist()
 
 
 def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None = None,
