@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.columns import PER36_STATS
+from courtside.columns import METRICS_COLUMNS, PER36_STATS
 from courtside.operators import (advanced, cleaning, clustering, current, distribution, leaders, metrics,
                                  profiles, quality, selection, warehouse)
 from courtside.plans import staged
@@ -41,10 +41,17 @@ def season_slice(spark: SparkSession, folder: str, season: int = cleaning.DEFAUL
 
 
 def player_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The derived metrics table of the eligible rows."""
+    """The derived metrics table of the eligible rows (lazy; see :func:`metrics_stage` for the stored stage)."""
     return metrics.player_metrics(eligible_rows(spark, folder))
 
 
+def metrics_stage(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the metrics stage (partitioned by season) and return it as stored, in table column order."""
+    path = f"{out_dir or run_folder(spark, 'metrics')}/{staged.METRICS}"
+    tables.write_stage(player_metrics(spark, folder), path, partition_by=["season"])
+    return tables.read_stage(spark, path).select(*METRICS_COLUMNS)
+
+
 def per_36_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Ten box-score stats per 36 minutes for each eligible line."""
     return metrics.per_36_rates(eligible_rows(spark, folder)) \
@@ -170,9 +177,20 @@ def correlation_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.correlations(eligible_rows(spark, folder), keys=["season"])
 
 
-def totals_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of current lines breaking a validation rule, with the rules broken."""
-    return quality.quarantine(quality.validate_lines(current_totals(spark, folder)))
+def totals_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the current lines: write the quarantine (seas_id, rules) and the clean lines.
+
+    Returns the stored quarantine.  Lines are validated once and persisted for
+    the two writes.
+    """
+    out_dir = out_dir or run_folder(spark, "validation")
+    validated = quality.validate_lines(current_totals(spark, folder)).persist()
+    try:
+        quality.quarantine(validated).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        quality.clean_lines(validated).write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
+    finally:
+        validated.unpersist()
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,11 +230,17 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
                                 complete_features(spark, folder))
 
 
-def advanced_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned advanced-metrics lines that have a current totals line."""
-    cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder))
-    kept, _ = advanced.split_by_totals(cleaned, tables.season_totals(spark, folder))
-    return kept
+def advanced_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the advanced-metrics file; write kept lines and the quarantine; return the kept lines."""
+    out_dir = out_dir or run_folder(spark, "advanced")
+    cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder)).persist()
+    try:
+        kept, quarantined = advanced.split_by_totals(cleaned, tables.season_totals(spark, folder))
+        kept.write.mode("overwrite").parquet(f"{out_dir}/advanced_cleaned")
+        quarantined.write.mode("overwrite").parquet(f"{out_dir}/advanced_quarantine")
+    finally:
+        cleaned.unpersist()
+    return spark.read.parquet(f"{out_dir}/advanced_cleaned")
 
 
 def overall_means(spark: SparkSession, folder: str) -> DataFrame:
