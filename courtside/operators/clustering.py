@@ -13,6 +13,7 @@ which makes the numbering independent of MLlib's arbitrary order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from courtside.columns import FEATURES
+from courtside.functions.parsing import quoted
 from courtside.operators.selection import SELECTION_CTE
 
 # Number of playing styles and the seed of the initial fit.
@@ -73,23 +75,25 @@ def standardize_features(vectors: DataFrame, key: str = "player") -> DataFrame:
     return vectors.select(key, scaler.transform(vectors))
 
 
+def _squared_distance_sql(column: str, center: list[float]) -> str:
+    c = quoted(column)
+    return " + ".join(f"pow({c}[{j}] - ({float(v)!r}D), 2)" for j, v in enumerate(center))
+
+
 def squared_distances(column: str, centers: list[tuple[int, list[float]]]) -> list[Column]:
     """Squared Euclidean distance of ``column`` to each center, as columns."""
-    out = []
-    for _, center in centers:
-        terms = [F.pow(F.col(column)[j] - F.lit(float(v)), 2) for j, v in enumerate(center)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        out.append(total)
-    return out
+    return [F.expr(_squared_distance_sql(column, center)) for _, center in centers]
 
 
 def nearest(column: str, centers: list[tuple[int, list[float]]]) -> Column:
-    """Struct ``(d2, cluster_id)`` of the nearest center; ties go to the smaller id."""
-    options = [F.struct(d.alias("d2"), F.lit(cid).alias("cluster_id"))
-               for d, (cid, _) in zip(squared_distances(column, centers), centers)]
-    return F.array_min(F.array(*options))
+    """Struct ``(d2, cluster_id)`` of the nearest center; ties go to the smaller id.
+
+    Built as one SQL expression: k x dims terms would otherwise cost thousands
+    of driver round trips per fit step.
+    """
+    options = ", ".join(f"named_struct('d2', {_squared_distance_sql(column, center)}, 'cluster_id', {int(cid)})"
+                        for cid, center in centers)
+    return F.expr(f"array_min(array({options}))")
 
 
 def assign_clusters(scaled: DataFrame, centers: list[tuple[int, list[float]]],
@@ -147,25 +151,36 @@ def _dedupe(centers: list[list[float]]) -> list[list[float]]:
     return out
 
 
-def fit_kmeans(scaled: DataFrame, k: int = STYLES, seed: int = SEED, column: str = "features_scaled",
-               key: str = "player", num_partitions: int | None = None) -> list[list[float]]:
-    """Fit k centroids; returned in lexicographic order (cluster ids 0..k-1).
+def prepare_for_fit(scaled: DataFrame, column: str = "features_scaled", key: str = "player",
+                    num_partitions: int | None = None) -> DataFrame:
+    """Scaled features hash-partitioned on the key, sorted within partitions, persisted.
 
-    The scaled features are hash-partitioned on the key, sorted within
-    partitions and persisted for the fit's iterations, so the start does not
-    depend on how the input happened to be split.
+    Fixing the partitioning and row order makes the MLlib start independent of
+    how the input happened to be split; persisting keeps the fit's iterations
+    from recomputing the input.  Callers unpersist when done.
     """
     parts = num_partitions or int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = scaled.select(key, column).repartition(parts, key).sortWithinPartitions(key) \
+    return scaled.select(key, column).repartition(parts, key).sortWithinPartitions(key) \
         .withColumn("_features", array_to_vector(column)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_prepared(data: DataFrame, k: int = STYLES, seed: int = SEED,
+                 column: str = "features_scaled") -> list[list[float]]:
+    """Fit k centroids on data from :func:`prepare_for_fit`; lexicographic order."""
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=MLLIB_MAX_ITER,
+                   tol=MLLIB_TOLERANCE).fit(data)
+    centers = _dedupe([[float(v) for v in c] for c in model.clusterCenters()])
+    return sorted(refine(data, centers, column))
+
+
+def fit_kmeans(scaled: DataFrame, k: int = STYLES, seed: int = SEED, column: str = "features_scaled",
+               key: str = "player", num_partitions: int | None = None) -> list[list[float]]:
+    """Fit k centroids; returned in lexicographic order (cluster ids 0..k-1)."""
+    data = prepare_for_fit(scaled, column, key, num_partitions)
     try:
-        model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=MLLIB_MAX_ITER,
-                       tol=MLLIB_TOLERANCE).fit(data)
-        centers = _dedupe([[float(v) for v in c] for c in model.clusterCenters()])
-        centers = refine(data, centers, column)
+        return fit_prepared(data, k, seed, column)
     finally:
         data.unpersist()
-    return sorted(centers)
 
 
 def cluster_summary(scaled: DataFrame, centers: list[list[float]], column: str = "features_scaled") -> DataFrame:
@@ -187,18 +202,25 @@ def total_cost(scaled: DataFrame, centers: list[list[float]], column: str = "fea
 
 
 def elbow_curve(scaled: DataFrame, ks=ELBOW_KS, seed: int = SEED, column: str = "features_scaled",
-                key: str = "player") -> DataFrame:
+                key: str = "player", concurrency: int = 4) -> DataFrame:
     """One row per k: cost and lexicographically ordered centroids of a k-means fit.
 
-    The scaled features are checkpointed once into the shared folder, so the
-    thirteen fits read a short lineage instead of recomputing the input.
+    The features are prepared and persisted once; the independent fits run as
+    concurrent Spark jobs from a small thread pool, so their scheduling
+    overheads overlap and idle executors pick up the next fit.
     """
     spark = scaled.sparkSession
-    data = scaled.select(key, column).checkpoint()
-    rows = []
-    for k in ks:
-        centers = fit_kmeans(data, k=k, seed=seed, column=column, key=key)
-        rows.append((int(k), total_cost(data, centers, column), centers))
+    data = prepare_for_fit(scaled, column, key)
+
+    def one(k: int):
+        centers = fit_prepared(data, k=k, seed=seed, column=column)
+        return int(k), total_cost(data, centers, column), centers
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            rows = list(pool.map(one, list(ks)))
+    finally:
+        data.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, centroids array<array<double>>")
 
 
