@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtside.columns import ADVANCED_METRICS
 from courtside.operators.cleaning import _number_sql, coerce_numeric, normalize_headers

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtside.columns import COUNT_COLUMNS, TOTAL_MARKER, TOTALS_COLUMNS
 from courtside.functions.parsing import UNSIGNED_WHOLE, quoted, whole_number_sql
 from courtside.functions.text import nfc
-from courtside.operators.cleaning import ELIGIBLE_CTE, TYPED_LINES_CTE
+from courtside.operators.cleaning import TYPED_LINES_CTE
 from courtside.operators.current import CURRENT_LINES_CTE
 from courtside.operators.selection import SELECTION_CTE
 

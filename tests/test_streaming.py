@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from courtside.operators import current, quality
+from courtside.operators import current
 from courtside.plans import jobs, upsert
 from courtside.streaming import deliveries
 from tests.conftest import rows_of
