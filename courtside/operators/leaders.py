@@ -32,6 +32,11 @@ def _line_tiebreak() -> list[Column]:
     return [F.col("player").asc(), F.col("tm").asc_nulls_last(), F.col("seas_id").asc()]
 
 
+def leader_order() -> list[Column]:
+    """Leaderboard order: value descending, then player, team (nulls last) and seas_id."""
+    return [F.col("value").desc()] + _line_tiebreak()
+
+
 def stat_leaders(rows: DataFrame, stats: tuple[str, ...] = LEADER_STATS, n: int = BOARD_SIZE,
                  by_season: bool = False) -> DataFrame:
     """Top ``n`` lines by each stat (per season when ``by_season``).
@@ -41,7 +46,7 @@ def stat_leaders(rows: DataFrame, stats: tuple[str, ...] = LEADER_STATS, n: int
     ids = ["seas_id", "player", "tm"] + (["season"] if by_season else [])
     long = rows.unpivot(ids, list(stats), "stat", "value")
     keys = (["season"] if by_season else []) + ["stat"]
-    ranked = top_n(long, keys, [F.col("value").desc()] + _line_tiebreak(), n)
+    ranked = top_n(long, keys, leader_order(), n)
     cols = keys + [F.col("rank").cast("int").alias("rank"), "seas_id", "player", "tm", "value"]
     return ranked.select(*cols)
 

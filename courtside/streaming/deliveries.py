@@ -6,16 +6,21 @@ copies.  One streaming query reads them and, in ``foreachBatch``:
 
 1. merges the micro-batch into the bucketed current table (latest version per
    ``seas_id`` wins, so a late older version never overwrites a newer one);
-2. rewrites the touched buckets of the metrics table and of the validation
-   quarantine from the merged current lines, so a line whose latest version is
-   ineligible or clean leaves those tables;
+2. rewrites the touched buckets of the metrics table, the validation
+   quarantine, the per-bucket leaderboard candidates (top ten per season and
+   stat within the bucket) and the per-bucket season counts from the merged
+   current lines, so a line whose latest version is ineligible or clean leaves
+   those tables;
 3. records the batch's arrivals per (seas_id, created_at) under its batch id,
    overwriting that batch's folder, so a replayed batch is counted once.
 
 Progress is checkpointed in the shared folder; a restarted query resumes after
 the last committed batch, and every write above is idempotent, so a batch
 replayed after a crash leaves the same tables.  The read-side functions turn
-the maintained tables into the reports.
+the maintained tables into the reports: the season leaderboards merge the
+bucket candidates (the global top ten is always among the per-bucket top
+tens) and the stage counts sum the bucket counts, so neither rescans the
+current table.
 """
 
 from __future__ import annotations
@@ -24,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
-from courtside.functions.parsing import season_number
 from courtside.operators import cleaning, leaders, metrics, quality
 from courtside.plans.upsert import BUCKET, DEFAULT_BUCKETS, _exists, bucket_of, merge_batch
 from courtside.sources.tables import TOTALS_SCHEMA
 
 CURRENT, METRICS, QUARANTINE, ARRIVALS = "current", "metrics", "quarantine", "arrivals"
+LEADER_CANDIDATES, SEASON_COUNTS = "leader_candidates", "season_counts"
 
 
 def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -62,6 +67,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
         flagged = quality.quarantine(quality.validate_lines(lines))
         _rewrite_with_empty(spark, flagged.withColumn(BUCKET, bucket_of("seas_id", buckets)),
                             f"{out_dir}/{QUARANTINE}", touched)
+        typed = cleaning.coerce_numeric(lines)
+        eligible = cleaning.eligible_rows(typed)
+        candidates = leaders.top_n(
+            eligible.unpivot(["seas_id", "season", "player", "tm", BUCKET], list(leaders.LEADER_STATS), "stat", "value"),
+            [BUCKET, "season", "stat"], leaders.leader_order(), leaders.BOARD_SIZE).drop("rank")
+        _rewrite_with_empty(spark, candidates, f"{out_dir}/{LEADER_CANDIDATES}", touched)
+        is_eligible = (F.col("season") >= cleaning.FIRST_SEASON) & (F.col("mp") > 0) & (F.col("g") > cleaning.MIN_GAMES)
+        counts = typed.groupBy(BUCKET, "season").agg(
+            F.count(F.lit(1)).alias("n_current"), F.count_if(F.coalesce(is_eligible, F.lit(False))).alias("n_eligible"))
+        _rewrite_with_empty(spark, counts, f"{out_dir}/{SEASON_COUNTS}", touched)
     finally:
         batch.unpersist()
 
@@ -108,18 +123,17 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def season_leaders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per-season leaderboards of the maintained metrics (latest versions only)."""
-    current = current_table(spark, out_dir)
-    eligible = cleaning.eligible_rows(cleaning.coerce_numeric(current))
-    return leaders.stat_leaders(eligible, by_season=True)
+    """Per-season leaderboards of the latest versions, merged from the bucket candidates."""
+    candidates = spark.read.parquet(f"{out_dir}/{LEADER_CANDIDATES}")
+    ranked = leaders.top_n(candidates, ["season", "stat"], leaders.leader_order(), leaders.BOARD_SIZE)
+    return ranked.select("season", "stat", F.col("rank").cast("int").alias("rank"), "seas_id", "player", "tm", "value")
 
 
 def stage_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per season: current lines and how many of them are eligible."""
-    current = current_table(spark, out_dir).select("seas_id", season_number("season").alias("season"))
-    eligible = metrics_table(spark, out_dir).select("seas_id", F.lit(1).alias("_e"))
-    return current.join(eligible, "seas_id", "left").groupBy("season").agg(
-        F.count(F.lit(1)).alias("n_current"), F.count("_e").alias("n_eligible"))
+    """Per season: current lines and how many of them are eligible, summed over buckets."""
+    counts = spark.read.parquet(f"{out_dir}/{SEASON_COUNTS}")
+    return counts.groupBy("season").agg(F.sum("n_current").cast("long").alias("n_current"),
+                                         F.sum("n_eligible").cast("long").alias("n_eligible"))
 
 
 def delivery_counts_by_day(spark: SparkSession, out_dir: str) -> DataFrame:

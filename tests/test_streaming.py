@@ -2,10 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from courtside.operators import current
+from courtside.operators import current, quality
 from courtside.plans import jobs, upsert
 from courtside.streaming import deliveries
-from tests.conftest import rows_of
+from tests.conftest import duck_connection, rows_of
 
 
 def _landing(spark, small_folder, path, pieces=5):
@@ -30,6 +30,11 @@ def test_stream_with_restart_equals_batch(spark, small_folder, tmp_path):
     assert rows_of(deliveries.metrics_table(spark, out).collect()) == rows_of(jobs.player_metrics(spark, small_folder).collect())
     assert rows_of(deliveries.quarantine_table(spark, out).collect()) == rows_of(jobs.totals_validation(spark, small_folder).collect())
     assert rows_of(deliveries.season_leaders(spark, out).collect()) == rows_of(jobs.leaders_by_season(spark, small_folder).collect())
+    con = duck_connection(small_folder)
+    assert rows_of(deliveries.stage_counts(spark, out).collect()) == rows_of(
+        con.execute(deliveries.STREAM_STAGE_COUNTS_SQL).fetchall())
+    assert rows_of(deliveries.delivery_counts_by_day(spark, out).collect()) == rows_of(
+        con.execute(quality.DELIVERY_COUNTS_BY_DAY_SQL).fetchall())
     counts = deliveries.delivery_counts_by_day(spark, out).collect()
     assert sum(r.n_rows for r in counts) == spark.read.parquet(f"{small_folder}/season_totals.parquet").count()
 
