@@ -80,23 +80,27 @@ def ppg_density(rows: DataFrame, points: int = DENSITY_POINTS, hist_bins: int =
     """Gaussian kernel density of points per game on an even grid over the observed range.
 
     Bandwidth is Scott's rule, sample deviation times n^(-1/5).  ``scaled``
-    overlays the histogram: density * n * bin width.  Each line contributes to
-    every grid point through a generated grid column; the per-point sums are a
-    partial aggregation, so no join and no driver round trip is involved.
-    Fewer than two distinct values give no rows.
+    overlays the histogram: density * n * bin width.  The four statistics are
+    one aggregation brought to the driver; each line then contributes to every
+    grid point through a generated grid column, and the per-point sums are a
+    partial aggregation, so no join is involved.  Fewer than two distinct values
+    give no rows.
     """
     values = rows.select(points_per_game(rows).alias("ppg"))
-    s = values.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min("ppg").alias("lo"),
-                            F.max("ppg").alias("hi"), F.stddev_samp("ppg").alias("sd"))).scalar()
-    n, lo, hi, sd = s.getField("n"), s.getField("lo"), s.getField("hi"), s.getField("sd")
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
-    x = lo + F.col("j") * (hi - lo) / (points - 1)
-    kernel = F.exp(-F.pow((x - F.col("ppg")) / h, 2) / 2)
-    sums = values.where(sd > 0).select("ppg", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")) \
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("ppg").alias("lo"), F.max("ppg").alias("hi"),
+                       F.stddev_samp("ppg").alias("sd")).first()
+    schema = "j int, x double, density double, scaled double"
+    if not stats["sd"]:
+        return rows.sparkSession.createDataFrame([], schema)
+    n, lo, hi, sd = stats["n"], stats["lo"], stats["hi"], stats["sd"]
+    h = sd * n ** -0.2
+    x = F.lit(lo) + F.col("j") * F.lit(hi - lo) / F.lit(points - 1)
+    kernel = F.exp(-F.pow((x - F.col("ppg")) / F.lit(h), 2) / 2)
+    sums = values.select("ppg", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")) \
         .groupBy("j").agg(F.sum(kernel).alias("k"))
-    density = F.col("k") / (n * h * F.lit(math.sqrt(2 * math.pi)))
+    density = F.col("k") / F.lit(n * h * math.sqrt(2 * math.pi))
     return sums.select(F.col("j").cast("int").alias("j"), x.alias("x"), density.alias("density")) \
-        .withColumn("scaled", F.col("density") * n * (hi - lo) / hist_bins)
+        .withColumn("scaled", F.col("density") * F.lit(n * (hi - lo) / hist_bins))
 
 
 def correlations(rows: DataFrame, keys: list[str] = (), stats: tuple[str, ...] = CORRELATION_STATS) -> DataFrame:
