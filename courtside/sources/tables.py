@@ -54,12 +54,23 @@ def read_totals_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("nullValue", None).csv(path))
 
 
-def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a stage as Parquet, replacing what the path held before."""
-    writer = df.write.mode("overwrite")
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                order_key: str | None = "seas_id") -> None:
+    """Write a stage as Parquet, replacing what the path held before.
+
+    With ``partition_by``, rows are first range-partitioned on the partition
+    columns and ``order_key``: each task then holds a contiguous slice and
+    writes few folders, instead of every task writing a small file into every
+    folder, and a large partition value still spreads over several tasks.
+    """
+    writer = df
+    if partition_by:
+        keys = list(partition_by) + ([order_key] if order_key and order_key in df.columns else [])
+        writer = df.repartitionByRange(*keys)
+    out = writer.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        out = out.partitionBy(*partition_by)
+    out.parquet(path)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
