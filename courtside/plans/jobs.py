@@ -16,7 +16,7 @@ from courtside.operators import (advanced, cleaning, clustering, current, distri
                                  profiles, quality, selection, warehouse)
 from courtside.plans import staged
 from courtside.plans import warehouse as warehouse_plan
-from courtside.session import run_folder
+from courtside.session import run_folder, shuffle_partitions
 from courtside.sources import tables
 
 
@@ -343,11 +343,17 @@ def cluster_definitions(spark: SparkSession, folder: str, out_dir: str | None =
                    "cluster_definitions", out_dir)
 
 
-def warehouse_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Load the warehouse with the job's own clustering and return the analysis view."""
+def warehouse_load(spark: SparkSession, folder: str, out_dir: str | None = None,
+                   buckets: int | None = None) -> DataFrame:
+    """Load the warehouse with the job's own clustering and return the analysis view.
+
+    The id-joined tables are bucketed by row id (``buckets``, default the
+    session's shuffle partition count), so the view joins them without a shuffle.
+    """
     deliveries = tables.season_totals(spark, folder)
     return warehouse_plan.load(spark, deliveries, tables.cluster_labels(spark, folder),
-                               out_dir or run_folder(spark, "warehouse"), _load_time(spark, folder))
+                               out_dir or run_folder(spark, "warehouse"), _load_time(spark, folder),
+                               buckets=buckets or shuffle_partitions(spark))
 
 
 def staged_clustering(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

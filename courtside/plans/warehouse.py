@@ -14,6 +14,8 @@ Steps, all on Spark:
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,22 +67,46 @@ def check_integrity(tables: dict[str, DataFrame]) -> None:
         raise ValueError(f"warehouse tables break integrity rules: {broken}")
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table with overwrite; returns their paths."""
+# Tables joined on the raw row id by the analysis view, and their id column.
+ID_JOINED = {"raw_player_stats": "id", "processed_metrics": "player_id", "player_clusters": "player_id"}
+
+
+def catalog_name(out_dir: str, table: str) -> str:
+    """Catalog name of a bucketed warehouse table stored under ``out_dir``."""
+    return f"courtside_{zlib.crc32(out_dir.encode()):08x}_{table}"
+
+
+def write_tables(tables: dict[str, DataFrame], out_dir: str, buckets: int | None = None) -> dict[str, str]:
+    """Write each table with overwrite; returns where each can be read.
+
+    With ``buckets``, the three tables the view joins on the row id are stored
+    bucketed and sorted by that id (one file per bucket), as external catalog
+    tables at ``out_dir``: the view's joins then need no shuffle.
+    """
     paths = {}
     for name in TABLES:
-        paths[name] = f"{out_dir}/{name}"
-        tables[name].write.mode("overwrite").parquet(paths[name])
+        path = f"{out_dir}/{name}"
+        if buckets and name in ID_JOINED:
+            key = ID_JOINED[name]
+            table = catalog_name(out_dir, name)
+            tables[name].repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key) \
+                .option("path", path).saveAsTable(table)
+            paths[name] = f"table:{table}"
+        else:
+            tables[name].write.mode("overwrite").parquet(path)
+            paths[name] = path
     return paths
 
 
 def read_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """The stored warehouse tables."""
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+    return {name: spark.table(where[6:]) if where.startswith("table:") else spark.read.parquet(where)
+            for name, where in paths.items()}
 
 
 def load(spark: SparkSession, deliveries: DataFrame, labels: DataFrame, out_dir: str,
-         load_time: Column, clusters: DataFrame | None = None, write_report_text: bool = True) -> DataFrame:
+         load_time: Column, clusters: DataFrame | None = None, write_report_text: bool = True,
+         buckets: int | None = None) -> DataFrame:
     """Build, check and write the warehouse, write the report, and return the analysis view.
 
     The built tables are persisted between the integrity check and the writes,
@@ -89,7 +115,7 @@ def load(spark: SparkSession, deliveries: DataFrame, labels: DataFrame, out_dir:
     built = {name: df.persist() for name, df in build_tables(deliveries, labels, load_time, clusters).items()}
     try:
         check_integrity(built)
-        stored = read_tables(spark, write_tables(built, out_dir))
+        stored = read_tables(spark, write_tables(built, out_dir, buckets))
     finally:
         for df in built.values():
             df.unpersist()
