@@ -42,3 +42,24 @@ def test_csv_delivery_is_read_as_text(spark, tmp_path):
     row = df.first()
     assert dict(df.dtypes) == {c: "string" for c in df.columns}
     assert row.g == "NA" and row.mp == " 57 "
+
+
+def test_view_joins_bucketed_tables_without_shuffle(spark, small_folder, tmp_path):
+    import re
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        view = jobs.warehouse_load(spark, small_folder, out_dir=str(tmp_path / "wh"), buckets=4)
+        view.count()
+        plan = view._jdf.queryExecution().executedPlan().toString()
+        exchanged = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+        assert "SortMergeJoin [id#" in plan
+        assert all(key == "cluster_id" for key in exchanged), exchanged
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
