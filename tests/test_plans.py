@@ -63,3 +63,23 @@ def test_view_joins_bucketed_tables_without_shuffle(spark, small_folder, tmp_pat
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_csv_delivery_lands_with_the_delivered_schema(spark, tmp_path):
+    from datetime import datetime
+    from courtside.plans import ingest
+    from courtside.sources.tables import TOTALS_SCHEMA
+    # A made-up two-line delivery in the provider's CSV style, upper-case headers included.
+    csv = tmp_path / "delivery.csv"
+    csv.write_text("SEAS_ID,SEASON,PLAYER_ID,PLAYER,TM,G,MP,PTS,FG%\n"
+                   "7,2023 ,3,Made Up,AAA, 57 ,NA,100,0.5\n"
+                   "x,2022,4,Other Name,,12,300,90,NA\n", encoding="utf-8")
+    when = datetime(2025, 1, 2, 3, 4, 5)
+    df = ingest.csv_deliveries(spark, str(csv), when)
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in TOTALS_SCHEMA]
+    rows = sorted(df.collect(), key=lambda r: r.player)
+    assert rows[0].seas_id == 7 and rows[0].season == "2023 " and rows[0].g == " 57 " and rows[0].mp == "NA"
+    assert rows[1].seas_id is None and rows[1].tm is None
+    assert all(r.created_at == when for r in rows)
+    landed = ingest.land_csv(spark, str(csv), str(tmp_path / "landing"), when)
+    assert spark.read.parquet(landed).count() == 2
