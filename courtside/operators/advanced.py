@@ -33,13 +33,13 @@ def split_by_totals(advanced: DataFrame, totals_ids: DataFrame) -> tuple[DataFra
     return advanced.join(ids, "seas_id", "left_semi"), advanced.join(ids, "seas_id", "left_anti")
 
 
-# Reference SQL (DuckDB) for the kept advanced lines.
+# DuckDB SQL for the kept advanced lines.
 ADVANCED_INGEST_SQL = f"""WITH a AS (SELECT DISTINCT ON (seas_id) * FROM season_advanced)
 SELECT seas_id,
   CASE WHEN regexp_full_match(trim(season), '{SIGNED_WHOLE[1:-1]}') THEN TRY_CAST(trim(season) AS INTEGER) END AS season,
   player_id, player, tm, {", ".join(_number_sql(c) for c in ADVANCED_METRICS)}, created_at
 FROM a WHERE seas_id IN (SELECT seas_id FROM season_totals)"""
 
-# Reference SQL for the quarantined advanced lines.
+# DuckDB SQL for the quarantined advanced lines.
 ADVANCED_QUARANTINE_SQL = ADVANCED_INGEST_SQL.replace(
     "WHERE seas_id IN (SELECT seas_id FROM season_totals)", "WHERE seas_id NOT IN (SELECT seas_id FROM season_totals)")

@@ -83,7 +83,7 @@ def _number_sql(c: str) -> str:
 
 
 
-# Reference SQL (DuckDB): typed current lines, as common table expressions.
+# DuckDB SQL: typed current lines, as common table expressions.
 TYPED_LINES_CTE = CURRENT_LINES_CTE + """,
 typed_lines AS (
   SELECT seas_id,
@@ -95,16 +95,16 @@ typed_lines AS (
   FROM current_lines
 )"""
 
-# Reference SQL: eligible rows as a common table expression.
+# DuckDB SQL: eligible rows as a common table expression.
 ELIGIBLE_CTE = TYPED_LINES_CTE + f""",
 eligible AS (
   SELECT * FROM typed_lines WHERE season >= {FIRST_SEASON} AND mp > 0 AND g > {MIN_GAMES}
 )"""
 
-# Reference SQL for the typed current lines.
+# DuckDB SQL for the typed current lines.
 COERCE_NUMERIC_SQL = f"WITH {TYPED_LINES_CTE} SELECT * FROM typed_lines"
-# Reference SQL for the eligible rows.
+# DuckDB SQL for the eligible rows.
 ELIGIBLE_ROWS_SQL = f"WITH {ELIGIBLE_CTE} SELECT * FROM eligible"
-# Reference SQL for one season's eligible rows.
+# DuckDB SQL for one season's eligible rows.
 SEASON_SLICE_SQL = f"WITH {ELIGIBLE_CTE} SELECT * FROM eligible WHERE season = {DEFAULT_SEASON}"
 

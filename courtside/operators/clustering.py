@@ -263,7 +263,7 @@ def _feature_sql(prefix: str = "") -> str:
     return ", ".join(f"{prefix}{f}" for f in FEATURES)
 
 
-# Reference SQL (DuckDB) bodies over the clustering-input relation ``features``.
+# DuckDB SQL bodies over the clustering-input relation ``features``.
 FEATURE_VECTORS_BODY = f"SELECT player, [{_feature_sql()}] AS features_raw FROM features"
 STANDARDIZE_BODY = ("stats AS (SELECT " + ", ".join(
     f"avg({f}) AS m_{f}, stddev_samp({f}) AS s_{f}" for f in FEATURES) + " FROM features)\n"

@@ -32,11 +32,11 @@ def current_totals(deliveries: DataFrame) -> DataFrame:
     return latest_versions(deliveries.select(*TOTALS_COLUMNS))
 
 
-# Reference SQL (DuckDB) for the current lines, as a common table expression.
+# DuckDB SQL for the current lines, as a common table expression.
 CURRENT_LINES_CTE = """current_lines AS (
   SELECT * FROM season_totals
   QUALIFY row_number() OVER (PARTITION BY seas_id ORDER BY created_at DESC) = 1
 )"""
 
-# Reference SQL for the current lines.
+# DuckDB SQL for the current lines.
 CURRENT_TOTALS_SQL = f"WITH {CURRENT_LINES_CTE} SELECT * FROM current_lines"

@@ -144,7 +144,7 @@ JOIN (UNPIVOT (SELECT seas_id, pts, trb, ast, stl, blk FROM src) ON pts, trb, as
 GROUP BY {sel}x.a, y.a"""
 
 
-# Reference SQL (DuckDB) bodies; ``src`` is the input relation.
+# DuckDB SQL bodies; ``src`` is the input relation.
 CORRELATION_BODY = _corr_sql("")
 CORRELATION_BY_SEASON_BODY = _corr_sql("season")
 MEDIAN_EXACT_BODY = "SELECT season, count(*) AS n_rows, quantile_disc(mp, 0.5) AS median_mp FROM src GROUP BY season"
@@ -178,7 +178,7 @@ FROM grid, v GROUP BY grid.j, grid.x"""
 
 _SEASON_SRC = f"WITH {ELIGIBLE_CTE}, src AS (SELECT * FROM eligible WHERE season = {DEFAULT_SEASON})"
 _ALL_SRC = f"WITH {ELIGIBLE_CTE}, src AS (SELECT * FROM eligible)"
-# Reference SQL (DuckDB) statements.
+# DuckDB SQL statements.
 MEDIAN_MINUTES_EXACT_SQL = f"{_SEASON_SRC} {MEDIAN_EXACT_BODY}"
 PPG_HISTOGRAM_SQL = f"{_SEASON_SRC}, {HISTOGRAM_BODY}"
 PPG_HISTOGRAM_BY_SEASON_SQL = f"{_ALL_SRC}, {HISTOGRAM_BY_SEASON_BODY}"

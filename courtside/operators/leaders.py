@@ -118,7 +118,7 @@ def normalization_effect(season_rows: DataFrame) -> DataFrame:
 
 _LINE_TIES_SQL = "player ASC, tm ASC NULLS LAST, seas_id ASC"
 
-# Reference SQL (DuckDB) bodies over the metrics common table expression.
+# DuckDB SQL bodies over the metrics common table expression.
 SEASON_LEADERS_BODY = f"""SELECT stat, CAST(rank AS INTEGER) AS rank, seas_id, player, tm, value FROM (
   SELECT *, row_number() OVER (PARTITION BY stat ORDER BY value DESC, {_LINE_TIES_SQL}) AS rank
   FROM (UNPIVOT (SELECT seas_id, player, tm, pts, trb, ast FROM eligible WHERE season = {DEFAULT_SEASON})
@@ -150,7 +150,7 @@ both_roles AS (SELECT * FROM starter UNION ALL SELECT * FROM reserve)
 SELECT role, 'total_points' AS kind, seas_id, player, pts AS value FROM both_roles
 UNION ALL SELECT role, 'points_per_36', seas_id, player, pts_per_36_min FROM both_roles"""
 
-# Reference SQL (DuckDB) statements.
+# DuckDB SQL statements.
 SEASON_LEADERS_SQL = f"WITH {METRICS_CTE} {SEASON_LEADERS_BODY}"
 LEADERS_BY_SEASON_SQL = f"WITH {METRICS_CTE} {LEADERS_BY_SEASON_BODY}"
 TOP_TRUE_SHOOTING_SQL = f"WITH {METRICS_CTE} {TOP_TRUE_SHOOTING_BODY}"

@@ -43,7 +43,7 @@ def _round_sql(expr: str, digits: int) -> str:
     return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,20)), {digits}) AS DOUBLE)"
 
 
-# Reference SQL (DuckDB): the metrics table as a common table expression.
+# DuckDB SQL: the metrics table as a common table expression.
 METRICS_CTE = ELIGIBLE_CTE + """,
 metrics AS (
   SELECT seas_id, player_id, player, season, tm, pos, g, mp, pts, fga, fta,
@@ -56,12 +56,12 @@ metrics AS (
   FROM eligible
 )"""
 
-# Reference SQL for the metrics table.
+# DuckDB SQL for the metrics table.
 PLAYER_METRICS_SQL = f"WITH {METRICS_CTE} SELECT * FROM metrics"
-# Reference SQL for the per-36 rates.
+# DuckDB SQL for the per-36 rates.
 PER_36_RATES_SQL = (f"WITH {METRICS_CTE} SELECT seas_id, "
                     + ", ".join(f"{s}_per_36_min" for s in PER36_STATS) + " FROM metrics")
-# Reference SQL for the per-game rates.
+# DuckDB SQL for the per-game rates.
 PER_GAME_RATES_SQL = f"WITH {METRICS_CTE} SELECT seas_id, mp_per_game, pts_per_game FROM metrics"
-# Reference SQL for true shooting.
+# DuckDB SQL for true shooting.
 TRUE_SHOOTING_SQL = f"WITH {METRICS_CTE} SELECT seas_id, ts_pct_calc FROM metrics"

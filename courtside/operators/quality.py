@@ -184,7 +184,7 @@ _RULE_SQL = {
                         f"(CASE WHEN trim(x3p) = 'NA' THEN 0.0 ELSE {_whole_sql('x3p')} END) + {_whole_sql('ft')}, false)"),
 }
 
-# Reference SQL (DuckDB) for the quarantine of current lines breaking a rule.
+# DuckDB SQL for the quarantine of current lines breaking a rule.
 TOTALS_VALIDATION_SQL = f"""WITH {CURRENT_LINES_CTE},
 checked AS (SELECT seas_id, list_filter([{", ".join(
     f"CASE WHEN coalesce({_RULE_SQL[r]}, false) THEN '{r}' END" for r in RULES)}], lambda x: x IS NOT NULL) AS rules
@@ -192,7 +192,7 @@ checked AS (SELECT seas_id, list_filter([{", ".join(
 SELECT seas_id, rules FROM checked WHERE len(rules) > 0"""
 
 _COMPARED = sorted(c for c in TOTALS_COLUMNS if c not in ("seas_id", "created_at"))
-# Reference SQL for lines delivered in more than one version.
+# DuckDB SQL for lines delivered in more than one version.
 LATE_CORRECTIONS_SQL = f"""WITH v AS (SELECT DISTINCT ON (seas_id, created_at) * FROM season_totals),
 g AS (SELECT seas_id, count(*) AS n_versions, min(created_at) AS first_at, max(created_at) AS last_at,
              arg_min(v, created_at) AS f, arg_max(v, created_at) AS l
@@ -202,17 +202,17 @@ SELECT seas_id, l.player_id, l.season, n_versions, first_at, last_at,
               lambda x: x IS NOT NULL) AS changed
 FROM g"""
 
-# Reference SQL for names shared by several player ids.
+# DuckDB SQL for names shared by several player ids.
 SHARED_NAMES_SQL = f"""WITH {CURRENT_LINES_CTE}
 SELECT player, count(DISTINCT player_id) AS n_ids, list_sort(list(DISTINCT player_id)) AS player_ids
 FROM current_lines GROUP BY player HAVING count(DISTINCT player_id) >= 2"""
 
-# Reference SQL for natural-key duplicates.
+# DuckDB SQL for natural-key duplicates.
 NATURAL_KEY_DUPLICATES_SQL = f"""WITH {CURRENT_LINES_CTE}
 SELECT player, season, tm, count(*) AS n_lines, list_sort(list(seas_id)) AS seas_ids
 FROM current_lines GROUP BY player, season, tm HAVING count(*) >= 2"""
 
-# Reference SQL for the TOT consistency check.
+# DuckDB SQL for the TOT consistency check.
 TOT_CONSISTENCY_SQL = f"""WITH {TYPED_LINES_CTE},
 t AS (SELECT * FROM typed_lines WHERE tm = 'TOT'),
 s AS (SELECT player_id, season, count(*) AS n, sum(g) AS g, sum(mp) AS mp, sum(pts) AS pts
@@ -222,7 +222,7 @@ SELECT t.seas_id, t.player_id, t.season, coalesce(s.n, 0) AS n_team_lines,
   coalesce(s.n, 0) >= 2 AND t.g = coalesce(s.g, 0.0) AND t.mp = coalesce(s.mp, 0.0) AND t.pts = coalesce(s.pts, 0.0)
 FROM t LEFT JOIN s ON t.player_id = s.player_id AND t.season IS NOT DISTINCT FROM s.season"""
 
-# Reference SQL for career totals.
+# DuckDB SQL for career totals.
 CAREER_TOTALS_SQL = f"""WITH {TYPED_LINES_CTE},
 ps AS (SELECT player_id, season, bool_or(tm = 'TOT') AS has_tot,
   {", ".join(f"sum(CASE WHEN tm = 'TOT' THEN {s} END) AS t_{s}, sum({s}) AS a_{s}" for s in ("g", "mp", "pts", "trb", "ast"))}
@@ -231,14 +231,14 @@ SELECT player_id, count(*) AS n_seasons, min(season), max(season),
   {", ".join(f"sum(CASE WHEN has_tot THEN t_{s} ELSE a_{s} END)" for s in ("g", "mp", "pts", "trb", "ast"))}
 FROM ps GROUP BY player_id"""
 
-# Reference SQL for the stage counts.
+# DuckDB SQL for the stage counts.
 STAGE_COUNTS_SQL_TEMPLATE = """SELECT 'delivered', count(*) FROM season_totals
 UNION ALL SELECT 'current', count(*) FROM current_lines
 UNION ALL SELECT 'eligible', count(*) FROM eligible
 UNION ALL SELECT 'clustering_input', count(*) FROM features"""
 STAGE_COUNTS_SQL = f"WITH {SELECTION_CTE} {STAGE_COUNTS_SQL_TEMPLATE}"
 
-# Reference SQL for the daily delivery monitor.
+# DuckDB SQL for the daily delivery monitor.
 DELIVERY_COUNTS_BY_DAY_SQL = """WITH d AS (SELECT seas_id, created_at, count(*) AS n FROM season_totals GROUP BY ALL),
 f AS (SELECT seas_id, min(created_at) AS first_at FROM d GROUP BY seas_id)
 SELECT CAST(timezone('UTC', d.created_at) AS DATE) AS day, sum(n) AS n_rows,
@@ -247,7 +247,7 @@ SELECT CAST(timezone('UTC', d.created_at) AS DATE) AS day, sum(n) AS n_rows,
   sum(n) - count(*) AS n_copies
 FROM d JOIN f USING (seas_id) GROUP BY 1"""
 
-# Reference SQL for the current lines breaking no rule.
+# DuckDB SQL for the current lines breaking no rule.
 CLEAN_LINES_SQL = TOTALS_VALIDATION_SQL.replace(
     "SELECT seas_id, rules FROM checked WHERE len(rules) > 0",
     "SELECT c.* FROM current_lines c JOIN checked USING (seas_id) WHERE len(checked.rules) = 0")

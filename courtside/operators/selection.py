@@ -65,7 +65,7 @@ def complete_features(representatives: DataFrame, keys: list[str] | None = None,
 
 _TOT_FIRST_SQL = "(tm = 'TOT') IS TRUE DESC, g DESC, tm ASC NULLS LAST, seas_id ASC"
 
-# Reference SQL (DuckDB): representative rows and clustering input as common table expressions.
+# DuckDB SQL: representative rows and clustering input as common table expressions.
 SELECTION_CTE = METRICS_CTE + f""",
 per_season AS (
   SELECT * FROM metrics
@@ -87,15 +87,15 @@ features AS (
     AND {" AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES)}
 )"""
 
-# Reference SQL for one row per player and season.
+# DuckDB SQL for one row per player and season.
 ONE_ROW_PER_SEASON_SQL = f"WITH {SELECTION_CTE} SELECT * FROM per_season"
-# Reference SQL for the latest-season representative row.
+# DuckDB SQL for the latest-season representative row.
 LATEST_SEASON_SQL = f"WITH {SELECTION_CTE} SELECT * FROM latest"
-# Reference SQL for the games-first representative row.
+# DuckDB SQL for the games-first representative row.
 LATEST_SEASON_BY_GAMES_SQL = f"WITH {SELECTION_CTE} SELECT * FROM latest_by_games"
-# Reference SQL for the representative row per player id.
+# DuckDB SQL for the representative row per player id.
 LATEST_SEASON_BY_ID_SQL = f"""WITH {METRICS_CTE}
 SELECT * FROM metrics
 QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY season DESC, {_TOT_FIRST_SQL}) = 1"""
-# Reference SQL for the clustering input.
+# DuckDB SQL for the clustering input.
 COMPLETE_FEATURES_SQL = f"WITH {SELECTION_CTE} SELECT * FROM features"

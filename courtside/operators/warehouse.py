@@ -191,21 +191,21 @@ _DELIVERED = ", ".join(c for c in TOTALS_COLUMNS if c != "created_at")
 _IDS_CTE = """ids AS (SELECT row_number() OVER (ORDER BY seas_id) AS id, * FROM current_lines)"""
 _LOAD_TIME_SQL = "(SELECT max(created_at) FROM season_totals)"
 
-# Reference SQL (DuckDB) for the dense row ids.
+# DuckDB SQL for the dense row ids.
 SURROGATE_IDS_SQL = f"WITH {cleaning.CURRENT_LINES_CTE}, {_IDS_CTE} SELECT id, seas_id FROM ids"
-# Reference SQL for the raw table, loaded at the newest delivery time.
+# DuckDB SQL for the raw table, loaded at the newest delivery time.
 RAW_PLAYER_STATS_SQL = (f"WITH {cleaning.CURRENT_LINES_CTE}, {_IDS_CTE} "
                         f"SELECT id, {_DELIVERED}, {_LOAD_TIME_SQL} AS created_at FROM ids")
-# Reference SQL for the metrics table keyed by raw row id.
+# DuckDB SQL for the metrics table keyed by raw row id.
 PROCESSED_METRICS_SQL = (f"WITH {metrics.METRICS_CTE}, {_IDS_CTE} SELECT ids.id AS player_id, "
                          + ", ".join(f"m.{c}" for c in STORED_METRICS)
                          + f", {_LOAD_TIME_SQL} AS processing_date, '{PROCESSING_VERSION}' AS processing_version "
                          "FROM metrics m JOIN ids ON ids.seas_id = m.seas_id")
-# Reference SQL for metrics attached through the natural key, duplicates multiplied.
+# DuckDB SQL for metrics attached through the natural key, duplicates multiplied.
 METRICS_WITH_IDS_SQL = (f"WITH {metrics.METRICS_CTE}, {_IDS_CTE} SELECT r.id AS player_id, "
                         + ", ".join(f"m.{c}" for c in STORED_METRICS)
                         + " FROM metrics m JOIN ids r ON m.player = r.player AND m.tm IS NOT DISTINCT FROM r.tm"
                         " AND m.season = (CASE WHEN regexp_full_match(trim(r.season), '[+-]?[0-9]+')"
                         " THEN TRY_CAST(trim(r.season) AS INTEGER) END)")
-# Reference SQL for the cluster dimension.
+# DuckDB SQL for the cluster dimension.
 CLUSTER_DEFINITIONS_SQL = "SELECT id, label, description, sort_column, sort_ascending FROM cluster_labels"

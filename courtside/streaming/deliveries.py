@@ -153,7 +153,7 @@ def delivery_counts_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
         .withColumn("n_copies", F.col("n_rows") - F.col("n_new") - F.col("n_updates"))
 
 
-# Reference SQL (DuckDB) for the per-season counts of current and eligible lines.
+# DuckDB SQL for the per-season counts of current and eligible lines.
 STREAM_STAGE_COUNTS_SQL = f"""WITH {cleaning.ELIGIBLE_CTE}
 SELECT t.season, count(*) AS n_current, count(e.seas_id) AS n_eligible
 FROM typed_lines t LEFT JOIN eligible e USING (seas_id) GROUP BY t.season"""
