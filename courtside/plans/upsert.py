@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,11 @@ def bucket_of(key: str = "seas_id", buckets: int = DEFAULT_BUCKETS):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
