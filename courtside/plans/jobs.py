@@ -16,7 +16,7 @@ from courtside.operators import (advanced, cleaning, clustering, current, distri
                                  profiles, quality, selection, warehouse)
 from courtside.plans import staged
 from courtside.plans import warehouse as warehouse_plan
-from courtside.session import run_folder, shuffle_partitions
+from courtside.session import checkpointed, run_folder, shuffle_partitions
 from courtside.sources import tables
 
 
@@ -266,8 +266,8 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 def _scaled_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     # Cut the lineage twice: the clustering input once (the scaler's fit and
     # transform both read it), then the scaled rows the iterative fits re-read.
-    features = complete_features(spark, folder).checkpoint()
-    return clustering.standardize_features(clustering.feature_vectors(features)).checkpoint()
+    features = checkpointed(complete_features(spark, folder))
+    return checkpointed(clustering.standardize_features(clustering.feature_vectors(features)))
 
 
 def kmeans_fit(spark: SparkSession, folder: str, k: int = clustering.STYLES) -> DataFrame:
@@ -283,8 +283,8 @@ def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_style_clustering(spark: SparkSession, folder: str, k: int = clustering.STYLES) -> DataFrame:
     """Players grouped into six styles, clusters numbered 1..6 in centroid order."""
-    features = complete_features(spark, folder).checkpoint()
-    scaled = clustering.standardize_features(clustering.feature_vectors(features)).checkpoint()
+    features = checkpointed(complete_features(spark, folder))
+    scaled = checkpointed(clustering.standardize_features(clustering.feature_vectors(features)))
     centers = clustering.fit_kmeans(scaled, k=k)
     assigned = clustering.assign_clusters(scaled, list(enumerate(centers)))
     return features.join(assigned, "player").select(
@@ -306,7 +306,7 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None)
 
 
 def _lines_with_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.dense_ids(current_totals(spark, folder).checkpoint())
+    return warehouse.dense_ids(checkpointed(current_totals(spark, folder)))
 
 
 def _load_time(spark: SparkSession, folder: str):

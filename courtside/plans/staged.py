@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courtside.columns import FEATURES
 from courtside.operators import (cleaning, clustering, current, distribution, leaders, metrics, profiles,
                                  selection)
+from courtside.session import checkpointed
 from courtside.sources.tables import read_stage, write_stage
 
 CLEANED, METRICS, CLUSTERED = "players_cleaned", "players_advanced_metrics", "players_clustered"
@@ -42,8 +43,8 @@ def write_clustered(spark: SparkSession, metrics_path: str, path: str, k: int =
     With ``diagnostics_path``, also writes the silhouette of the fit and the
     elbow costs for k = 2..14.
     """
-    rows = clustering_rows(read_stage(spark, metrics_path)).checkpoint()
-    scaled = clustering.standardize_features(clustering.feature_vectors(rows)).checkpoint()
+    rows = checkpointed(clustering_rows(read_stage(spark, metrics_path)))
+    scaled = checkpointed(clustering.standardize_features(clustering.feature_vectors(rows)))
     centers = clustering.fit_kmeans(scaled, k=k)
     assigned = clustering.assign_clusters(scaled, list(enumerate(centers)))
     stage = rows.join(assigned.select("player", "cluster_id"), "player").select(
@@ -94,7 +95,7 @@ def cluster_analysis(spark: SparkSession, metrics_path: str, clustered_path: str
     returns the per-cluster profiles.
     """
     stage = numbered_clusters(read_stage(spark, clustered_path))
-    prof = profiles.cluster_profiles(stage).checkpoint()
+    prof = checkpointed(profiles.cluster_profiles(stage))
     scaled = profiles.scaled_profiles(prof)
     scaled.write.mode("overwrite").parquet(f"{out_dir}/scaled_profiles")
     profiles.radar_series(scaled).write.mode("overwrite").parquet(f"{out_dir}/radar_series")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
+from courtside.session import checkpointed
 from courtside.operators.current import latest_versions
 
 # Number of hash buckets of the current table.
@@ -53,7 +54,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets:
     # Checkpoint the merge into the shared folder: the table is then
     # overwritten from those files, never from itself.  One task per bucket
     # writes it, so each bucket stays one file per merge.
-    merged = latest_versions(candidates, key, version).repartition(F.col(BUCKET)).checkpoint()
+    merged = checkpointed(latest_versions(candidates, key, version).repartition(F.col(BUCKET)))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(BUCKET).parquet(table_path)
     return touched

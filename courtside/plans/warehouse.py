@@ -19,6 +19,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.session import checkpointed
 from courtside.operators import clustering, current, report, selection, warehouse
 from courtside.operators.metrics import player_metrics
 from courtside.operators import cleaning
@@ -29,7 +30,7 @@ TABLES = ("raw_player_stats", "processed_metrics", "player_clusters", "cluster_d
 
 def fitted_clusters(features: DataFrame, k: int = clustering.STYLES) -> DataFrame:
     """Six-style clustering of the clustering input, ids 1..k in centroid order, with distances."""
-    scaled = clustering.standardize_features(clustering.feature_vectors(features)).checkpoint()
+    scaled = checkpointed(clustering.standardize_features(clustering.feature_vectors(features)))
     centers = clustering.fit_kmeans(scaled, k=k)
     assigned = clustering.assign_clusters(scaled, list(enumerate(centers)))
     return features.join(assigned, "player").select(
@@ -44,8 +45,8 @@ def build_tables(deliveries: DataFrame, labels: DataFrame, load_time: Column,
     ``clusters`` (player, season, tm, cluster_id[, distance_to_centroid]) may be
     given; otherwise the job fits its own six styles.
     """
-    lines = current.current_totals(deliveries).checkpoint()
-    ided = warehouse.dense_ids(lines).checkpoint()
+    lines = checkpointed(current.current_totals(deliveries))
+    ided = checkpointed(warehouse.dense_ids(lines))
     raw = warehouse.raw_player_stats(ided, load_time)
     with_ids = warehouse.metrics_with_row_ids(ided)
     metrics_table = warehouse.processed_metrics(with_ids, load_time)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "courtside", master: str | None = None,
@@ -52,6 +52,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised into the shared folder, with its lineage cut.
+
+    A lost executor then costs a re-read of the checkpoint files, not a
+    recomputation from the start.  The session's ``spark.checkpoint.dir`` is
+    applied to the context when it was set after start-up.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
