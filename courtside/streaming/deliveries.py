@@ -11,8 +11,11 @@ copies.  One streaming query reads them and, in ``foreachBatch``:
    stat within the bucket) and the per-bucket season counts from the merged
    current lines, so a line whose latest version is ineligible or clean leaves
    those tables;
-3. records the batch's arrivals per (seas_id, created_at) under its batch id,
-   overwriting that batch's folder, so a replayed batch is counted once.
+3. records the batch's arrivals per (seas_id, created_at) under its batch id
+   and bucket, overwriting that batch's folder, so a replayed batch is counted
+   once, and recounts the touched buckets' daily deliveries (rows, new lines,
+   updates, copies per UTC day of ``created_at``), so a late row lands in its
+   own day whenever it arrives.
 
 Progress is checkpointed in the shared folder; a restarted query resumes after
 the last committed batch, and every write above is idempotent, so a batch
@@ -34,7 +37,7 @@ from courtside.plans.upsert import BUCKET, DEFAULT_BUCKETS, _exists, bucket_of,
 from courtside.sources.tables import TOTALS_SCHEMA
 
 CURRENT, METRICS, QUARANTINE, ARRIVALS = "current", "metrics", "quarantine", "arrivals"
-LEADER_CANDIDATES, SEASON_COUNTS = "leader_candidates", "season_counts"
+LEADER_CANDIDATES, SEASON_COUNTS, DAILY_COUNTS = "leader_candidates", "season_counts", "daily_counts"
 
 
 def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -55,8 +58,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     """Apply one micro-batch to the maintained tables under ``out_dir`` (idempotent)."""
     batch = batch.persist()
     try:
-        arrivals = batch.groupBy("seas_id", "created_at").agg(F.count(F.lit(1)).alias("n"))
-        arrivals.write.mode("overwrite").parquet(f"{out_dir}/{ARRIVALS}/batch_id={batch_id}")
+        arrivals = batch.groupBy("seas_id", "created_at").agg(F.count(F.lit(1)).alias("n")) \
+            .withColumn(BUCKET, bucket_of("seas_id", buckets))
+        arrivals.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET) \
+            .parquet(f"{out_dir}/{ARRIVALS}/batch_id={batch_id}")
         touched = merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
         if not touched:
             return
@@ -77,6 +82,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
         counts = typed.groupBy(BUCKET, "season").agg(
             F.count(F.lit(1)).alias("n_current"), F.count_if(F.coalesce(is_eligible, F.lit(False))).alias("n_eligible"))
         _rewrite_with_empty(spark, counts, f"{out_dir}/{SEASON_COUNTS}", touched)
+        logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(touched))
+        _rewrite_with_empty(spark, daily_counts(logged), f"{out_dir}/{DAILY_COUNTS}", touched)
     finally:
         batch.unpersist()
 
@@ -136,20 +143,26 @@ def stage_counts(spark: SparkSession, out_dir: str) -> DataFrame:
                                          F.sum("n_eligible").cast("long").alias("n_eligible"))
 
 
-def delivery_counts_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per UTC day of delivery: rows, new lines, updates and re-sent copies.
+def daily_counts(arrivals: DataFrame) -> DataFrame:
+    """Per bucket and UTC day: rows, new lines, updates and copies among logged arrivals.
 
     A distinct row is new when its ``created_at`` is the first of its
-    ``seas_id``; late rows land in their own day whenever they arrive.
+    ``seas_id``; every other distinct row is an update; repeats are copies.
     """
-    arrivals = spark.read.parquet(f"{out_dir}/{ARRIVALS}")
-    distinct = arrivals.groupBy("seas_id", "created_at").agg(F.sum("n").alias("n"))
-    first = distinct.groupBy("seas_id").agg(F.min("created_at").alias("_first"))
+    distinct = arrivals.groupBy(BUCKET, "seas_id", "created_at").agg(F.sum("n").alias("n"))
+    first = distinct.groupBy(BUCKET, "seas_id").agg(F.min("created_at").alias("_first"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
-    tagged = distinct.join(first, "seas_id").select(day.alias("day"), "n", (F.col("created_at") == F.col("_first")).alias("_new"))
-    return tagged.groupBy("day").agg(
+    tagged = distinct.join(first, [BUCKET, "seas_id"]).select(
+        BUCKET, day.alias("day"), "n", (F.col("created_at") == F.col("_first")).alias("_new"))
+    return tagged.groupBy(BUCKET, "day").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count_if("_new").cast("long").alias("n_new"),
-        F.count_if(~F.col("_new")).cast("long").alias("n_updates")) \
+        F.count_if(~F.col("_new")).cast("long").alias("n_updates"))
+
+
+def delivery_counts_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per UTC day of delivery: rows, new lines, updates and re-sent copies, summed over buckets."""
+    counts = spark.read.parquet(f"{out_dir}/{DAILY_COUNTS}")
+    return counts.groupBy("day").agg(*[F.sum(c).cast("long").alias(c) for c in ("n_rows", "n_new", "n_updates")]) \
         .withColumn("n_copies", F.col("n_rows") - F.col("n_new") - F.col("n_updates"))
 
 
