@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from courtside.columns import TOTALS_COLUMNS
 from courtside.session import checkpointed
 from courtside.operators.current import latest_versions
+from courtside.session import shuffle_partitions
 
-# Number of hash buckets of the current table.
-DEFAULT_BUCKETS = 64
+# Partition column holding a line's hash bucket.
 BUCKET = "bucket"
 
 
-def bucket_of(key: str = "seas_id", buckets: int = DEFAULT_BUCKETS):
+def bucket_of(key: str, buckets: int):
     """Stable hash bucket of a key column."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -40,7 +40,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS,
+def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int,
                 columns: list[str] = TOTALS_COLUMNS, key: str = "seas_id", version: str = "created_at") -> list[int]:
     """Merge one batch into the table at ``table_path``; returns the buckets rewritten."""
     incoming = batch.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
@@ -61,8 +61,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets:
 
 
 def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path: str,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Apply delivery batches in the given order and return the stored current table."""
+                   buckets: int | None = None) -> DataFrame:
+    """Apply delivery batches in the given order and return the stored current table.
+
+    ``buckets`` defaults to the session's shuffle partition count and must stay
+    the same for every merge into one table.
+    """
+    buckets = buckets or shuffle_partitions(spark)
     for batch in batches:
         merge_batch(spark, batch, table_path, buckets)
     return read_current(spark, table_path)

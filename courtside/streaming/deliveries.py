@@ -28,12 +28,15 @@ current table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
 from courtside.operators import cleaning, leaders, metrics, quality
-from courtside.plans.upsert import BUCKET, DEFAULT_BUCKETS, _exists, bucket_of, merge_batch
+from courtside.plans.upsert import BUCKET, _exists, bucket_of, merge_batch
+from courtside.session import shuffle_partitions
 from courtside.sources.tables import TOTALS_SCHEMA
 
 CURRENT, METRICS, QUARANTINE, ARRIVALS = "current", "metrics", "quarantine", "arrivals"
@@ -53,8 +56,7 @@ def _rewrite_buckets(df: DataFrame, path: str) -> None:
         .partitionBy(BUCKET).parquet(path)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
-                buckets: int = DEFAULT_BUCKETS) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, buckets: int) -> None:
     """Apply one micro-batch to the maintained tables under ``out_dir`` (idempotent)."""
     batch = batch.persist()
     try:
@@ -65,47 +67,72 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
         touched = merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
         if not touched:
             return
-        lines = spark.read.parquet(f"{out_dir}/{CURRENT}").where(F.col(BUCKET).isin(touched))
-        derived = metrics.player_metrics(cleaning.eligible_rows(cleaning.coerce_numeric(lines)))
-        _rewrite_with_empty(spark, derived.withColumn(BUCKET, bucket_of("seas_id", buckets)),
-                            f"{out_dir}/{METRICS}", touched)
-        flagged = quality.quarantine(quality.validate_lines(lines))
-        _rewrite_with_empty(spark, flagged.withColumn(BUCKET, bucket_of("seas_id", buckets)),
-                            f"{out_dir}/{QUARANTINE}", touched)
-        typed = cleaning.coerce_numeric(lines)
-        eligible = cleaning.eligible_rows(typed)
-        candidates = leaders.top_n(
-            eligible.unpivot(["seas_id", "season", "player", "tm", BUCKET], list(leaders.LEADER_STATS), "stat", "value"),
-            [BUCKET, "season", "stat"], leaders.leader_order(), leaders.BOARD_SIZE).drop("rank")
-        _rewrite_with_empty(spark, candidates, f"{out_dir}/{LEADER_CANDIDATES}", touched)
-        is_eligible = (F.col("season") >= cleaning.FIRST_SEASON) & (F.col("mp") > 0) & (F.col("g") > cleaning.MIN_GAMES)
-        counts = typed.groupBy(BUCKET, "season").agg(
-            F.count(F.lit(1)).alias("n_current"), F.count_if(F.coalesce(is_eligible, F.lit(False))).alias("n_eligible"))
-        _rewrite_with_empty(spark, counts, f"{out_dir}/{SEASON_COUNTS}", touched)
-        logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(touched))
-        _rewrite_with_empty(spark, daily_counts(logged), f"{out_dir}/{DAILY_COUNTS}", touched)
+        lines = spark.read.parquet(f"{out_dir}/{CURRENT}").where(F.col(BUCKET).isin(touched)).persist()
+        try:
+            _derive(spark, lines, out_dir, touched, buckets)
+        finally:
+            lines.unpersist()
     finally:
         batch.unpersist()
 
 
+def _derive(spark: SparkSession, lines: DataFrame, out_dir: str, touched: list[int], buckets: int) -> None:
+    """Rewrite the touched buckets of every table derived from the current lines."""
+    typed = cleaning.coerce_numeric(lines)
+    eligible = cleaning.eligible_rows(typed)
+    _rewrite_with_empty(spark, metrics.player_metrics(eligible).withColumn(BUCKET, bucket_of("seas_id", buckets)),
+                        f"{out_dir}/{METRICS}", touched)
+    flagged = quality.quarantine(quality.validate_lines(lines))
+    _rewrite_with_empty(spark, flagged.withColumn(BUCKET, bucket_of("seas_id", buckets)),
+                        f"{out_dir}/{QUARANTINE}", touched)
+    candidates = leaders.top_n(
+        eligible.unpivot(["seas_id", "season", "player", "tm", BUCKET], list(leaders.LEADER_STATS), "stat", "value"),
+        [BUCKET, "season", "stat"], leaders.leader_order(), leaders.BOARD_SIZE).drop("rank")
+    _rewrite_with_empty(spark, candidates, f"{out_dir}/{LEADER_CANDIDATES}", touched)
+    is_eligible = (F.col("season") >= cleaning.FIRST_SEASON) & (F.col("mp") > 0) & (F.col("g") > cleaning.MIN_GAMES)
+    counts = typed.groupBy(BUCKET, "season").agg(
+        F.count(F.lit(1)).alias("n_current"), F.count_if(F.coalesce(is_eligible, F.lit(False))).alias("n_eligible"))
+    _rewrite_with_empty(spark, counts, f"{out_dir}/{SEASON_COUNTS}", touched)
+    logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(touched))
+    _rewrite_with_empty(spark, daily_counts(logged), f"{out_dir}/{DAILY_COUNTS}", touched)
+
+
+def _existing_buckets(spark: SparkSession, path: str) -> set[int]:
+    """Buckets that hold files in the table at ``path`` (from the file listing, no job)."""
+    if not _exists(spark, path):
+        return set()
+    found = set()
+    for name in spark.read.parquet(path).inputFiles():
+        match = re.search(rf"/{BUCKET}=(\d+)/", name)
+        if match:
+            found.add(int(match.group(1)))
+    return found
+
+
 def _rewrite_with_empty(spark: SparkSession, df: DataFrame, path: str, touched: list[int]) -> None:
     # Dynamic overwrite replaces only buckets that receive rows; a touched
     # bucket left with no rows must be emptied explicitly.  The rows are
     # persisted so finding the present buckets does not compute them twice.
+    stale = _existing_buckets(spark, path)
     df = df.persist()
     try:
         present = {r[0] for r in df.select(BUCKET).distinct().collect()}
         _rewrite_buckets(df, path)
-        for b in sorted(set(touched) - present):
-            if _exists(spark, f"{path}/{BUCKET}={b}"):
-                df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
+        for b in sorted((set(touched) - present) & stale):
+            df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
     finally:
         df.unpersist()
 
 
 def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None = None,
-        files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Process every delivery available now, then stop (resumes from ``checkpoint`` on rerun)."""
+        files_per_trigger: int | None = None, buckets: int | None = None) -> None:
+    """Process every delivery available now, then stop (resumes from ``checkpoint`` on rerun).
+
+    ``buckets`` fixes the layout of the maintained tables; it defaults to the
+    session's shuffle partition count, so it grows with the cluster, and must
+    stay the same for every run against one output folder.
+    """
+    buckets = buckets or shuffle_partitions(spark)
     stream = delivery_stream(spark, source, files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: apply_batch(spark, df, bid, out_dir, buckets))
