@@ -111,26 +111,18 @@ def player_clusters(clusters: DataFrame, raw: DataFrame, load_time: Column) -> D
         load_time.cast("timestamp").alias("created_at"))
 
 
-def definition_problems(labels: DataFrame) -> DataFrame:
-    """One row of counts: repeated or null ids, null labels, labels over the length limit."""
-    ids = labels.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    repeated = ids.agg(F.coalesce(F.sum(F.when(F.col("id").isNull() | (F.col("n") > 1), F.col("n"))),
-                                  F.lit(0)).alias("definition_id_repeated"))
+def definition_problems(labels: DataFrame) -> dict[str, int]:
+    """Counts of repeated or null ids, null labels and labels over the length limit."""
+    per_id = labels.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_id.where(F.col("id").isNull() | (F.col("n") > 1)).agg(F.sum("n")).first()[0] or 0
     rest = labels.agg(F.count_if(F.col("label").isNull()).alias("label_null"),
-                      F.count_if(F.char_length("label") > LABEL_MAX_LENGTH).alias("label_too_long"))
-    return _one_row(repeated, rest)
-
-
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    # Both sides are single-row global aggregates; joining on a constant key
-    # keeps them side by side without a cartesian product of data.
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+                      F.count_if(F.char_length("label") > LABEL_MAX_LENGTH).alias("label_too_long")).first()
+    return {"definition_id_repeated": int(repeated), **{k: int(v) for k, v in rest.asDict().items()}}
 
 
 def cluster_definitions(labels: DataFrame) -> DataFrame:
     """The cluster dimension, validated: fails if an id repeats or is null, or a label is null or too long."""
-    problems = definition_problems(labels).first()
-    broken = {k: v for k, v in problems.asDict().items() if v}
+    broken = {k: v for k, v in definition_problems(labels).items() if v}
     if broken:
         raise ValueError(f"cluster definitions break their rules: {broken}")
     return labels.select(F.col("id").cast("int"), "label", "description", "sort_column", "sort_ascending")
