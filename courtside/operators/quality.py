@@ -251,3 +251,10 @@ FROM d JOIN f USING (seas_id) GROUP BY 1"""
 CLEAN_LINES_SQL = TOTALS_VALIDATION_SQL.replace(
     "SELECT seas_id, rules FROM checked WHERE len(rules) > 0",
     "SELECT c.* FROM current_lines c JOIN checked USING (seas_id) WHERE len(checked.rules) = 0")
+
+# DuckDB SQL for the players whose name is spelled in more than one way.
+NAME_VARIANTS_SQL = f"""WITH {CURRENT_LINES_CTE},
+pairs AS (SELECT DISTINCT player_id, player FROM current_lines)
+SELECT player_id, list_sort(list(player)) AS names,
+       count(DISTINCT trim(nfc_normalize(player))) = 1 AS same_when_normalized
+FROM pairs GROUP BY player_id HAVING count(*) >= 2"""
