@@ -314,8 +314,9 @@ def _load_time(spark: SparkSession, folder: str):
 
 
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense, stable row ids of the current lines, by seas_id."""
-    return _lines_with_ids(spark, folder).select("id", "seas_id")
+    """Dense, stable row ids of the current lines, by seas_id (only the key is materialised)."""
+    keys = checkpointed(current_totals(spark, folder).select("seas_id"))
+    return warehouse.dense_ids(keys).select("id", "seas_id")
 
 
 def raw_player_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
