@@ -99,6 +99,8 @@ def nearest(column: str, centers: list[tuple[int, list[float]]]) -> Column:
 def assign_clusters(scaled: DataFrame, centers: list[tuple[int, list[float]]],
                     column: str = "features_scaled") -> DataFrame:
     """Adds ``cluster_id`` (nearest center, ties to the smaller id) and Euclidean ``distance``."""
+    if not centers:
+        return scaled.withColumns({"cluster_id": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
     best = nearest(column, centers)
     return scaled.withColumn("_best", best).withColumns({
         "cluster_id": F.col("_best.cluster_id").cast("int"),
@@ -166,7 +168,9 @@ def prepare_for_fit(scaled: DataFrame, column: str = "features_scaled", key: str
 
 def fit_prepared(data: DataFrame, k: int = STYLES, seed: int = SEED,
                  column: str = "features_scaled") -> list[list[float]]:
-    """Fit k centroids on data from :func:`prepare_for_fit`; lexicographic order."""
+    """Fit k centroids on data from :func:`prepare_for_fit`; lexicographic order (none for no rows)."""
+    if data.isEmpty():
+        return []
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=MLLIB_MAX_ITER,
                    tol=MLLIB_TOLERANCE).fit(data)
     centers = _dedupe([[float(v) for v in c] for c in model.clusterCenters()])
@@ -197,6 +201,8 @@ def cluster_summary(scaled: DataFrame, centers: list[list[float]], column: str =
 
 def total_cost(scaled: DataFrame, centers: list[list[float]], column: str = "features_scaled") -> float:
     """Sum over points of the squared distance to the nearest centroid."""
+    if not centers:
+        return 0.0
     best = nearest(column, list(enumerate(centers)))
     return float(scaled.agg(F.sum(best.getField("d2"))).first()[0] or 0.0)
 

@@ -86,3 +86,10 @@ def test_silhouette_needs_two_clusters(spark):
     df = spark.createDataFrame([("a", [1.0], 1), ("b", [2.0], 1)], "player string, features_scaled array<double>, cluster_id int")
     with pytest.raises(ValueError):
         clustering.silhouette(df, dims=1)
+
+
+def test_empty_input_gives_no_centroids(spark):
+    df = spark.createDataFrame([], "player string, features_scaled array<double>")
+    assert clustering.fit_kmeans(df, k=3, num_partitions=2) == []
+    assert clustering.cluster_summary(df, []).count() == 0
+    assert clustering.assign_clusters(df, []).count() == 0
