@@ -36,7 +36,7 @@ def split_by_totals(advanced: DataFrame, totals_ids: DataFrame) -> tuple[DataFra
 # DuckDB SQL for the kept advanced lines.
 ADVANCED_INGEST_SQL = f"""WITH a AS (SELECT DISTINCT ON (seas_id) * FROM season_advanced)
 SELECT seas_id,
-  CASE WHEN regexp_full_match(trim(season), '{SIGNED_WHOLE[1:-1]}') THEN TRY_CAST(trim(season) AS INTEGER) END AS season,
+  CASE WHEN regexp_full_match(trim(season), '{SIGNED_WHOLE}') THEN TRY_CAST(trim(season) AS INTEGER) END AS season,
   player_id, player, tm, {", ".join(_number_sql(c) for c in ADVANCED_METRICS)}, created_at
 FROM a WHERE seas_id IN (SELECT seas_id FROM season_totals)"""
 

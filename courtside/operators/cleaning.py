@@ -78,7 +78,7 @@ def season_slice(df: DataFrame, season: int = DEFAULT_SEASON) -> DataFrame:
 
 
 def _number_sql(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match(trim({c}), '{DECIMAL_NUMBER[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match(trim({c}), '{DECIMAL_NUMBER}') "
             f"THEN TRY_CAST(trim({c}) AS DOUBLE) ELSE 0.0 END AS {c}")
 
 
@@ -87,7 +87,7 @@ def _number_sql(c: str) -> str:
 TYPED_LINES_CTE = CURRENT_LINES_CTE + """,
 typed_lines AS (
   SELECT seas_id,
-         CASE WHEN regexp_full_match(trim(season), '""" + SIGNED_WHOLE[1:-1] + """')
+         CASE WHEN regexp_full_match(trim(season), '""" + SIGNED_WHOLE + """')
               THEN TRY_CAST(trim(season) AS INTEGER) END AS season,
          player_id, player, birth_year, pos, age, experience, lg, tm,
          """ + ",\n         ".join(_number_sql(c) for c in NUMERIC_TOTALS) + """,

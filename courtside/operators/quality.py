@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.columns import COUNT_COLUMNS, TOTAL_MARKER, TOTALS_COLUMNS
-from courtside.functions.parsing import UNSIGNED_WHOLE, quoted, whole_number_sql
+from courtside.functions.parsing import UNSIGNED_WHOLE, full_match_sql, quoted, whole_number_sql
 from courtside.functions.text import nfc
 from courtside.operators.cleaning import TYPED_LINES_CTE
 from courtside.operators.current import CURRENT_LINES_CTE
@@ -27,7 +27,7 @@ def _blank_spark(c: str) -> str:
 
 def _not_number_spark(c: str) -> str:
     t = f"trim({quoted(c)})"
-    return f"(NOT {_blank_spark(c)} AND {t} <> 'NA' AND NOT {t} RLIKE '{UNSIGNED_WHOLE}')"
+    return f"(NOT {_blank_spark(c)} AND {t} <> 'NA' AND NOT {full_match_sql(t, UNSIGNED_WHOLE)})"
 
 
 def rule_checks(counts: list[str] = COUNT_COLUMNS) -> dict[str, str]:
@@ -35,7 +35,7 @@ def rule_checks(counts: list[str] = COUNT_COLUMNS) -> dict[str, str]:
     fg, fga, ft, fta, x3p, x3pa, pts = (whole_number_sql(c) for c in ("fg", "fga", "ft", "fta", "x3p", "x3pa", "pts"))
     x3p_or_na = f"(CASE WHEN trim(x3p) = 'NA' THEN 0.0D ELSE {x3p} END)"
     return {
-        "bad_season": "NOT coalesce(season RLIKE '^[0-9]{4}$', false)",
+        "bad_season": f"NOT coalesce({full_match_sql('season', '[0-9]{4}')}, false)",
         "blank": " OR ".join(_blank_spark(c) for c in counts),
         "made_over_attempted": " OR ".join(f"coalesce({a} > {b}, false)" for a, b in ((fg, fga), (ft, fta), (x3p, x3pa))),
         "no_team": "tm IS NULL",

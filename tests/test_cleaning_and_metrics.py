@@ -125,3 +125,9 @@ def test_header_rule(spark):
     assert twice.columns == ["3p_pct", "ws/48", "pts"]
     with pytest.raises(ValueError):
         cleaning.normalize_headers(spark.createDataFrame([(1, 2)], "PTS long, pts long"))
+
+
+def test_line_breaks_are_not_spaces(spark):
+    df = frame(spark, [line(1, "X", "1998\n", "AAA", g="57\n", mp="\t40", pts="12")])
+    row = cleaning.coerce_numeric(df).first()
+    assert (row.season, row.g, row.mp, row.pts) == (None, 0.0, 0.0, 12.0)
