@@ -31,6 +31,7 @@ def fixture_lines(spark):
 
 
 def test_numbers_read_from_text(spark):
+    # Made-up delivery text: padding, markers and junk written for the test.
     df = frame(spark, [line(1, "X", " 1998 ", "AAA", g=" 57 ", mp="1e2", pts="abc", fga="", fta=None,
                             ast="NaN", stl="-3.5", blk="+.5", tov="n/a", pf="1.", orb="?")])
     row = cleaning.coerce_numeric(df).first()
@@ -40,6 +41,7 @@ def test_numbers_read_from_text(spark):
 
 
 def test_unreadable_season_is_null(spark):
+    # Made-up unreadable seasons.
     df = frame(spark, [line(1, "X", "19x8", "AAA"), line(2, "X", "1998.5", "AAA")])
     assert [r.season for r in cleaning.coerce_numeric(df).orderBy("seas_id").collect()] == [None, None]
 
@@ -128,6 +130,7 @@ def test_header_rule(spark):
 
 
 def test_line_breaks_are_not_spaces(spark):
+    # Made-up fields with a trailing line break and a leading tab.
     df = frame(spark, [line(1, "X", "1998\n", "AAA", g="57\n", mp="\t40", pts="12")])
     row = cleaning.coerce_numeric(df).first()
     assert (row.season, row.g, row.mp, row.pts) == (None, 0.0, 0.0, 12.0)
