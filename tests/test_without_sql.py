@@ -6,7 +6,6 @@ import unicodedata
 import numpy as np
 
 from courtside.columns import FEATURES
-from courtside.operators import clustering
 from courtside.plans import jobs, staged
 
 
