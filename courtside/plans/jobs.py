@@ -178,19 +178,19 @@ def correlation_by_season(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the current lines: write the quarantine (seas_id, rules) and the clean lines.
+    """Validate the current lines and write them once, split into quarantined and clean lines.
 
-    Returns the stored quarantine.  Lines are validated once and persisted for
-    the two writes.
+    One pass writes every validated line partitioned by ``quarantined``: the
+    ``true`` partition is the quarantine (with the rules each line breaks), the
+    ``false`` partition the clean lines.  Returns the quarantine as
+    (seas_id, rules).
     """
-    out_dir = out_dir or run_folder(spark, "validation")
-    validated = quality.validate_lines(current_totals(spark, folder)).persist()
-    try:
-        quality.quarantine(validated).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        quality.clean_lines(validated).write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
-    finally:
-        validated.unpersist()
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    path = f"{out_dir or run_folder(spark, 'validation')}/validated_lines"
+    validated = quality.validate_lines(current_totals(spark, folder))
+    validated.withColumn("quarantined", F.size("rules") > 0) \
+        .write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("quarantined").cast("boolean")).select("seas_id", "rules")
 
 
 def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
