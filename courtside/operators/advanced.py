@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtside.columns import ADVANCED_METRICS
 from courtside.operators.cleaning import _number_sql, coerce_numeric, normalize_headers
@@ -23,6 +24,17 @@ def clean_advanced(advanced: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["seas_id"]).select(*ADVANCED_COLUMNS)
 
 
+def flag_missing_totals(advanced: DataFrame, totals_ids: DataFrame) -> DataFrame:
+    """Advanced lines with ``quarantined`` = no current totals line has their seas_id.
+
+    The ids are reduced to distinct values (map-side) and left-joined once, so
+    kept and quarantined lines come out of one pass.
+    """
+    ids = totals_ids.select("seas_id").distinct().withColumn("_has_totals", F.lit(True))
+    return advanced.join(ids, "seas_id", "left").withColumn(
+        "quarantined", F.col("_has_totals").isNull()).drop("_has_totals")
+
+
 def split_by_totals(advanced: DataFrame, totals_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined): advanced lines with and without a current totals line.
 

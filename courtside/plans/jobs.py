@@ -231,16 +231,17 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advanced_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the advanced-metrics file; write kept lines and the quarantine; return the kept lines."""
-    out_dir = out_dir or run_folder(spark, "advanced")
-    cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder)).persist()
-    try:
-        kept, quarantined = advanced.split_by_totals(cleaned, tables.season_totals(spark, folder))
-        kept.write.mode("overwrite").parquet(f"{out_dir}/advanced_cleaned")
-        quarantined.write.mode("overwrite").parquet(f"{out_dir}/advanced_quarantine")
-    finally:
-        cleaned.unpersist()
-    return spark.read.parquet(f"{out_dir}/advanced_cleaned")
+    """Clean the advanced-metrics file and write it once, split into kept and quarantined lines.
+
+    Lines whose seas_id has a current totals line land in the ``quarantined=false``
+    partition, the rest in ``quarantined=true``.  Returns the kept lines.
+    """
+    path = f"{out_dir or run_folder(spark, 'advanced')}/advanced_lines"
+    cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder))
+    advanced.flag_missing_totals(cleaned, tables.season_totals(spark, folder)) \
+        .write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.where(~F.col("quarantined").cast("boolean")).select(*advanced.ADVANCED_COLUMNS)
 
 
 def overall_means(spark: SparkSession, folder: str) -> DataFrame:
