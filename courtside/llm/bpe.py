@@ -98,7 +98,7 @@ class TokenAutomaton:
         token_of, arcs = self.token_of, self._arcs
         if word in token_of:
             return [token_of[word]]
-        if len(arcs) > 500_000:
+        if len(arcs) > 200_000:
             arcs.clear()
         path: list[int] = []
         ends = [0]
@@ -144,7 +144,7 @@ class WordEncoder:
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: dict[str, int],
-                 remembered: int = 250_000):
+                 remembered: int = 150_000):
         self.encode_words, self.special, self.remembered = encode_words, special, remembered
         self.known: dict[str, bytes] = {}
 

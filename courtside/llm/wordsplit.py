@@ -34,7 +34,7 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def text_chunks(texts: Sequence[str | None], characters: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def text_chunks(texts: Sequence[str | None], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges (from, to) of texts with about ``characters`` characters each; a longer text stands alone."""
     start = size = 0
     for k, text in enumerate(texts):
