@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import read_table
+from courtside.llm.tables import long_texts, read_table
 from courtside.llm.wordsplit import split_words, text_chunks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -204,7 +204,7 @@ def encode(docs: DataFrame, tokenizer_json: str, text_column: str = "text", ids_
                 out += [ids[a:b].tobytes() for a, b in zip(starts, starts[1:], strict=False)]
             yield pd.Series(out, dtype=object)
 
-    return docs.withColumn(ids_column, packed(F.col(text_column).cast("string")))
+    return long_texts(docs).withColumn(ids_column, packed(F.col(text_column).cast("string")))
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, ids_column: str = "token_ids",
@@ -221,7 +221,7 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids_column: str = "token_ids
         for packed in batches:
             yield pd.Series([decoder.decode(np.frombuffer(ids or b"", dtype=np.uint32)) for ids in packed], dtype=object)
 
-    return encoded.withColumn(text_column, spelled(ids_column))
+    return long_texts(encoded).withColumn(text_column, spelled(ids_column))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from courtside.llm import rangecoder
 from courtside.llm.bpe import WordEncoder, read_tokenizer
-from courtside.llm.tables import read_table
+from courtside.llm.tables import long_texts, read_table
 from courtside.llm.wordsplit import text_chunks
 from courtside.session import run_folder, shuffle_partitions
 
@@ -78,7 +78,7 @@ def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END
         if doc_ids:
             yield segment()
 
-    (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    (long_texts(docs).select("doc_id", F.col("text").cast("string").alias("text"))
      .repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
      .mapInPandas(segments, SCHEMA).write.option("compression", "none").parquet(path))
 

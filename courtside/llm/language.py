@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.quality import is_held_out
-from courtside.llm.tables import read_table, stored
+from courtside.llm.tables import long_texts, read_table, stored
 from courtside.llm.wordsplit import split_words, text_chunks
 
 UNDETERMINED = "und"
@@ -101,7 +101,7 @@ def fit(docs: DataFrame, labelled: int = LABELLED, table_rows: int = TABLE_ROWS)
               .select("doc_id", F.col("lang").cast("string").alias("lang"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
               .select(F.col("doc_id").alias("labelled_id"), F.col("lang").alias("language")).distinct())
-    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
+    texts = (long_texts(docs).select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
              .select(F.col("text").cast("string").alias("text"), "language"))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, chances = shared.value.predict(texts.tolist())
             yield pd.DataFrame({"language": pd.Series(names, dtype=object), "chance": chances})
 
-    found = docs.withColumn("lang_pred", told(F.col("text").cast("string")))
+    found = long_texts(docs).withColumn("lang_pred", told(F.col("text").cast("string")))
     return found.withColumns({"score": F.col("lang_pred.chance"), "lang_pred": F.col("lang_pred.language")})
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.buckets import Forest, candidate_pairs, compare_in_buckets
 from courtside.llm.components import connected_components
-from courtside.llm.tables import read_table, stored
+from courtside.llm.tables import long_texts, read_table, stored
 from courtside.llm.wordsplit import text_chunks
 
 SHINGLE_WORDS = 5
@@ -128,7 +128,7 @@ def find_units(docs: DataFrame) -> DataFrame:
                         "to_byte": words.ends[last - 1] - words.text_starts[text], "digest": words.digests(first, last),
                         "bands": list(words.bands(first, last)) if kind == "paragraphs" else None})
 
-    return (docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
+    return (long_texts(docs).where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
             .mapInPandas(scan, "doc_id long, from_byte int, to_byte int, digest long, bands array<long>"))
 
 

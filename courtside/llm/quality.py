@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import read_table, stored
+from courtside.llm.tables import long_texts, read_table, stored
 from courtside.llm.wordsplit import split_words, text_chunks
 
 LABELLED = 5000
@@ -119,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str = "quality", label
     chosen = (labels.where(F.col(label_column).isin(0, 1) & ~is_held_out())
               .groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max(label_column).cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(labelled))
-    sample = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = (long_texts(docs).select("doc_id", F.col("text").cast("string").alias("text"))
               .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "label"))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,7 +181,7 @@ def score(docs: DataFrame, model: NeighbourVote, score_column: str = "score") ->
         for texts in batches:
             yield pd.Series(shared.value.scores(texts.tolist()))
 
-    return docs.withColumn(score_column, voted(F.col("text").cast("string")))
+    return long_texts(docs).withColumn(score_column, voted(F.col("text").cast("string")))
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:

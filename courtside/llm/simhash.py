@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.buckets import Forest, candidate_pairs, compare_in_buckets
 from courtside.llm.components import connected_components
-from courtside.llm.tables import read_table, stored
+from courtside.llm.tables import long_texts, read_table, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle_words) for t in batch], dtype="int64")
 
-    return docs.select(F.col(id_column).alias("doc_id"), bits(F.col(text_column).cast("string")).alias("bits"))
+    return long_texts(docs).select(F.col(id_column).alias("doc_id"), bits(F.col(text_column).cast("string")).alias("bits"))
 
 
 def pivot_fingerprints(count: int = PIVOTS) -> np.ndarray:

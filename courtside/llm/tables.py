@@ -21,3 +21,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def long_texts(df: DataFrame, rows: int = 500) -> DataFrame:
+    """``df``, to be passed to Python functions in batches of ``rows`` rows.
+
+    Spark's default of 10,000 suits numbers.  With whole documents, one such batch can outgrow a worker's memory.
+    The setting holds for the session; a smaller one is left as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name)) <= rows:
+        df.sparkSession.conf.set(name, str(rows))
+    return df
