@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = stored(_small_star(_large_star(stars)), "stars")
         previous, state = state, _state(stars)
         if state == previous:
-            return stars.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
+            found = stars.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
+            return found.unionByName(found.select(F.col("component_id").alias("id"), "component_id").distinct())
 
 
 def _downward(pairs: DataFrame) -> DataFrame:
