@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 
 from courtside.session import build_session
 
+# Python workers import the package from here.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
+
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
