@@ -139,8 +139,8 @@ def refine(scaled: DataFrame, centers: list[list[float]], column: str = "feature
             updated.append(new)
         current = updated
         if moved <= tolerance and not reseeded:
-            break
-    return current
+            return current
+    raise RuntimeError(f"k-means still moved by {moved:g} after {max_steps} steps")
 
 
 def _dedupe(centers: list[list[float]]) -> list[list[float]]:

@@ -8,6 +8,7 @@ shape as the delivered table that every job and the delivery stream read.
 
 from __future__ import annotations
 
+import zlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def csv_deliveries(spark: SparkSession, csv_path: str, delivered_at: datetime) -
     """Delivered lines from a CSV, typed like the provider's Parquet table.
 
     Columns of the delivered table that the CSV lacks are added as nulls; extra
-    CSV columns are dropped.  Ids that are not whole numbers become null.
+    CSV columns are dropped.  Ids that are not whole numbers become null, and so does empty text.
     """
     raw = normalize_headers(read_totals_csv(spark, csv_path))
     present = set(raw.columns)
@@ -32,19 +33,31 @@ def csv_deliveries(spark: SparkSession, csv_path: str, delivered_at: datetime) -
         if name == "created_at":
             value = F.col(name).try_cast("timestamp") if name in present else F.lit(delivered_at)
         elif name in present:
-            value = F.trim(F.col(name)).try_cast("long") if name in ("seas_id", "player_id") else F.col(name)
+            value = F.trim(F.col(name)).try_cast("long") if name in ("seas_id", "player_id") \
+                else F.nullif(F.col(name), F.lit(""))
         else:
             value = F.lit(None)
         cols.append(value.cast(field.dataType).alias(name))
     return raw.select(*cols)
 
 
-def land_csv(spark: SparkSession, csv_path: str, landing_dir: str, delivered_at: datetime) -> str:
-    """Write one CSV delivery as a Parquet file set into the landing folder; returns its path.
+def land_csv(spark: SparkSession, csv_path: str, table_path: str, delivered_at: datetime) -> str:
+    """Add one CSV delivery to the season-totals table at ``table_path``; returns the delivery's own folder.
 
-    Each delivery gets its own sub-folder named by its delivery time, which is
-    what the delivery stream picks up as a new arrival.
+    The folder is named by delivery time and CSV path, so files that share a delivery time stand side by side and
+    landing a file again replaces only its own lines.  Lines whose ``seas_id`` is not a whole number go, with all their
+    text, to the same folder name under ``<table_path>.unreadable``.
     """
-    path = f"{landing_dir.rstrip('/')}/delivered={delivered_at:%Y%m%dT%H%M%S}"
-    csv_deliveries(spark, csv_path, delivered_at).select(*TOTALS_COLUMNS).write.mode("overwrite").parquet(path)
+    delivery = f"delivered={delivered_at:%Y%m%dT%H%M%S}-{zlib.crc32(csv_path.encode()):08x}"
+    raw = normalize_headers(read_totals_csv(spark, csv_path))
+    raw.where(F.trim("seas_id").try_cast("long").isNull()).write.mode("overwrite").parquet(
+        f"{table_path.rstrip('/')}.unreadable/{delivery}")
+    path = f"{table_path.rstrip('/')}/{delivery}"
+    csv_deliveries(spark, csv_path, delivered_at).select(*TOTALS_COLUMNS).where("seas_id is not null") \
+        .write.mode("overwrite").parquet(path)
     return path
+
+
+def landed_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Every landed line, as often as it was delivered."""
+    return spark.read.schema(TOTALS_SCHEMA).parquet(table_path).select(*TOTALS_COLUMNS)

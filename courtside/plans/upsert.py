@@ -3,14 +3,19 @@
 The current table is Parquet partitioned by a hash bucket of ``seas_id``.
 Merging a batch rewrites only the buckets the batch touches: those buckets of
 the stored table and the batch are unioned, the latest version per
-``seas_id`` is kept, the result is checkpointed into the shared folder and
-then swapped in with dynamic partition overwrite.  A merge is idempotent (latest
-wins, copies tie), so re-sent batches change nothing and a batch interrupted
-half-way is simply applied again.
+``seas_id`` is kept, and the result is first written beside the table, as a journal.
+Then the buckets are overwritten from the journal.  If a merge stops between the
+two, or half-way through the second, the next one first overwrites them again
+from the journal, so no earlier line is lost.  A merge is idempotent (latest wins,
+copies tie), so re-sent batches change nothing.
+
+The number of buckets is stored with the table when it is first written, and
+every later merge uses it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -18,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
-from courtside.session import checkpointed
 from courtside.operators.current import latest_versions
 from courtside.session import shuffle_partitions
 
@@ -36,13 +40,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def table_buckets(spark: SparkSession, table_path: str, buckets: int | None = None) -> int:
+    """The bucket count stored with the table; a new table gets ``buckets`` or the shuffle partition count.
+
+    Raises ValueError if ``buckets`` differs from the stored count.
+    """
+    path = f"{table_path}.layout"
+    if not _exists(spark, path):
+        spark.range(1).selectExpr(f"{buckets or shuffle_partitions(spark)} AS buckets").write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path).first()["buckets"]
+    if buckets and buckets != stored:
+        raise ValueError(f"{table_path} has {stored} buckets, not {buckets}")
+    return stored
+
+
+def _apply_journal(spark: SparkSession, table_path: str) -> None:
+    """Overwrite the table's buckets from the last complete journal, unless that was done to the end before."""
+    journal, applied = f"{table_path}.journal", f"{table_path}.applied"
+    if not _exists(spark, f"{journal}.id"):
+        return
+    current = spark.read.parquet(f"{journal}.id").first()["id"]
+    if _exists(spark, applied) and spark.read.parquet(applied).first()["id"] == current:
+        return
+    _overwrite_buckets(spark.read.parquet(f"{journal}/{current}"), table_path)
+    spark.range(1).select(F.lit(current).alias("id")).coalesce(1).write.mode("overwrite").parquet(applied)
+
+
+def _overwrite_buckets(merged: DataFrame, table_path: str) -> None:
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int,
                 columns: list[str] = TOTALS_COLUMNS, key: str = "seas_id", version: str = "created_at") -> list[int]:
     """Merge one batch into the table at ``table_path``; returns the buckets rewritten."""
+    _apply_journal(spark, table_path)
     incoming = batch.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
@@ -51,12 +88,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets:
     if _exists(spark, table_path):
         stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
         candidates = stored.unionByName(incoming)
-    # Checkpoint the merge into the shared folder: the table is then
-    # overwritten from those files, never from itself.  One task per bucket
-    # writes it, so each bucket stays one file per merge.
-    merged = checkpointed(latest_versions(candidates, key, version).repartition(F.col(BUCKET)))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BUCKET).parquet(table_path)
+    # The journal counts from the moment its id is written; the table is
+    # overwritten from it, never from itself.
+    journal, merge = f"{table_path}.journal", uuid.uuid4().hex
+    latest_versions(candidates, key, version).repartition(F.col(BUCKET)).write.parquet(f"{journal}/{merge}")
+    spark.range(1).select(F.lit(merge).alias("id")).coalesce(1).write.mode("overwrite").parquet(f"{journal}.id")
+    _apply_journal(spark, table_path)
     return touched
 
 
@@ -64,10 +101,9 @@ def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path
                    buckets: int | None = None) -> DataFrame:
     """Apply delivery batches in the given order and return the stored current table.
 
-    ``buckets`` defaults to the session's shuffle partition count and must stay
-    the same for every merge into one table.
+    ``buckets`` is only needed for a new table; see :func:`table_buckets`.
     """
-    buckets = buckets or shuffle_partitions(spark)
+    buckets = table_buckets(spark, table_path, buckets)
     for batch in batches:
         merge_batch(spark, batch, table_path, buckets)
     return read_current(spark, table_path)

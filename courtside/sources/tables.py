@@ -50,8 +50,8 @@ def read_totals_csv(spark: SparkSession, path: str) -> DataFrame:
     No type inference: the literal ``NA`` and stray text stay strings so the
     cleaning step decides what reads as a number.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("nullValue", None).csv(path))
+    return (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+            .option("escape", '"').option("nullValue", None).csv(path))
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -71,8 +71,14 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         out = out.partitionBy(*partition_by)
     out.parquet(path)
+    write_schema(df, path)
+
+
+def write_schema(df: DataFrame, path: str) -> None:
+    """Keep the columns of the stage at ``path`` beside it: a partitioned stage without rows has no files to tell them."""
+    df.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}.schema")
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stage written by :func:`write_stage`, types included."""
-    return spark.read.parquet(path)
+    """Read a stage written by :func:`write_stage`, types included; one without rows is empty."""
+    return spark.read.schema(spark.read.parquet(f"{path}.schema").schema).parquet(path)

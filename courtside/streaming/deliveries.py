@@ -35,9 +35,8 @@ from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
 from courtside.operators import cleaning, leaders, metrics, quality
-from courtside.plans.upsert import BUCKET, _exists, bucket_of, merge_batch
-from courtside.session import shuffle_partitions
-from courtside.sources.tables import TOTALS_SCHEMA
+from courtside.plans.upsert import BUCKET, _exists, bucket_of, merge_batch, table_buckets
+from courtside.sources.tables import TOTALS_SCHEMA, read_stage, write_schema
 
 CURRENT, METRICS, QUARANTINE, ARRIVALS = "current", "metrics", "quarantine", "arrivals"
 LEADER_CANDIDATES, SEASON_COUNTS, DAILY_COUNTS = "leader_candidates", "season_counts", "daily_counts"
@@ -118,6 +117,8 @@ def _rewrite_with_empty(spark: SparkSession, df: DataFrame, path: str, touched:
     try:
         present = {r[0] for r in df.select(BUCKET).distinct().collect()}
         _rewrite_buckets(df, path)
+        if not _exists(spark, f"{path}.schema"):
+            write_schema(df, path)
         for b in sorted((set(touched) - present) & stale):
             df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
     finally:
@@ -128,11 +129,10 @@ def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None =
         files_per_trigger: int | None = None, buckets: int | None = None) -> None:
     """Process every delivery available now, then stop (resumes from ``checkpoint`` on rerun).
 
-    ``buckets`` fixes the layout of the maintained tables; it defaults to the
-    session's shuffle partition count, so it grows with the cluster, and must
-    stay the same for every run against one output folder.
+    ``buckets`` fixes the layout of the maintained tables when they are first
+    written; later runs against the same folder use the stored count.
     """
-    buckets = buckets or shuffle_partitions(spark)
+    buckets = table_buckets(spark, f"{out_dir}/{CURRENT}", buckets)
     stream = delivery_stream(spark, source, files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: apply_batch(spark, df, bid, out_dir, buckets))
@@ -148,24 +148,24 @@ def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def metrics_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained metrics rows of lines whose latest version is eligible."""
-    return spark.read.parquet(f"{out_dir}/{METRICS}").drop(BUCKET)
+    return read_stage(spark, f"{out_dir}/{METRICS}").drop(BUCKET)
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained quarantine: (seas_id, rules) of latest versions breaking a rule."""
-    return spark.read.parquet(f"{out_dir}/{QUARANTINE}").drop(BUCKET)
+    return read_stage(spark, f"{out_dir}/{QUARANTINE}").drop(BUCKET)
 
 
 def season_leaders(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-season leaderboards of the latest versions, merged from the bucket candidates."""
-    candidates = spark.read.parquet(f"{out_dir}/{LEADER_CANDIDATES}")
+    candidates = read_stage(spark, f"{out_dir}/{LEADER_CANDIDATES}")
     ranked = leaders.top_n(candidates, ["season", "stat"], leaders.leader_order(), leaders.BOARD_SIZE)
     return ranked.select("season", "stat", F.col("rank").cast("int").alias("rank"), "seas_id", "player", "tm", "value")
 
 
 def stage_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per season: current lines and how many of them are eligible, summed over buckets."""
-    counts = spark.read.parquet(f"{out_dir}/{SEASON_COUNTS}")
+    counts = read_stage(spark, f"{out_dir}/{SEASON_COUNTS}")
     return counts.groupBy("season").agg(F.sum("n_current").cast("long").alias("n_current"),
                                          F.sum("n_eligible").cast("long").alias("n_eligible"))
 
@@ -188,7 +188,7 @@ def daily_counts(arrivals: DataFrame) -> DataFrame:
 
 def delivery_counts_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per UTC day of delivery: rows, new lines, updates and re-sent copies, summed over buckets."""
-    counts = spark.read.parquet(f"{out_dir}/{DAILY_COUNTS}")
+    counts = read_stage(spark, f"{out_dir}/{DAILY_COUNTS}")
     return counts.groupBy("day").agg(*[F.sum(c).cast("long").alias(c) for c in ("n_rows", "n_new", "n_updates")]) \
         .withColumn("n_copies", F.col("n_rows") - F.col("n_new") - F.col("n_updates"))
 

@@ -56,3 +56,36 @@ def test_late_older_version_never_overwrites(spark, tmp_path):
     table = str(tmp_path / "current")
     out = upsert.upsert_batches(spark, [newer, older], table, buckets=2)
     assert [r.g for r in out.collect()] == ["30"]
+
+
+def test_changed_shuffle_partitions_keep_the_layout(spark, small_folder, tmp_path):
+    df = spark.read.parquet(f"{small_folder}/season_totals.parquet").limit(40)
+    table, before = str(tmp_path / "current"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("4", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            out = upsert.upsert_batches(spark, [df], table)
+        assert out.count() == df.select("seas_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_merge_stopped_during_the_switch_loses_nothing(spark, small_folder, tmp_path, monkeypatch):
+    import shutil
+    df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
+    first, second = df.where("seas_id % 2 = 0"), df.where("seas_id % 2 = 1")
+    table = str(tmp_path / "current")
+    upsert.upsert_batches(spark, [first], table, buckets=2)
+
+    def stop(merged, path):
+        shutil.rmtree(f"{path}/bucket=0")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_overwrite_buckets", stop)
+        try:
+            upsert.upsert_batches(spark, [second], table)
+        except KeyboardInterrupt:
+            pass
+    out = upsert.upsert_batches(spark, [second], table)
+    assert rows_of(out.collect()) == rows_of(current.current_totals(df).collect())
