@@ -43,7 +43,7 @@ class LibraryEncoder:
             data = ids.tobytes()
             return [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
 
-        return WordEncoder(encode_words, special)
+        return WordEncoder(encode_words, special, remembered=600_000)
 
 
 def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END_ID) -> None:
@@ -65,7 +65,7 @@ def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END
 
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
-            for start, end in text_chunks(texts):
+            for start, end in text_chunks(texts, 4_000_000):
                 flat, firsts = shared.value.encoder.encode(texts[start:end])
                 ids.append(np.insert(flat, firsts[1:], end_id))
                 doc_ids += [None if n is None else int(n) for n in names[start:end]]
@@ -78,7 +78,7 @@ def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END
         if doc_ids:
             yield segment()
 
-    (long_texts(docs).select("doc_id", F.col("text").cast("string").alias("text"))
+    (long_texts(docs, 2000).select("doc_id", F.col("text").cast("string").alias("text"))
      .repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
      .mapInPandas(segments, SCHEMA).write.option("compression", "none").parquet(path))
 
@@ -87,7 +87,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """The documents in the files of ``path``: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
 
     ``start`` is the number of ids before the document in the whole corpus, and ``ids`` are packed as little-endian
-    unsigned 32-bit integers.  Only one number per file is summed up to find it.
+    unsigned 32-bit integers.  To find it, one number per file is summed up and broadcast.
     """
     files = spark.read.schema(SCHEMA).parquet(path)
     parts = files.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("part_ids"))
@@ -106,7 +106,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                         "ids": [ids[b - n:b].tobytes() for b, n in zip(ends[some], lengths[some], strict=True)]})
 
     found = files.mapInPandas(documents, "part int, doc_id long, at long, n_tokens long, ids binary")
-    return found.join(before, "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
