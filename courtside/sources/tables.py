@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -80,5 +81,14 @@ def write_schema(df: DataFrame, path: str) -> None:
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stage written by :func:`write_stage`, types included; one without rows is empty."""
-    return spark.read.schema(spark.read.parquet(f"{path}.schema").schema).parquet(path)
+    """Read a stage written by :func:`write_stage`, types included; one without rows is empty.
+
+    A stage that has no schema beside it tells its columns by its files.
+    """
+    try:
+        schema = spark.read.parquet(f"{path}.schema").schema
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
