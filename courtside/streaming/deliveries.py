@@ -11,10 +11,10 @@ copies.  One streaming query reads them and, in ``foreachBatch``:
    stat within the bucket) and the per-bucket season counts from the merged
    current lines, so a line whose latest version is ineligible or clean leaves
    those tables;
-3. records the batch's arrivals per (seas_id, created_at) under its batch id
-   and bucket, overwriting that batch's folder, so a replayed batch is counted
-   once, and recounts the touched buckets' daily deliveries (rows, new lines,
-   updates, copies per UTC day of ``created_at``), so a late row lands in its
+3. logs the batch's arrivals per (source file, seas_id, created_at).  A file read
+   again, by a replayed batch or from a new checkpoint, logs the same counts and is
+   counted once.  Then it recounts the touched buckets' daily deliveries (rows, new
+   lines, updates, copies per UTC day of ``created_at``), so a late row lands in its
    own day whenever it arrives.
 
 Progress is checkpointed in the shared folder; a restarted query resumes after
@@ -39,15 +39,16 @@ from courtside.plans.upsert import BUCKET, _exists, bucket_of, merge_batch, tabl
 from courtside.sources.tables import TOTALS_SCHEMA, read_stage, write_schema
 
 CURRENT, METRICS, QUARANTINE, ARRIVALS = "current", "metrics", "quarantine", "arrivals"
+SOURCE_FILE = "source_file"
 LEADER_CANDIDATES, SEASON_COUNTS, DAILY_COUNTS = "leader_candidates", "season_counts", "daily_counts"
 
 
 def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of delivered lines from a landing folder or glob."""
+    """Streaming DataFrame of delivered lines, with their ``source_file``, from a landing folder or glob."""
     reader = spark.readStream.schema(TOTALS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(source).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
 def _rewrite_buckets(df: DataFrame, path: str) -> None:
@@ -55,14 +56,13 @@ def _rewrite_buckets(df: DataFrame, path: str) -> None:
         .partitionBy(BUCKET).parquet(path)
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, buckets: int) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, buckets: int) -> None:
     """Apply one micro-batch to the maintained tables under ``out_dir`` (idempotent)."""
     batch = batch.persist()
     try:
-        arrivals = batch.groupBy("seas_id", "created_at").agg(F.count(F.lit(1)).alias("n")) \
+        arrivals = batch.groupBy(SOURCE_FILE, "seas_id", "created_at").agg(F.count(F.lit(1)).alias("n")) \
             .withColumn(BUCKET, bucket_of("seas_id", buckets))
-        arrivals.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET) \
-            .parquet(f"{out_dir}/{ARRIVALS}/batch_id={batch_id}")
+        arrivals.repartition(F.col(BUCKET)).write.mode("append").partitionBy(BUCKET).parquet(f"{out_dir}/{ARRIVALS}")
         touched = merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
         if not touched:
             return
@@ -135,7 +135,7 @@ def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None =
     buckets = table_buckets(spark, f"{out_dir}/{CURRENT}", buckets)
     stream = delivery_stream(spark, source, files_per_trigger)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: apply_batch(spark, df, bid, out_dir, buckets))
+             .foreachBatch(lambda df, _: apply_batch(spark, df, out_dir, buckets))
              .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -174,9 +174,11 @@ def daily_counts(arrivals: DataFrame) -> DataFrame:
     """Per bucket and UTC day: rows, new lines, updates and copies among logged arrivals.
 
     A distinct row is new when its ``created_at`` is the first of its
-    ``seas_id``; every other distinct row is an update; repeats are copies.
+    ``seas_id``; every other distinct row is an update; repeats are copies.  Counts
+    that one source file logged more than once are the same and count once.
     """
-    distinct = arrivals.groupBy(BUCKET, "seas_id", "created_at").agg(F.sum("n").alias("n"))
+    once = arrivals.groupBy(BUCKET, "seas_id", "created_at", SOURCE_FILE).agg(F.max("n").alias("n"))
+    distinct = once.groupBy(BUCKET, "seas_id", "created_at").agg(F.sum("n").alias("n"))
     first = distinct.groupBy(BUCKET, "seas_id").agg(F.min("created_at").alias("_first"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
     tagged = distinct.join(first, [BUCKET, "seas_id"]).select(

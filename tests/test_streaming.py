@@ -1,5 +1,7 @@
 """Delivery streaming and batch upserts: order, batch size and restarts do not change the result."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from courtside.operators import current, quality
@@ -17,15 +19,27 @@ def _landing(spark, small_folder, path, pieces=5):
         df.where(part == i).coalesce(1).write.mode("overwrite").parquet(f"{path}/delivery={i:02d}")
 
 
-def test_stream_with_restart_equals_batch(spark, small_folder, tmp_path):
+def test_stream_with_restart_equals_batch(spark, small_folder, tmp_path, monkeypatch):
     land = str(tmp_path / "landing")
     _landing(spark, small_folder, land)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     expected_current = rows_of(jobs.current_totals(spark, small_folder).collect())
-    deliveries.run(spark, f"{land}/delivery=0[0-2]", out, checkpoint=ck, files_per_trigger=1, buckets=8)
-    deliveries.run(spark, f"{land}/delivery=0[0-2]", out, checkpoint=ck, files_per_trigger=1, buckets=8)
-    # the next run sees the remaining files as new arrivals of the same stream
-    deliveries.run(spark, f"{land}/delivery=*", out, checkpoint=str(tmp_path / "ck2"), files_per_trigger=2, buckets=8)
+    merges = []
+
+    def stop_at_second(*args):
+        merges.append(args)
+        if len(merges) == 2:
+            raise RuntimeError("stopped by the test")
+        return upsert.merge_batch(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "merge_batch", stop_at_second)
+        with pytest.raises(StreamingQueryException):
+            deliveries.run(spark, f"{land}/*", out, checkpoint=ck, files_per_trigger=2, buckets=8)
+    # Resumes in the middle of the stopped batch, with a file still unread.
+    deliveries.run(spark, f"{land}/*", out, checkpoint=ck, files_per_trigger=2)
+    # A new checkpoint reads every file again, in other batches.
+    deliveries.run(spark, f"{land}/*", out, checkpoint=str(tmp_path / "ck2"), files_per_trigger=4)
     assert rows_of(deliveries.current_table(spark, out).collect()) == expected_current
     assert rows_of(deliveries.metrics_table(spark, out).collect()) == rows_of(jobs.player_metrics(spark, small_folder).collect())
     assert rows_of(deliveries.quarantine_table(spark, out).collect()) == rows_of(jobs.totals_validation(spark, small_folder).collect())
