@@ -364,6 +364,14 @@ def staged_clustering(spark: SparkSession, folder: str, out_dir: str | None = No
                                     out_dir or run_folder(spark, "staged"))
 
 
+def fitted_cluster_analysis(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the stages and analyse their fitted clusters: means, centroids and the average player beside them."""
+    out_dir = out_dir or run_folder(spark, "fitted-analysis")
+    staged.staged_clustering(spark, tables.season_totals(spark, folder), out_dir, diagnostics=False)
+    return staged.fitted_cluster_analysis(spark, f"{out_dir}/{staged.METRICS}", f"{out_dir}/{staged.CLUSTERED}",
+                                          tables.cluster_labels(spark, folder), out_dir)
+
+
 def season_exploration(spark: SparkSession, folder: str, out_dir: str | None = None,
                        season: int = cleaning.DEFAULT_SEASON) -> DataFrame:
     """Write and explore the cleaned stage for one season; returns its correlations."""

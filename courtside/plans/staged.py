@@ -40,7 +40,7 @@ def write_clustered(spark: SparkSession, metrics_path: str, path: str, k: int =
                     diagnostics_path: str | None = None) -> None:
     """Stage 3: one clustered row per player, cluster ids 0..k-1 in centroid order.
 
-    With ``diagnostics_path``, also writes the silhouette of the fit and the
+    The centroids, in scaled space, are stored beside the stage.  With ``diagnostics_path``, also writes the silhouette of the fit and the
     elbow costs for k = 2..14.
     """
     rows = checkpointed(clustering_rows(read_stage(spark, metrics_path)))
@@ -50,6 +50,8 @@ def write_clustered(spark: SparkSession, metrics_path: str, path: str, k: int =
     stage = rows.join(assigned.select("player", "cluster_id"), "player").select(
         "player", "season", *FEATURES, F.col("cluster_id").cast("int"))
     write_stage(stage, path)
+    spark.createDataFrame(list(enumerate(centers)), "cluster_id int, centroid array<double>") \
+        .write.mode("overwrite").parquet(f"{path}.centroids")
     if diagnostics_path:
         quality = clustering.silhouette(assigned)
         quality.write.mode("overwrite").parquet(f"{diagnostics_path}/silhouette")
@@ -104,6 +106,20 @@ def cluster_analysis(spark: SparkSession, metrics_path: str, clustered_path: str
     return prof
 
 
+def fitted_cluster_analysis(spark: SparkSession, metrics_path: str, clustered_path: str, definitions: DataFrame,
+                            out_dir: str) -> DataFrame:
+    """Profile the clusters of a stored fit and compare them with the average player.
+
+    Writes what :func:`cluster_analysis` writes, and the cluster-versus-overall pairs of highlighted stats;
+    returns one row per cluster and feature.
+    """
+    prof = cluster_analysis(spark, metrics_path, clustered_path, definitions, out_dir)
+    overall = checkpointed(profiles.overall_means(read_stage(spark, clustered_path)))
+    profiles.cluster_vs_overall(prof, overall, definitions).write.mode("overwrite").parquet(f"{out_dir}/cluster_vs_overall")
+    centroids = numbered_clusters(spark.read.parquet(f"{clustered_path}.centroids"))
+    return profiles.profile_table(prof, spark.read.parquet(f"{out_dir}/scaled_profiles"), centroids, overall)
+
+
 def presentation_figures(spark: SparkSession, metrics_path: str, clustered_path: str, definitions: DataFrame,
                          out_dir: str, season: int = cleaning.DEFAULT_SEASON) -> DataFrame:
     """The data behind the presentation charts.

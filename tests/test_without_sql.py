@@ -70,6 +70,41 @@ def test_staged_clustering_stages_rebuild(spark, small_folder, tmp_path):
     assert -1 <= spark.read.parquet(f"{out}/diagnostics/silhouette").first().silhouette <= 1
 
 
+def test_analysis_of_the_fitted_clusters(spark, small_folder, tmp_path):
+    out = str(tmp_path / "analysis")
+    rows = {(r.cluster_id, r.feature): r for r in jobs.fitted_cluster_analysis(spark, small_folder, out_dir=out).collect()}
+    stage = spark.read.parquet(f"{out}/{staged.CLUSTERED}").collect()
+    values, ids = np.array([[r[f] for f in FEATURES] for r in stage]), np.array([r.cluster_id for r in stage])
+    clusters = sorted(set(ids.tolist()))
+    assert set(rows) == {(c + 1, f) for c in clusters for f in FEATURES}
+    centers = np.array([[rows[c + 1, f].centroid for f in FEATURES] for c in clusters])
+    _check_laws((values - values.mean(0)) / values.std(0, ddof=1), centers, ids)
+    means = np.array([values[ids == c].mean(0) for c in clusters])
+    scaled = (means - means.min(0)) / (means.max(0) - means.min(0))
+    for c in clusters:
+        for i, f in enumerate(FEATURES):
+            r = rows[c + 1, f]
+            assert r.num_players == (ids == c).sum()
+            assert np.allclose([r.mean, r.overall_mean, r.scaled], [means[c, i], values[:, i].mean(), scaled[c, i]])
+
+    radar = {(r.cluster_id, r.position): r.value for r in spark.read.parquet(f"{out}/radar_series").collect()}
+    assert len(radar) == len(clusters) * (len(FEATURES) + 1)
+    for c in clusters:
+        assert radar[c + 1, 0] == radar[c + 1, len(FEATURES)] == rows[c + 1, "pts_per_36_min"].scaled
+    rules = {r.id: r for r in spark.read.parquet(f"{small_folder}/cluster_labels.parquet").collect()}
+    cluster_of = {(r.player, r.season): r.cluster_id + 1 for r in stage}
+    lines = [r for r in spark.read.parquet(f"{out}/{staged.METRICS}").collect() if (r.player, r.season) in cluster_of]
+    examples = spark.read.parquet(f"{out}/cluster_examples").collect()
+    for c, rule in rules.items():
+        best = sorted((r[rule.sort_column] for r in lines if cluster_of[r.player, r.season] == c), reverse=not rule.sort_ascending)
+        assert [r.sort_value for r in sorted(examples, key=lambda r: r["rank"]) if r.cluster_id == c] == best[:5]
+    pairs = {(r.cluster_id, r.stat): r for r in spark.read.parquet(f"{out}/cluster_vs_overall").collect()}
+    assert set(pairs) == {(c, stat) for c, rule in rules.items() for stat in rule.highlight}
+    for (c, stat), r in pairs.items():
+        profile = rows[c, f"{stat}_per_36_min"]
+        assert np.allclose([r.cluster_mean, r.overall_mean], [profile.mean, profile.overall_mean])
+
+
 def _mp_ranks(spark, folder, season=2023):
     return sorted(r.mp for r in jobs.season_slice(spark, folder, season).collect())
 
