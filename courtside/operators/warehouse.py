@@ -2,22 +2,20 @@
 
 The warehouse keeps four tables and an analysis view over them.  Dense row
 ids are computed without a global single-task window: ids are ranks of
-``seas_id``, so lines are cut into balanced ``seas_id`` ranges (from
-approximate quantiles), each range is counted, and a line's id is its range's
-offset plus its rank inside the range.  Only the range bounds and counts,
-bounded by the number of ranges, reach the driver.
+``seas_id``, so the keys alone are range-partitioned, each range is counted, and
+a key's id is its range's offset plus its rank inside the range.  The lines then
+take their ids by a join on the key.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
 from courtside.functions.parsing import season_number
 from courtside.operators import cleaning, metrics
+from courtside.session import checkpointed, shuffle_partitions
 
 # Version stamp of the metrics table and the length limits of the schema.
 PROCESSING_VERSION = "1.0"
@@ -31,35 +29,25 @@ VIEW_METRICS = ["pts_per_36_min", "ast_per_36_min", "trb_per_36_min", "tov_per_3
                 "stl_per_36_min", "blk_per_36_min", "mp_per_game", "ts_pct_calc"]
 
 
-def _range_index(c: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Number of ``bounds`` below ``c``, as a balanced tree of comparisons."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(c <= F.lit(bounds[mid]), _range_index(c, bounds, lo, mid)) \
-        .otherwise(_range_index(c, bounds, mid + 1, hi))
-
-
-def dense_ids(lines: DataFrame, key: str = "seas_id", id_col: str = "id",
-              ranges: int | None = None, relative_error: float = 0.001) -> DataFrame:
-    """Add ``id`` = rank of ``key`` ascending, 1..n without gaps (``key`` must be unique).
+def key_ranks(keys: DataFrame, key: str = "seas_id", id_col: str = "id", ranges: int | None = None) -> DataFrame:
+    """``key`` and ``id``: its rank ascending, 1..n without gaps (``key`` must be unique).
 
-    The result does not depend on partitioning: range bounds only decide which
-    task ranks which lines.  Persist or checkpoint ``lines`` first; they are
-    read three times (bounds, counts, ranking).
+    The result does not depend on partitioning: ranges (by default as many as shuffle partitions) only decide
+    which task ranks which keys.  Their sizes, one row per range, are summed up and broadcast.
     """
-    spark = lines.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(lines.approxQuantile(key, probs, relative_error))) if probs else []
-    part = _range_index(F.col(key), bounds, 0, len(bounds))
-    ranged = lines.withColumn("_range", part)
-    counts = dict(ranged.groupBy("_range").count().collect())
-    sizes = [counts.get(i, 0) for i in range(len(bounds) + 1)]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
-    rank = F.row_number().over(Window.partitionBy("_range").orderBy(key))
-    return ranged.withColumn(id_col, (offset + rank).cast("long")).drop("_range")
+    ranges = ranges or shuffle_partitions(keys.sparkSession)
+    # Range bounds are sampled, so the ranges are stored before they are read twice.
+    ranged = checkpointed(keys.select(key).repartitionByRange(ranges, key).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))
+    ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_range").orderBy(key)))
+    return ranked.join(F.broadcast(offsets), "_range") \
+        .select(key, (F.col("_offset") + F.col("_rank")).cast("long").alias(id_col))
+
+
+def dense_ids(lines: DataFrame, key: str = "seas_id", id_col: str = "id", ranges: int | None = None) -> DataFrame:
+    """``lines`` with the ``id`` that :func:`key_ranks` gives their ``key``; only the keys are materialised."""
+    return lines.join(key_ranks(lines, key, id_col, ranges), key)
 
 
 def raw_player_stats(lines_with_ids: DataFrame, load_time: Column) -> DataFrame:

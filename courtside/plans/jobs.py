@@ -307,7 +307,7 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None)
 
 
 def _lines_with_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.dense_ids(checkpointed(current_totals(spark, folder)))
+    return warehouse.dense_ids(current_totals(spark, folder))
 
 
 def _load_time(spark: SparkSession, folder: str):
@@ -316,8 +316,7 @@ def _load_time(spark: SparkSession, folder: str):
 
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Dense, stable row ids of the current lines, by seas_id (only the key is materialised)."""
-    keys = checkpointed(current_totals(spark, folder).select("seas_id"))
-    return warehouse.dense_ids(keys).select("id", "seas_id")
+    return warehouse.key_ranks(current_totals(spark, folder)).select("id", "seas_id")
 
 
 def raw_player_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

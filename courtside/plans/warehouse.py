@@ -2,8 +2,9 @@
 
 Steps, all on Spark:
 
-1. current lines of the deliveries, checkpointed into the shared folder;
-2. dense row ids by ``seas_id`` (ranges, no single-task window);
+1. current lines of the deliveries;
+2. dense row ids by ``seas_id`` (ranges, no single-task window), checkpointed with
+   the lines into the shared folder;
 3. raw table, metrics table (carrying the id, no natural-key join) and the
    six-style clustering of the representative rows;
 4. player clusters attached to raw ids, the validated cluster dimension;
@@ -45,13 +46,12 @@ def build_tables(deliveries: DataFrame, labels: DataFrame, load_time: Column,
     ``clusters`` (player, season, tm, cluster_id[, distance_to_centroid]) may be
     given; otherwise the job fits its own six styles.
     """
-    lines = checkpointed(current.current_totals(deliveries))
-    ided = checkpointed(warehouse.dense_ids(lines))
+    ided = checkpointed(warehouse.dense_ids(current.current_totals(deliveries)))
     raw = warehouse.raw_player_stats(ided, load_time)
     with_ids = warehouse.metrics_with_row_ids(ided)
     metrics_table = warehouse.processed_metrics(with_ids, load_time)
     if clusters is None:
-        eligible = cleaning.eligible_rows(cleaning.coerce_numeric(lines))
+        eligible = cleaning.eligible_rows(cleaning.coerce_numeric(ided))
         features = selection.complete_features(selection.latest_season(player_metrics(eligible)))
         clusters = fitted_clusters(features)
     clusters_table = warehouse.player_clusters(clusters, raw, load_time)

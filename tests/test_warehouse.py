@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import report, warehouse
 from courtside.plans import jobs
+from courtside.session import checkpointed
 
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
@@ -16,6 +17,15 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
         assert {r.seas_id: r.id for r in out} == expected
 
 
+def test_id_ranges_stay_balanced_when_there_are_many(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(warehouse, "checkpointed", lambda df: stored.append(checkpointed(df)) or stored[-1])
+    ids = warehouse.key_ranks(spark.range(100_000).select((F.col("id") * 7).alias("seas_id")), ranges=1000)
+    assert ids.where("seas_id <> 7 * (id - 1)").count() == 0
+    sizes = [r["count"] for r in stored[0].groupBy("_range").count().collect()]
+    assert len(sizes) > 950 and max(sizes) < 1000
+
+
 def test_dense_ids_on_current_lines(spark, small_folder):
     out = jobs.surrogate_ids(spark, small_folder).collect()
     ids = sorted(r.id for r in out)
