@@ -27,15 +27,44 @@ def template_word(word: Column) -> Column:
             .when(F.lower(word) != word, "<name>").otherwise(word))
 
 
-def template_windows(words: str, size: int = WINDOW_WORDS) -> Column:
+def folded(word: Column) -> Column:
+    """The word in lower case, with ss for ß, whose capitals are SS."""
+    return F.replace(F.lower(word), F.lit("ß"), F.lit("ss"))
+
+
+def reading_of(word: Column, reading: Column | int) -> Column:
+    """The word as written in reading 0, and without its case in reading 1, which has no names."""
+    return F.when(F.lit(reading) == 0, word).otherwise(folded(word))
+
+
+def template_windows(words: str, reading: int, size: int = WINDOW_WORDS) -> Column:
     """A hash of each run of ``size`` template words in the array column ``words``."""
-    hashed = F.transform(F.col(words), lambda w: F.xxhash64(template_word(w)))
+    hashed = F.transform(F.col(words), lambda w: F.xxhash64(template_word(folded(w) if reading else w)))
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
     bound = F.transform(F.array(F.struct(hashed.alias("h"), starts.alias("s"))), lambda x: F.transform(
         x["s"], lambda k: F.xxhash64(*[F.get(x["h"], k + n) for n in range(size)])))
     return F.get(bound, F.lit(0))
 
 
+def item_windows(items: DataFrame) -> DataFrame:
+    """The windows to search items by: ``item_id``, ``reading``, ``item_at`` and ``window``."""
+    def searched(reading: int) -> DataFrame:
+        literal = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW_WORDS),
+                                  lambda w: template_word(reading_of(w, reading)) == reading_of(w, reading)))
+        return (items.select("item_id", "item_words", F.posexplode(template_windows("item_words", reading))
+                             .alias("item_at", "window")).where(literal >= MIN_LITERAL_WORDS)
+                .select("item_id", F.lit(reading).alias("reading"), "item_at", "window"))
+
+    return searched(0).unionByName(searched(1))
+
+
+def document_windows(texts: DataFrame) -> DataFrame:
+    """The windows of documents in both readings, each once a place: ``doc_id``, ``doc_at`` and ``window``."""
+    both = F.arrays_zip(template_windows("words", 0).alias("written"), template_windows("words", 1).alias("lower"))
+    return (texts.select("doc_id", F.posexplode(both).alias("doc_at", "both"))
+            .select("doc_id", "doc_at", F.explode(F.array_distinct(F.array("both.written", "both.lower"))).alias("window")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items that stand in documents: one row per ``doc_id`` and ``item_id``.
 
@@ -44,45 +73,48 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     document and its slots are filled consistently: of the places where one of the item's values was
     replaced, at least ``min_share`` carry that value's most frequent replacement.
 
+    Names are told by their capitals, so copies in lower case or in capitals have other templates.  Items are
+    therefore searched in a second reading too, in lower case and with placeholders for numbers and units only,
+    and are found if either reading finds them.
+
     ``share`` is the share of windows found, ``slot_share`` that of consistent slots (1 without slots), and
-    ``reworded`` tells whether any slot has another value than in the item.  Windows with fewer than three
-    literal words are too common to search by.  Items with no other windows, null texts, and rows without an
-    id find nothing.  Repeated documents give one row for each item.
+    ``reworded`` tells whether any slot has another value than in the item, apart from case.  Windows with fewer
+    than three literal words are too common to search by.  Items with no other windows, null texts, and rows
+    without an id find nothing.  Repeated documents give one row for each item.
     """
     items = (benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).where("item_id is not null")
              .dropDuplicates(["item_id"]))
-    literal = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW_WORDS),
-                              lambda w: template_word(w) == w))
-    windows = stored(items.select("item_id", "item_words", F.posexplode(template_windows("item_words"))
-                                  .alias("item_at", "window")).where(literal >= MIN_LITERAL_WORDS)
-                     .select("item_id", "item_at", "window"), "item-windows")
-    sizes = windows.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    windows = stored(item_windows(items), "item-windows")
+    sizes = windows.groupBy("item_id", "reading").agg(F.count("*").alias("item_windows"))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where("doc_id is not null")
-    met = (texts.select("doc_id", F.posexplode(template_windows("words")).alias("doc_at", "window"))
-           .join(windows, "window").select("doc_id", "item_id", "item_at", "doc_at"))
-    found = stored(met.groupBy("doc_id", "item_id")
+    met = document_windows(texts).join(windows, "window").select("doc_id", "item_id", "reading", "item_at", "doc_at")
+    found = stored(met.groupBy("doc_id", "item_id", "reading")
                    .agg(F.count_distinct("item_at").alias("windows"), F.collect_set(F.struct("item_at", "doc_at")).alias("met"))
-                   .join(sizes, "item_id").withColumn("share", F.col("windows") / F.col("item_windows"))
-                   .where(F.col("share") >= min_share).select("doc_id", "item_id", "share", "met"), "found-items")
+                   .join(sizes, ["item_id", "reading"]).withColumn("share", F.col("windows") / F.col("item_windows"))
+                   .where(F.col("share") >= min_share).select("doc_id", "item_id", "reading", "share", "met"), "found-items")
 
+    match = ["doc_id", "item_id", "reading"]
     steps = F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))
     pairs = F.flatten(F.transform("met", lambda m: F.transform(steps, lambda k: F.struct(
         (m["item_at"] + k).alias("item_at"), (m["doc_at"] + k).alias("doc_at"),
-        F.get("item_words", m["item_at"] + k).alias("ours"), F.get("words", m["doc_at"] + k).alias("theirs")))))
+        reading_of(F.get("item_words", m["item_at"] + k), F.col("reading")).alias("ours"),
+        folded(F.get("words", m["doc_at"] + k)).alias("theirs")))))
     slots = (found.join(texts, "doc_id").join(items, "item_id")
-             .select("doc_id", "item_id", F.explode(F.array_distinct(F.filter(
+             .select(*match, F.explode(F.array_distinct(F.filter(
                  pairs, lambda p: template_word(p["ours"]) != p["ours"]))).alias("slot"))
-             .groupBy("doc_id", "item_id", "slot.ours", "slot.theirs").agg(F.count("*").alias("places"))
-             .groupBy("doc_id", "item_id", "ours")
+             .groupBy(*match, folded(F.col("slot.ours")).alias("ours"), "slot.theirs").agg(F.count("*").alias("places"))
+             .groupBy(*match, "ours")
              .agg(F.max("places").alias("agreeing"), F.sum("places").alias("places"),
                   F.max_by("theirs", F.struct("places", F.col("theirs") == F.col("ours"), "theirs")).alias("value"))
-             .groupBy("doc_id", "item_id")
+             .groupBy(*match)
              .agg((F.sum("agreeing") / F.sum("places")).alias("slot_share"),
                   F.max(F.col("value") != F.col("ours")).alias("reworded")))
-    return (found.select("doc_id", "item_id", "share").join(slots, ["doc_id", "item_id"], "left")
-            .select("doc_id", "item_id", "share", F.coalesce("slot_share", F.lit(1.0)).alias("slot_share"),
+    told = (found.select(*match, "share").join(slots, match, "left")
+            .select(*match, "share", F.coalesce("slot_share", F.lit(1.0)).alias("slot_share"),
                     F.coalesce("reworded", F.lit(False)).alias("reworded"))
             .where(F.col("slot_share") >= min_share))
+    closest = F.max_by(F.struct("share", "slot_share", "reworded"), F.struct("share", -F.col("reading"), ~F.col("reworded"), "slot_share"))
+    return told.groupBy("doc_id", "item_id").agg(closest.alias("closest")).select("doc_id", "item_id", "closest.*")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

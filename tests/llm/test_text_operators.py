@@ -136,6 +136,14 @@ def test_leaks_are_found_with_other_values(spark):
     assert {r["doc_id"] for r in decontaminate.drop_leaks(frame(spark, texts), benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_leaks_are_found_in_any_case(spark):
+    question = "In Boston Anna Lee asks how many of the 12 red apples Omar Khan took to Madrid on Monday"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = {1: "intro " + question.lower(), 2: "INTRO " + question.upper(), 3: question, 4: question.lower().replace("12", "15")}
+    got = {r["doc_id"]: r["reworded"] for r in decontaminate.find_leaks(frame(spark, texts), benchmark).collect()}
+    assert got == {1: False, 2: False, 3: False, 4: True}
+
+
 def test_quality_and_language_learn_from_labelled_rows(spark):
     rng = random.Random(4)
     good = lambda k: " ".join(rng.choice(["the", "house", "is", "near", "a", "river", "and", "old", "trees"]) for _ in range(60))
