@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.tables import read_table, stored
@@ -65,35 +65,59 @@ def document_windows(texts: DataFrame) -> DataFrame:
             .select("doc_id", "doc_at", F.explode(F.array_distinct(F.array("both.written", "both.lower"))).alias("window")))
 
 
+def occurrences(places: DataFrame) -> DataFrame:
+    """``places`` with the column ``occurrence``: which of an item's matches in a document belong together.
+
+    Within one copy of an item, ``doc_at - item_at`` changes only by the words that were added or left out.  The
+    matches are grouped at its steps of more than four words, at those of more than half the item, and all together,
+    so each match is in three occurrences.  The first tells copies that follow each other apart, even of items that
+    repeat themselves; the others allow for longer additions.
+    """
+    along = Window.partitionBy("doc_id", "item_id", "reading").orderBy("shift")
+    stepped = (places.withColumn("shift", F.col("doc_at") - F.col("item_at"))
+               .withColumn("step", F.col("shift") - F.lag("shift").over(along)))
+    run = lambda reach: F.sum(F.when(F.col("step") > reach, 1).otherwise(0)).over(along)
+    return (stepped.withColumn("runs", F.array(run(F.lit(WINDOW_WORDS - 1)), run(F.col("item_length") / 2), F.lit(0).cast("long")))
+            .withColumn("occurrence", F.explode(F.transform("runs", lambda r, k: F.struct(k.alias("reach"), r.alias("run")))))
+            .drop("shift", "step", "runs"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Benchmark items that stand in documents: one row per ``doc_id`` and ``item_id``.
 
     Both texts are reduced to templates in which numbers, names and units are placeholders, and their windows
-    of five template words are joined.  An item is found if at least ``min_share`` of its windows are in the
-    document and its slots are filled consistently: of the places where one of the item's values was
-    replaced, at least ``min_share`` carry that value's most frequent replacement.
+    of five template words are joined.  An item is found if in one of its occurrences at least ``min_share`` of its
+    windows are met and its slots are filled consistently: of the places where one of the item's values was
+    replaced, at least ``min_share`` carry that value's most frequent replacement.  So a document may hold the same
+    item several times with different values.
 
     Names are told by their capitals, so copies in lower case or in capitals have other templates.  Items are
     therefore searched in a second reading too, in lower case and with placeholders for numbers and units only,
     and are found if either reading finds them.
 
     ``share`` is the share of windows found, ``slot_share`` that of consistent slots (1 without slots), and
-    ``reworded`` tells whether any slot has another value than in the item, apart from case.  Windows with fewer
-    than three literal words are too common to search by.  Items with no other windows, null texts, and rows
+    ``reworded`` tells whether any slot has another value than in the item, apart from case; all three
+    describe the occurrence closest to the item.  Windows with fewer than three literal words are too common to search by.  Items with no other windows, null texts, and rows
     without an id find nothing.  Repeated documents give one row for each item.
     """
     items = (benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).where("item_id is not null")
              .dropDuplicates(["item_id"]))
     windows = stored(item_windows(items), "item-windows")
-    sizes = windows.groupBy("item_id", "reading").agg(F.count("*").alias("item_windows"))
+    sizes = windows.groupBy("item_id", "reading").agg(
+        F.count("*").alias("item_windows"), (F.max("item_at") + WINDOW_WORDS).alias("item_length"))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where("doc_id is not null")
     met = document_windows(texts).join(windows, "window").select("doc_id", "item_id", "reading", "item_at", "doc_at")
-    found = stored(met.groupBy("doc_id", "item_id", "reading")
-                   .agg(F.count_distinct("item_at").alias("windows"), F.collect_set(F.struct("item_at", "doc_at")).alias("met"))
-                   .join(sizes, ["item_id", "reading"]).withColumn("share", F.col("windows") / F.col("item_windows"))
-                   .where(F.col("share") >= min_share).select("doc_id", "item_id", "reading", "share", "met"), "found-items")
 
-    match = ["doc_id", "item_id", "reading"]
+    def well_met(places: DataFrame, *match: str) -> DataFrame:
+        return (places.groupBy(*match).agg(F.collect_set(F.struct("item_at", "doc_at")).alias("met"))
+                .join(sizes, ["item_id", "reading"])
+                .withColumn("share", F.size(F.array_distinct("met.item_at")) / F.col("item_windows"))
+                .where(F.col("share") >= min_share))
+
+    match = ["doc_id", "item_id", "reading", "occurrence"]
+    places = well_met(met, *match[:3]).select(*match[:3], "item_length", F.inline("met"))
+    found = stored(well_met(occurrences(places), *match).select(*match, "share", "met"), "found-items")
+
     steps = F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))
     pairs = F.flatten(F.transform("met", lambda m: F.transform(steps, lambda k: F.struct(
         (m["item_at"] + k).alias("item_at"), (m["doc_at"] + k).alias("doc_at"),

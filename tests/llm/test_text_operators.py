@@ -144,6 +144,16 @@ def test_leaks_are_found_in_any_case(spark):
     assert got == {1: False, 2: False, 3: False, 4: True}
 
 
+def test_leaks_are_found_beside_variants(spark):
+    question = "A train leaves Boston at 9 and travels 120 km to reach the town where Anna waits for 45 minutes before dinner"
+    other = question.replace("Boston", "Madrid").replace("120", "315").replace("km", "miles").replace("Anna", "Omar")
+    third = question.replace("Boston", "Oslo").replace("120", "80").replace("Anna", "Ida").replace("45", "5").replace(" 9 ", " 7 ")
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = {1: f"{question}. {other}.", 2: f"{other}. {third}.", 3: f"{third}. {question}. {other}."}
+    got = {r["doc_id"]: (r["slot_share"], r["reworded"]) for r in decontaminate.find_leaks(frame(spark, texts), benchmark).collect()}
+    assert got == {1: (1.0, False), 2: (1.0, True), 3: (1.0, False)}
+
+
 def test_quality_and_language_learn_from_labelled_rows(spark):
     rng = random.Random(4)
     good = lambda k: " ".join(rng.choice(["the", "house", "is", "near", "a", "river", "and", "old", "trees"]) for _ in range(60))
