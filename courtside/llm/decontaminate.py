@@ -10,15 +10,21 @@ from courtside.llm.tables import read_table, stored
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 MIN_LITERAL_WORDS = 3
+#: Thai, Lao, Burmese, Khmer, kana and Han, which are written without spaces.  Ranges are much faster than script names.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "ft", "feet", "yards", "miles", "mg", "g", "kg", "lb", "lbs", "pounds",
          "tons", "ml", "l", "litres", "liters", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months",
          "years", "percent", "dollars", "cents", "euros", "degrees"]
 
 
 def words_of(text: Column) -> Column:
-    """Words and numbers of a text, without punctuation; none for a null text."""
+    """Words and numbers of a text, without punctuation; none for a null text.
+
+    Where words are written without spaces, each character is one.
+    """
     return F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")),
-                                F.lit(r"(\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,]\p{N}+)*)"), 1)
+                                F.lit(rf"([\p{{L}}&&[^{UNSPACED}]][\p{{L}}\p{{M}}&&[^{UNSPACED}]]*|\p{{L}}\p{{M}}*"
+                                      r"|\p{N}+(?:[.,]\p{N}+)*)"), 1)
 
 
 def template_word(word: Column) -> Column:
@@ -39,30 +45,52 @@ def reading_of(word: Column, reading: Column | int) -> Column:
 
 def template_windows(words: str, reading: int, size: int = WINDOW_WORDS) -> Column:
     """A hash of each run of ``size`` template words in the array column ``words``."""
-    hashed = F.transform(F.col(words), lambda w: F.xxhash64(template_word(folded(w) if reading else w)))
+    read = F.transform(F.col(words), folded) if reading else F.col(words)
+    hashed = F.transform(read, lambda w: F.xxhash64(template_word(w)))
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
     bound = F.transform(F.array(F.struct(hashed.alias("h"), starts.alias("s"))), lambda x: F.transform(
         x["s"], lambda k: F.xxhash64(*[F.get(x["h"], k + n) for n in range(size)])))
     return F.get(bound, F.lit(0))
 
 
+def plain_windows(words: str, size: Column | int) -> Column:
+    """A hash of each run of ``size`` words in the array column ``words``, without placeholders or regard to case."""
+    size = F.lit(size)
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
+    bound = F.transform(F.array(F.transform(F.col(words), folded)), lambda x: F.transform(
+        starts, lambda k: F.xxhash64(F.slice(x, k + 1, size))))
+    return F.get(bound, F.lit(0))
+
+
 def item_windows(items: DataFrame) -> DataFrame:
-    """The windows to search items by: ``item_id``, ``reading``, ``item_at`` and ``window``."""
+    """The windows to search items by: ``item_id``, ``reading``, ``item_at``, ``window`` and its ``size``.
+
+    Items that have no window with enough literal words are read without placeholders, as reading 2.  The window of
+    an item under five words is the whole item.
+    """
     def searched(reading: int) -> DataFrame:
         literal = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW_WORDS),
                                   lambda w: template_word(reading_of(w, reading)) == reading_of(w, reading)))
         return (items.select("item_id", "item_words", F.posexplode(template_windows("item_words", reading))
                              .alias("item_at", "window")).where(literal >= MIN_LITERAL_WORDS)
-                .select("item_id", F.lit(reading).alias("reading"), "item_at", "window"))
+                .select("item_id", F.lit(reading).alias("reading"), "item_at", "window", F.lit(WINDOW_WORDS).alias("size")))
 
-    return searched(0).unionByName(searched(1))
+    templates = searched(0).unionByName(searched(1))
+    size = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
+    others = (items.where(F.size("item_words") > 0).join(templates.select("item_id").distinct(), "item_id", "left_anti")
+              .select("item_id", F.lit(2).alias("reading"), size.alias("size"),
+                      F.posexplode(plain_windows("item_words", size)).alias("item_at", "window")))
+    return templates.unionByName(others)
 
 
-def document_windows(texts: DataFrame) -> DataFrame:
-    """The windows of documents in both readings, each once a place: ``doc_id``, ``doc_at`` and ``window``."""
-    both = F.arrays_zip(template_windows("words", 0).alias("written"), template_windows("words", 1).alias("lower"))
-    return (texts.select("doc_id", F.posexplode(both).alias("doc_at", "both"))
-            .select("doc_id", "doc_at", F.explode(F.array_distinct(F.array("both.written", "both.lower"))).alias("window")))
+def document_windows(texts: DataFrame, plain_sizes: list[int]) -> DataFrame:
+    """The windows of documents in all readings, each once a place: ``doc_id``, ``doc_at`` and ``window``."""
+    readings = {"written": template_windows("words", 0), "folded": template_windows("words", 1)} | {
+        f"plain_{size}": plain_windows("words", size) for size in plain_sizes}
+    places = F.arrays_zip(*[windows.alias(name) for name, windows in readings.items()])
+    return (texts.select("doc_id", F.posexplode(places).alias("doc_at", "place"))
+            .select("doc_id", "doc_at", F.explode(F.array_distinct(F.array(*[f"place.{name}" for name in readings]))).alias("window"))
+            .where("window is not null"))
 
 
 def occurrences(places: DataFrame) -> DataFrame:
@@ -97,8 +125,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     ``share`` is the share of windows found, ``slot_share`` that of consistent slots (1 without slots), and
     ``reworded`` tells whether any slot has another value than in the item, apart from case; all three
-    describe the occurrence closest to the item.  Windows with fewer than three literal words are too common to search by.  Items with no other windows, null texts, and rows
-    without an id find nothing.  Repeated documents give one row for each item.
+    describe the occurrence closest to the item.  Windows with fewer than three literal words are too common to search by.
+    Items with no other windows are searched by their words as they are; under five words, the whole item must stand in
+    the document.  Null texts, texts without words, and rows without an id find nothing.  Repeated documents give one row for each item.
     """
     items = (benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).where("item_id is not null")
              .dropDuplicates(["item_id"]))
@@ -106,7 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     sizes = windows.groupBy("item_id", "reading").agg(
         F.count("*").alias("item_windows"), (F.max("item_at") + WINDOW_WORDS).alias("item_length"))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where("doc_id is not null")
-    met = document_windows(texts).join(windows, "window").select("doc_id", "item_id", "reading", "item_at", "doc_at")
+    plain_sizes = sorted(r["size"] for r in windows.where("reading = 2").select("size").distinct().collect())
+    met = document_windows(texts, plain_sizes).join(windows, "window").select("doc_id", "item_id", "reading", "item_at", "doc_at")
 
     def well_met(places: DataFrame, *match: str) -> DataFrame:
         return (places.groupBy(*match).agg(F.collect_set(F.struct("item_at", "doc_at")).alias("met"))
@@ -125,7 +155,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         folded(F.get("words", m["doc_at"] + k)).alias("theirs")))))
     slots = (found.join(texts, "doc_id").join(items, "item_id")
              .select(*match, F.explode(F.array_distinct(F.filter(
-                 pairs, lambda p: template_word(p["ours"]) != p["ours"]))).alias("slot"))
+                 pairs, lambda p: (F.col("reading") < 2) & (template_word(p["ours"]) != p["ours"])))).alias("slot"))
              .groupBy(*match, folded(F.col("slot.ours")).alias("ours"), "slot.theirs").agg(F.count("*").alias("places"))
              .groupBy(*match, "ours")
              .agg(F.max("places").alias("agreeing"), F.sum("places").alias("places"),

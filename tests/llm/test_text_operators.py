@@ -154,6 +154,16 @@ def test_leaks_are_found_beside_variants(spark):
     assert got == {1: (1.0, False), 2: (1.0, True), 3: (1.0, False)}
 
 
+def test_short_items_are_found(spark):
+    items = {1: "Who wrote Hamlet?", 2: "What is 12 plus 7?", 3: "法国的首都是哪里？", 4: "NAME THE LARGEST PLANET OF ALL", 5: "2 3 5 7 11 13",
+             6: "", 7: "?!"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts = {k: f"Some words before. {t} And some after." for k, t in items.items()}
+    texts |= {8: "who wrote hamlet", 9: "Who wrote Macbeth? Hamlet", 10: "请问法国的首都是哪里呢", 11: "2 3 5 8 13 21"}
+    got = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(frame(spark, texts), benchmark).collect()}
+    assert got == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (8, 1), (10, 3)}
+
+
 def test_quality_and_language_learn_from_labelled_rows(spark):
     rng = random.Random(4)
     good = lambda k: " ".join(rng.choice(["the", "house", "is", "near", "a", "river", "and", "old", "trees"]) for _ in range(60))
