@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.license_digests import FULL_TEXTS
 from courtside.llm.tables import read_table
 
 #: Words and spellings that mean the same in licences, from the matching guidelines for licence lists.
@@ -71,8 +72,10 @@ def text_digests(texts: DataFrame, key: str) -> DataFrame:
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
+    """Licences and digests: those of the texts in ``known``, and of the long licences kept as digests only."""
     texts = spark.createDataFrame(known, "license string, text string")
-    return text_digests(texts, "license").where("line = 0").select("license", "digest").distinct()
+    return (text_digests(texts, "license").where("line = 0").select("license", "digest")
+            .unionByName(spark.createDataFrame(FULL_TEXTS, "license string, digest string")).distinct())
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -221,6 +221,17 @@ def test_licenses_match_in_canonical_form(spark):
     assert {(r["doc_id"], r["license"], r["line"]) for r in found} == {(1, "MIT", 0), (2, "MIT", 2)}
 
 
+def test_full_license_texts_are_known(spark):
+    folder = "/usr/share/common-licenses"
+    if not os.path.isdir(folder):
+        pytest.skip("no licence texts")
+    names = ["Apache-2.0", "BSD", "GPL-2", "GPL-3", "LGPL-2.1", "LGPL-3", "MPL-2.0"]
+    texts = {k: open(f"{folder}/{name}", encoding="utf-8").read() for k, name in enumerate(names)}
+    found = licenses.find_licenses(frame(spark, texts), licenses.known_digests(spark)).where("line = 0").collect()
+    assert {r["doc_id"]: r["license"] for r in found} == dict(enumerate(
+        ["Apache-2.0", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]))
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     lang = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
