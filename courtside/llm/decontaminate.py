@@ -10,6 +10,7 @@ from courtside.llm.tables import read_table, stored
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 MIN_LITERAL_WORDS = 3
+CLAUSE_ENDS = r"[.!?:;\n\r\u3002\uFF01\uFF1F]+"
 #: Thai, Lao, Burmese, Khmer, kana and Han, which are written without spaces.  Ranges are much faster than script names.
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "ft", "feet", "yards", "miles", "mg", "g", "kg", "lb", "lbs", "pounds",
@@ -66,7 +67,7 @@ def item_windows(items: DataFrame) -> DataFrame:
     """The windows to search items by: ``item_id``, ``reading``, ``item_at``, ``window`` and its ``size``.
 
     Items that have no window with enough literal words are read without placeholders, as reading 2.  The window of
-    an item under five words is the whole item.
+    an item under five words is the whole item; it is met by whole clauses only.
     """
     def searched(reading: int) -> DataFrame:
         literal = F.size(F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW_WORDS),
@@ -83,16 +84,35 @@ def item_windows(items: DataFrame) -> DataFrame:
     return templates.unionByName(others)
 
 
-def document_windows(texts: DataFrame, plain_sizes: list[int]) -> DataFrame:
-    """The windows of documents in all readings, each once a place: ``doc_id``, ``doc_at`` and ``window``."""
-    readings = {"written": template_windows("words", 0), "folded": template_windows("words", 1)} | {
-        f"plain_{size}": plain_windows("words", size) for size in plain_sizes}
-    places = F.arrays_zip(*[windows.alias(name) for name, windows in readings.items()])
+def document_windows(texts: DataFrame) -> DataFrame:
+    """The windows of documents in all readings, each once a place: ``doc_id``, ``doc_at``, ``window`` and ``theirs``.
+
+    ``theirs`` has a hash of each of the window's words without its case, so later steps need no text.
+    """
+    hashed = F.transform("words", lambda w: F.xxhash64(folded(w)))
+    starts = F.when(F.size("words") >= WINDOW_WORDS, F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS)) \
+        .otherwise(F.array().cast("array<int>"))
+    theirs = F.get(F.transform(F.array(hashed), lambda h: F.transform(
+        starts, lambda k: F.array(*[F.get(h, k + n) for n in range(WINDOW_WORDS)]))), F.lit(0))
+    readings = {"written": template_windows("words", 0), "folded": template_windows("words", 1),
+                "plain": plain_windows("words", WINDOW_WORDS)}
+    places = F.arrays_zip(theirs.alias("theirs"), *[windows.alias(name) for name, windows in readings.items()])
     return (texts.select("doc_id", F.posexplode(places).alias("doc_at", "place"))
-            .select("doc_id", "doc_at", F.explode(F.array_distinct(F.array(*[f"place.{name}" for name in readings]))).alias("window"))
+            .select("doc_id", "doc_at", "place.theirs", F.explode(F.array_distinct(F.array(*[f"place.{name}" for name in readings]))).alias("window"))
             .where("window is not null"))
 
 
+def document_clauses(docs: DataFrame) -> DataFrame:
+    """The clauses of documents in the columns of :func:`document_windows`, to find items of a few words by.
+
+    A clause is what stands between line breaks or marks such as a full stop, a question mark or a colon.
+    """
+    clauses = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), CLAUSE_ENDS)
+    return docs.where("doc_id is not null").select("doc_id", F.posexplode(clauses).alias("doc_at", "clause")).select(
+        "doc_id", "doc_at", F.lit(None).cast("array<long>").alias("theirs"),
+        F.xxhash64(F.transform(words_of(F.col("clause")), folded)).alias("window"))
+
+
 def occurrences(places: DataFrame) -> DataFrame:
     """``places`` with the column ``occurrence``: which of an item's matches in a document belong together.
 
@@ -126,8 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     ``share`` is the share of windows found, ``slot_share`` that of consistent slots (1 without slots), and
     ``reworded`` tells whether any slot has another value than in the item, apart from case; all three
     describe the occurrence closest to the item.  Windows with fewer than three literal words are too common to search by.
-    Items with no other windows are searched by their words as they are; under five words, the whole item must stand in
-    the document.  Null texts, texts without words, and rows without an id find nothing.  Repeated documents give one row for each item.
+    Items with no other windows are searched by their words as they are; an item under five words must be a clause of its
+    own, so that common words don't count as a leak.  Null texts, texts without words, and rows without an id find nothing.  Repeated documents give one row for each item.
     """
     items = (benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).where("item_id is not null")
              .dropDuplicates(["item_id"]))
@@ -135,11 +155,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     sizes = windows.groupBy("item_id", "reading").agg(
         F.count("*").alias("item_windows"), (F.max("item_at") + WINDOW_WORDS).alias("item_length"))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where("doc_id is not null")
-    plain_sizes = sorted(r["size"] for r in windows.where("reading = 2").select("size").distinct().collect())
-    met = document_windows(texts, plain_sizes).join(windows, "window").select("doc_id", "item_id", "reading", "item_at", "doc_at")
+    place = ["doc_id", "item_id", "reading", "item_at", "doc_at", "theirs"]
+    met = document_windows(texts).join(windows.where(F.col("size") == WINDOW_WORDS), "window").select(*place)
+    short = windows.where(F.col("size") < WINDOW_WORDS)
+    if not short.isEmpty():
+        met = met.unionByName(document_clauses(docs).join(short, "window").select(*place))
 
     def well_met(places: DataFrame, *match: str) -> DataFrame:
-        return (places.groupBy(*match).agg(F.collect_set(F.struct("item_at", "doc_at")).alias("met"))
+        return (places.groupBy(*match).agg(F.collect_set(F.struct("item_at", "doc_at", "theirs")).alias("met"))
                 .join(sizes, ["item_id", "reading"])
                 .withColumn("share", F.size(F.array_distinct("met.item_at")) / F.col("item_windows"))
                 .where(F.col("share") >= min_share))
@@ -151,12 +174,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     steps = F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))
     pairs = F.flatten(F.transform("met", lambda m: F.transform(steps, lambda k: F.struct(
         (m["item_at"] + k).alias("item_at"), (m["doc_at"] + k).alias("doc_at"),
-        reading_of(F.get("item_words", m["item_at"] + k), F.col("reading")).alias("ours"),
-        folded(F.get("words", m["doc_at"] + k)).alias("theirs")))))
-    slots = (found.join(texts, "doc_id").join(items, "item_id")
+        reading_of(F.get("item_words", m["item_at"] + k), F.col("reading")).alias("ours"), F.get(m["theirs"], k).alias("theirs")))))
+    slots = (found.join(items, "item_id")
              .select(*match, F.explode(F.array_distinct(F.filter(
                  pairs, lambda p: (F.col("reading") < 2) & (template_word(p["ours"]) != p["ours"])))).alias("slot"))
-             .groupBy(*match, folded(F.col("slot.ours")).alias("ours"), "slot.theirs").agg(F.count("*").alias("places"))
+             .groupBy(*match, F.xxhash64(folded(F.col("slot.ours"))).alias("ours"), "slot.theirs").agg(F.count("*").alias("places"))
              .groupBy(*match, "ours")
              .agg(F.max("places").alias("agreeing"), F.sum("places").alias("places"),
                   F.max_by("theirs", F.struct("places", F.col("theirs") == F.col("ours"), "theirs")).alias("value"))

@@ -16,7 +16,8 @@ from courtside.llm.wordsplit import text_chunks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-LEAST_WORDS = 20
+#: A repeated passage is cut from this many words on, or if it is the whole text.
+PASSAGE_WORDS = 20
 WINDOW_WORDS = 24
 ANCHOR_REACH = 4
 #: Bands of MinHash values.  Paragraphs of similarity 0.8 share one of them with a chance of 99.7 %.
@@ -59,14 +60,14 @@ class WordScan:
         #: A hash of the words from each word on, as many as a shingle has; it may run into the next line.
         self.shingles = np.zeros(len(hashes), dtype=np.uint64)
         for k, factor in enumerate(_PLACES):
-            self.shingles[:len(hashes) - k] += hashes[k:] * factor
+            self.shingles[:max(len(hashes) - k, 0)] += hashes[k:] * factor
         self.shingles = _mixed(self.shingles)
 
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray]:
         """First word and word after the last of each line with enough words to compare."""
         cuts = np.flatnonzero(np.diff(self.line, prepend=-1, append=-1)) if len(self.line) else self.line
         first, last = cuts[:-1], cuts[1:]
-        enough = last - first >= LEAST_WORDS
+        enough = last - first >= SHINGLE_WORDS
         return first[enough], last[enough]
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +127,7 @@ def find_units(docs: DataFrame) -> DataFrame:
                     yield pd.DataFrame({
                         "doc_id": ids[start:end][text], "from_byte": words.starts[first] - words.text_starts[text],
                         "to_byte": words.ends[last - 1] - words.text_starts[text], "digest": words.digests(first, last),
-                        "bands": list(words.bands(first, last)) if kind == "paragraphs" else None})
+                        "bands": pd.Series(list(words.bands(first, last)), dtype=object) if kind == "paragraphs" else None})
 
     return (long_texts(docs).where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
             .mapInPandas(scan, "doc_id long, from_byte int, to_byte int, digest long, bands array<long>"))
@@ -177,7 +178,7 @@ def similar_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """What to cut from which document: ``doc_id`` and ``spans``, an array of (from_byte, to_byte, first_doc_id).
 
-    Two units are compared.  A paragraph is a line of 20 words or more; paragraphs with a similarity of 0.8 form
+    Two units are compared.  A paragraph is a line of five words or more; paragraphs with a similarity of 0.8 form
     components.  A passage inside a line is found by its windows of 24 words, which must be equal, since a
     change inside so short a window puts it under 0.8.  Of each component, the paragraphs in the document with
     the smallest id stay, and those in other documents are cut; the same holds for equal windows.
@@ -200,24 +201,44 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 "from_byte", "to_byte", F.col("kept_doc_id").alias("first_doc_id")))).alias("spans")))
 
 
+SPANS = "array<struct<from_byte: int, to_byte: int, first_doc_id: long>>"
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated paragraphs and passages cut from ``text``, plus the column ``repeats``.
 
-    ``repeats`` lists what was cut: its bytes in the old text, and the document that keeps it.  It is null where
-    nothing was.  White space around a cut stays on one side.  Rows with a null text or id stay as they
-    are, and rows that share an id are treated alike.  An existing column ``repeats`` is replaced.
+    Repeats that follow each other count as one passage.  It is cut if it has 20 words or is all that the text holds, so
+    a text keeps a short sentence that others have too, and a short copy of a whole text goes.  ``repeats`` lists what was
+    cut: its bytes in the old text, and the document that keeps it.  It is null where nothing was.  White space around a
+    cut stays on one side.  Rows with a null text or id stay as they are, and rows that share an id are treated alike.
+    An existing column ``repeats`` is replaced.
     """
     spans = stored(repeated_spans(docs), "repeated-spans")
 
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_cut(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
+    @F.pandas_udf(f"text string, repeats {SPANS}")
+    def without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        chosen = [_passages((t or "").encode("utf-8", "replace"), s) for t, s in zip(texts, spans, strict=True)]
+        return pd.DataFrame({"text": pd.Series([_cut(t, s) for t, s in zip(texts, chosen, strict=True)], dtype=object),
+                             "repeats": pd.Series(chosen, dtype=object)})
 
     marked = docs.drop("repeats").join(
-        spans.select(F.col("doc_id").alias("_cut_id"), F.col("spans").alias("repeats")), F.col("doc_id") == F.col("_cut_id"),
-        "left").drop("_cut_id")
-    return marked.withColumn("text", F.when(F.col("repeats").isNull(), F.col("text"))
-                             .otherwise(without(F.col("text").cast("string"), F.col("repeats"))))
+        spans.select(F.col("doc_id").alias("_cut_id"), F.col("spans").alias("_spans")), F.col("doc_id") == F.col("_cut_id"),
+        "left").withColumn("_cut", without(F.when(F.col("_spans").isNotNull(), F.col("text").cast("string")), "_spans"))
+    return marked.withColumns({"repeats": F.col("_cut.repeats"), "text": F.when(F.col("_cut.repeats").isNull(), F.col("text"))
+                               .otherwise(F.col("_cut.text"))}).drop("_cut_id", "_spans", "_cut")
+
+
+def _passages(data: bytes, spans) -> list[dict] | None:
+    """The spans that are cut: those in runs of enough words, or that leave no other word in the text."""
+    runs, end = [], -1
+    for span in spans if spans is not None else []:
+        if not runs or data[end:span["from_byte"]].strip():
+            runs.append([])
+        runs[-1].append(dict(span))
+        end = max(end, span["to_byte"])
+    held = [len(data[run[0]["from_byte"]:max(s["to_byte"] for s in run)].split()) for run in runs]
+    whole = len(runs) == 1 and held[0] < PASSAGE_WORDS and held[0] == len(data.split())
+    return [s for run, count in zip(runs, held, strict=True) if count >= PASSAGE_WORDS or whole for s in run] or None
 
 
 def _cut(text: str | None, spans) -> str | None:

@@ -125,6 +125,45 @@ def test_repeated_passages_are_cut_and_others_stay(spark):
     assert {r["doc_id"] for r in passages.drop_repeats(frame(spark, texts)).collect()} == {1, 2, 3, 4, 5, 6, 7}
 
 
+@pytest.mark.parametrize("texts", [
+    {1: None}, {1: "", 2: None}, {1: "only four words here"}, {1: "Thank you.", 2: "Thank you."},
+    {1: " ".join(words(21, 15)), 2: " ".join(words(22, 15))}, {1: "word " * 250_000, 2: "Thank you."}])
+def test_short_and_empty_texts_stay(spark, texts):
+    got = passages.cut_repeats(frame(spark, texts).coalesce(1)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == texts and not any(r["repeats"] for r in got)
+
+
+def test_short_copies_go_and_common_sentences_stay(spark):
+    five, sentence = "one two three four five", "a sentence that many documents have"
+    texts = {1: five, 2: five, 3: f"{' '.join(words(31, 30))}\n{sentence}", 4: f"{sentence}\n{' '.join(words(32, 30))}",
+             5: f"{five}\n{sentence}"}
+    got = {r["doc_id"]: r["text"] for r in passages.cut_repeats(frame(spark, texts)).collect()}
+    assert got == texts | {2: "", 5: ""}
+
+
+def test_similar_paragraphs_equal_brute_force(spark):
+    """Which paragraphs stay, by the Jaccard similarity of all pairs."""
+    base = [words(k, 30) for k in range(40, 46)]
+    texts = {k: " ".join(w if (n * 7 + k) % 60 else f"new{k}" for n, w in enumerate(base[k % 6])) for k in range(60)}
+
+    def shingles(text):
+        return {tuple(text.split()[n:n + 5]) for n in range(len(text.split()) - 4)}
+
+    def alike(a, b):
+        x, y = shingles(texts[a]), shingles(texts[b])
+        return len(x & y) >= 0.8 * len(x | y)
+
+    want = components(list(texts), alike)
+    got = {r["doc_id"] for r in passages.drop_repeats(frame(spark, texts)).collect()}
+    assert got == set(want.values())
+
+
+def test_common_short_items_are_leaks_only_as_clauses(spark):
+    items = spark.createDataFrame([(1, "The"), (2, "Who wrote Hamlet?")], "item_id long, text string")
+    texts = {1: "The cat sat on the mat.", 2: "Q: Who wrote Hamlet? A: Someone.", 3: "He asked who wrote Hamlet first", 4: "x\nthe\ny"}
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(frame(spark, texts), items).collect()} == {(2, 2), (4, 1)}
+
+
 def test_leaks_are_found_with_other_values(spark):
     question = "A train leaves Boston at 9 and travels 120 km to reach the town where Anna waits for 45 minutes before dinner"
     other = question.replace("Boston", "Madrid").replace("120", "315").replace("km", "miles").replace("Anna", "Omar")
