@@ -15,7 +15,6 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,7 @@ from courtside.llm.tables import long_texts, read_table, stored
 
 PIECE_FILE = "piece_bpe_32k.model"
 BLOCK_CHARACTERS = 4_000_000
-REMEMBERED = 150_000
+REMEMBERED = 350_000
 
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,7 +75,13 @@ class Aligner:
         return [(np.array([len(s) for s in labels]), np.array([s.startswith(b" ") for s in labels])) for labels in self.labels]
 
     @cached_property
-    def windows(self) -> dict[tuple[bytes, bytes], tuple[str, int, list[int]]]:
+    def lengths(self) -> tuple[list[int], list[int], list[str]]:
+        """Each id's number of bytes for both tokenizers, and the ids as text."""
+        a, b = ([*map(len, labels)] for labels in self.labels)
+        return a, b, [*map(str, range(max(len(a), len(b))))]
+
+    @cached_property
+    def windows(self) -> dict[tuple[bytes, bytes], tuple[str, int, bytes]]:
         return {}
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
@@ -114,8 +119,8 @@ class Aligner:
         ends = np.cumsum([0, *[len(pair[0]) for pair in ids]])
         return windows, np.searchsorted(cuts_a[:-1], ends)
 
-    def align(self, window: tuple[bytes, bytes]) -> tuple[str, int, list[int]]:
-        """A window's groups as text, their number, and its links, each as the id of A times 2^32 plus that of B."""
+    def align(self, window: tuple[bytes, bytes]) -> tuple[str, int, bytes]:
+        """A window's groups as text, their number, and its links, packed as 64-bit integers: the id of A times 2^32 plus that of B."""
         found = self.windows.get(window)
         if found is None:
             found = self._align(*[memoryview(side).cast("I").tolist() for side in window])
@@ -125,20 +130,20 @@ class Aligner:
                 self.windows[window] = found
         return found
 
-    def _align(self, a: list[int], b: list[int]) -> tuple[str, int, list[int]]:
-        spelled_a, spelled_b = self.labels
+    def _align(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
+        lengths_a, lengths_b, text_of = self.lengths
         names, links, first_a, first_b, at_b, ahead = [], [], 0, 0, 0, 0
         for at_a, token in enumerate(a, 1):
-            ahead += len(spelled_a[token])
+            ahead += lengths_a[token]
             while ahead > 0:
-                ahead -= len(spelled_b[b[at_b]])
+                ahead -= lengths_b[b[at_b]]
                 at_b += 1
             if ahead == 0:
                 own, other = a[first_a:at_a], b[first_b:at_b]
-                names.append(",".join(map(str, own)) + "|" + ",".join(map(str, other)))
+                names.append(f"{','.join([text_of[x] for x in own])}|{','.join([text_of[x] for x in other])}")
                 links += [(x << 32) + y for x in own for y in other]
                 first_a, first_b = at_a, at_b
-        return ";".join(names), len(names), links
+        return ";".join(names), len(names), array("q", links).tobytes()
 
     def block(self, name: str, doc_ids: pa.Array, texts: Sequence[str | None]) -> pa.RecordBatch:
         """The rows of :data:`BLOCK_SCHEMA` for some documents."""
@@ -148,8 +153,8 @@ class Aligner:
         used = np.array([number.setdefault(w, len(number)) for w in windows], dtype=np.int32)
         aligned = [self.align(w) for w in number]
         names = [x[0] for x in aligned]
-        groups, sizes = (np.array(x, dtype=np.int64) for x in ([x[1] for x in aligned], [len(x[2]) for x in aligned]))
-        links = np.fromiter(chain.from_iterable(x[2] for x in aligned), dtype=np.int64, count=int(sizes.sum()))
+        groups, sizes = (np.array(x, dtype=np.int64) for x in ([x[1] for x in aligned], [len(x[2]) // 8 for x in aligned]))
+        links = np.frombuffer(b"".join([x[2] for x in aligned]), dtype=np.int64)
         pairs, uses = np.unique(links, return_inverse=True)
         before = np.concatenate([[0], np.cumsum(sizes)])
         holding = np.zeros(len(pairs), dtype=np.int32)
