@@ -14,7 +14,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     question = "If a train covers 120 miles in 3 hours how far will it travel within 5 hours at that speed?"
     shared = sentence(99, 60)
     texts = {k: "\n".join(sentence(10 * k + n, 25) for n in range(4)) for k in range(60)}
-    poor = {k: " ".join(f"### {w} ***" for w in sentence(k, 60).split()) for k in range(60, 100)}
+    poor = {k: " ".join(f"### {w} ***" for w in sentence(5000 + k, 60).split()) for k in range(60, 100)}
     odd = {100: None, 101: "", 102: texts[3], 103: f"{texts[4]} {question}", 104: f"{sentence(1040, 40)}\n{shared}",
            105: f"{sentence(1050, 40)}\n{shared}", 106: "Thank you."}
     rows = [(k, t, "en", "web", len(t or "")) for k, t in (texts | poor | odd).items()]
