@@ -1,16 +1,12 @@
-"""Merging delivery batches into the stored current season-totals table.
-
-The current table is Parquet partitioned by a hash bucket of ``seas_id``.
-Merging a batch rewrites only the buckets the batch touches: those buckets of
-the stored table and the batch are unioned, the latest version per
-``seas_id`` is kept, and the result is first written beside the table, as a journal.
-Then the buckets are overwritten from the journal.  If a merge stops between the
-two, or half-way through the second, the next one first overwrites them again
-from the journal, so no earlier line is lost.  A merge is idempotent (latest wins,
-copies tie), so re-sent batches change nothing.
-
-The number of buckets is stored with the table when it is first written, and
-every later merge uses it.
+"""Stored tables that take deliveries in any order: the current season-total lines, and the history of all versions.
+
+A table is cut into hash buckets of ``seas_id``.  A merge writes the buckets it changes once, into a folder of its own, and
+then adds a snapshot: the list of the folders that hold each bucket now.  Readers follow the newest snapshot, so they see
+a merge as a whole or not at all, and a merge that stops half-way leaves the table as it was.
+
+Rows that the table has already are dropped before anything is written, so a delivery of copies rewrites nothing.
+
+The number of buckets is stored with the table when it is first written, and every later merge uses it.
 """
 
 from __future__ import annotations
@@ -19,15 +15,18 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.columns import TOTALS_COLUMNS
 from courtside.operators.current import latest_versions
 from courtside.session import shuffle_partitions
+from courtside.sources.tables import TOTALS_SCHEMA
 
 # Partition column holding a line's hash bucket.
 BUCKET = "bucket"
+KEY, VERSION = "seas_id", "created_at"
 
 
 def bucket_of(key: str, buckets: int):
@@ -51,7 +50,7 @@ def table_buckets(spark: SparkSession, table_path: str, buckets: int | None = No
 
     Raises ValueError if ``buckets`` differs from the stored count.
     """
-    path = f"{table_path}.layout"
+    path = f"{table_path}/layout"
     if not _exists(spark, path):
         spark.range(1).selectExpr(f"{buckets or shuffle_partitions(spark)} AS buckets").write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path).first()["buckets"]
@@ -60,41 +59,118 @@ def table_buckets(spark: SparkSession, table_path: str, buckets: int | None = No
     return stored
 
 
-def _apply_journal(spark: SparkSession, table_path: str) -> None:
-    """Overwrite the table's buckets from the last complete journal, unless that was done to the end before."""
-    journal, applied = f"{table_path}.journal", f"{table_path}.applied"
-    if not _exists(spark, f"{journal}.id"):
-        return
-    current = spark.read.parquet(f"{journal}.id").first()["id"]
-    if _exists(spark, applied) and spark.read.parquet(applied).first()["id"] == current:
-        return
-    _overwrite_buckets(spark.read.parquet(f"{journal}/{current}"), table_path)
-    spark.range(1).select(F.lit(current).alias("id")).coalesce(1).write.mode("overwrite").parquet(applied)
-
-
-def _overwrite_buckets(merged: DataFrame, table_path: str) -> None:
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int,
-                columns: list[str] = TOTALS_COLUMNS, key: str = "seas_id", version: str = "created_at") -> list[int]:
-    """Merge one batch into the table at ``table_path``; returns the buckets rewritten."""
-    _apply_journal(spark, table_path)
-    incoming = batch.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
-    candidates = incoming
-    if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
-        candidates = stored.unionByName(incoming)
-    # The journal counts from the moment its id is written; the table is
-    # overwritten from it, never from itself.
-    journal, merge = f"{table_path}.journal", uuid.uuid4().hex
-    latest_versions(candidates, key, version).repartition(F.col(BUCKET)).write.parquet(f"{journal}/{merge}")
-    spark.range(1).select(F.lit(merge).alias("id")).coalesce(1).write.mode("overwrite").parquet(f"{journal}.id")
-    _apply_journal(spark, table_path)
-    return touched
+class SnapshotTable:
+    """The newest version of every season-total line.
+
+    ``made`` lists the folders that this object wrote; :meth:`tidy` removes those of them that were replaced since.
+    """
+
+    schema = TOTALS_SCHEMA
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark, self.path = spark, path
+        self.buckets = table_buckets(spark, path, buckets)
+        self.made: list[str] = []
+
+    def known(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """``rows`` without those that the ``stored`` keys and versions make superfluous."""
+        held = stored.select(F.col(KEY).alias("_key"), F.col(VERSION).alias("_version"))
+        return rows.join(held, (F.col(KEY) == F.col("_key")) & (F.col("_version") >= F.col(VERSION)), "left_anti")
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows that a bucket keeps of all its ``rows``."""
+        return latest_versions(rows, KEY, VERSION)
+
+    def snapshots(self) -> DataFrame:
+        """All snapshots: ``snapshot`` numbers, with the ``folder`` of each bucket."""
+        if not _exists(self.spark, f"{self.path}/snapshots"):
+            return self.spark.createDataFrame([], f"snapshot int, {BUCKET} int, folder string")
+        return self.spark.read.parquet(f"{self.path}/snapshots")
+
+    def newest(self, snapshot: int | None = None) -> tuple[int, dict[int, str]]:
+        """The number of the newest snapshot, or of the one asked for, and its folders by bucket; 0 for a new table."""
+        all_ = self.snapshots()
+        number = snapshot if snapshot is not None else all_.agg(F.max("snapshot")).first()[0] or 0
+        return number, {r[BUCKET]: r["folder"] for r in all_.where(F.col("snapshot") == number).collect()}
+
+    def _rows(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{f}/{BUCKET}={b}" for b, f in folders.items()])
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some of its buckets, as of the newest snapshot."""
+        folders = self.newest()[1]
+        return self._rows(folders if buckets is None else {b: folders[b] for b in buckets if b in folders})
+
+    def merge(self, batch: DataFrame) -> list[int]:
+        """Merge a delivery and return the buckets that changed; without news nothing is written."""
+        incoming = batch.select(*TOTALS_COLUMNS).withColumn(BUCKET, bucket_of(KEY, self.buckets))
+        number, folders = self.newest()
+        news = self.known(self.arranged(incoming).select(*TOTALS_COLUMNS, BUCKET), self._rows(folders)).persist()
+        try:
+            touched = sorted(r[0] for r in news.select(BUCKET).distinct().collect())
+            if not touched:
+                return []
+            old = self._rows({b: folders[b] for b in touched if b in folders}).select(*TOTALS_COLUMNS)
+            rows = old.withColumn(BUCKET, bucket_of(KEY, self.buckets)).unionByName(news)
+            folder = uuid.uuid4().hex
+            self.made.append(folder)
+            # Rebalancing spreads a large bucket over several tasks and files, and joins small ones.
+            self.arranged(rows).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{folder}")
+            self._publish(number + 1, folders | {b: folder for b in touched})
+            return touched
+        finally:
+            news.unpersist()
+
+    def _publish(self, number: int, folders: dict[int, str]) -> None:
+        # One file, so the snapshot appears as a whole.
+        self.spark.createDataFrame([(number, b, f) for b, f in sorted(folders.items())], f"snapshot int, {BUCKET} int, folder string") \
+            .coalesce(1).write.mode("append").parquet(f"{self.path}/snapshots")
+
+    def changed_since(self, snapshot: int) -> list[int]:
+        """Buckets that are held by other folders than in an earlier ``snapshot``."""
+        before, now = self.newest(snapshot)[1] if snapshot else {}, self.newest()[1]
+        return sorted(b for b, f in now.items() if before.get(b) != f)
+
+    def tidy(self) -> list[str]:
+        """Remove the folders written by this object that no bucket of the newest snapshot is in; returns their names."""
+        used = set(self.newest()[1].values())
+        replaced = [f for f in self.made if f not in used]
+        for folder in replaced:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/{folder}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.made = [f for f in self.made if f in used]
+        return replaced
+
+
+class HistoryTable(SnapshotTable):
+    """Every delivered version of each season-total line, with the time from which the next one replaced it.
+
+    A version is one ``created_at`` of a ``seas_id``; copies collapse.  It is valid from then up to, but not at,
+    ``valid_to``, which is null for the current line.  Versions may arrive in any order.
+    """
+
+    schema = T.StructType([*TOTALS_SCHEMA.fields, T.StructField("version", T.IntegerType()), T.StructField("valid_to", T.TimestampType())])
+
+    def known(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return rows.join(stored.select(KEY, VERSION), [KEY, VERSION], "left_anti").select(*rows.columns)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        along = Window.partitionBy(KEY).orderBy(VERSION)
+        return rows.dropDuplicates([KEY, VERSION]).withColumns({
+            "version": F.row_number().over(along).cast("int"), "valid_to": F.lead(VERSION).over(along)})
+
+    def as_of(self, instant) -> DataFrame:
+        """The lines that were current at ``instant``, a timestamp column or value."""
+        at = F.lit(instant)
+        return self.read().where((F.col(VERSION) <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))) \
+            .select(*TOTALS_COLUMNS)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int) -> list[int]:
+    """Merge one delivery into the current table at ``table_path``; returns the buckets that changed."""
+    return SnapshotTable(spark, table_path, buckets).merge(batch)
 
 
 def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path: str,
@@ -103,12 +179,19 @@ def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path
 
     ``buckets`` is only needed for a new table; see :func:`table_buckets`.
     """
-    buckets = table_buckets(spark, table_path, buckets)
+    table = SnapshotTable(spark, table_path, buckets)
     for batch in batches:
-        merge_batch(spark, batch, table_path, buckets)
-    return read_current(spark, table_path)
+        table.merge(batch)
+        table.tidy()
+    return table.read()
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored current table as of its newest snapshot."""
+    return SnapshotTable(spark, table_path).read()
 
 
-def read_current(spark: SparkSession, table_path: str, columns: list[str] = TOTALS_COLUMNS) -> DataFrame:
-    """The stored current table without its bucket column."""
-    return spark.read.parquet(table_path).select(*columns)
+# DuckDB SQL for the history of all versions.
+TOTALS_HISTORY_SQL = """SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(created_at) OVER w AS valid_to
+FROM (SELECT DISTINCT ON (seas_id, created_at) * FROM season_totals)
+WINDOW w AS (PARTITION BY seas_id ORDER BY created_at)"""

@@ -5,8 +5,9 @@ Deliveries arrive as Parquet files in a landing folder, only roughly in
 copies.  One streaming query reads them and, in ``foreachBatch``:
 
 1. merges the micro-batch into the bucketed current table (latest version per
-   ``seas_id`` wins, so a late older version never overwrites a newer one);
-2. rewrites the touched buckets of the metrics table, the validation
+   ``seas_id`` wins, so a late older version never overwrites a newer one, and
+   a batch of copies changes nothing);
+2. rewrites the changed buckets of the metrics table, the validation
    quarantine, the per-bucket leaderboard candidates (top ten per season and
    stat within the bucket) and the per-bucket season counts from the merged
    current lines, so a line whose latest version is ineligible or clean leaves
@@ -33,12 +34,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.columns import TOTALS_COLUMNS
 from courtside.operators import cleaning, leaders, metrics, quality
-from courtside.plans.upsert import BUCKET, _exists, bucket_of, merge_batch, table_buckets
+from courtside.plans.upsert import BUCKET, SnapshotTable, _exists, bucket_of, merge_batch, read_current, table_buckets
 from courtside.sources.tables import TOTALS_SCHEMA, read_stage, write_schema
 
-CURRENT, METRICS, QUARANTINE, ARRIVALS = "current", "metrics", "quarantine", "arrivals"
+CURRENT, METRICS, QUARANTINE, ARRIVALS, FOLLOWED = "current", "metrics", "quarantine", "arrivals", "followed"
 SOURCE_FILE = "source_file"
 LEADER_CANDIDATES, SEASON_COUNTS, DAILY_COUNTS = "leader_candidates", "season_counts", "daily_counts"
 
@@ -63,18 +63,34 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, buckets: in
         arrivals = batch.groupBy(SOURCE_FILE, "seas_id", "created_at").agg(F.count(F.lit(1)).alias("n")) \
             .withColumn(BUCKET, bucket_of("seas_id", buckets))
         arrivals.repartition(F.col(BUCKET)).write.mode("append").partitionBy(BUCKET).parquet(f"{out_dir}/{ARRIVALS}")
-        touched = merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
-        if not touched:
-            return
-        lines = spark.read.parquet(f"{out_dir}/{CURRENT}").where(F.col(BUCKET).isin(touched)).persist()
-        try:
-            _derive(spark, lines, out_dir, touched, buckets)
-        finally:
-            lines.unpersist()
+        merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
+        _follow_current(spark, out_dir, buckets)
+        arrived = sorted(r[0] for r in arrivals.select(BUCKET).distinct().collect())
+        if arrived:
+            logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(arrived))
+            _rewrite_with_empty(spark, daily_counts(logged), f"{out_dir}/{DAILY_COUNTS}", arrived)
     finally:
         batch.unpersist()
 
 
+def _follow_current(spark: SparkSession, out_dir: str, buckets: int) -> None:
+    """Bring the derived tables up to the newest snapshot of the current table.
+
+    The snapshot they follow is noted once they are written, so a batch that stopped in between is made good.
+    """
+    table, noted = SnapshotTable(spark, f"{out_dir}/{CURRENT}", buckets), f"{out_dir}/{FOLLOWED}"
+    followed = spark.read.parquet(noted).agg(F.max("snapshot")).first()[0] if _exists(spark, noted) else 0
+    changed = table.changed_since(followed)
+    if not changed:
+        return
+    lines = table.read(changed).withColumn(BUCKET, bucket_of("seas_id", buckets)).persist()
+    try:
+        _derive(spark, lines, out_dir, changed, buckets)
+    finally:
+        lines.unpersist()
+    spark.range(1).select(F.lit(table.newest()[0]).alias("snapshot")).coalesce(1).write.mode("append").parquet(noted)
+
+
 def _derive(spark: SparkSession, lines: DataFrame, out_dir: str, touched: list[int], buckets: int) -> None:
     """Rewrite the touched buckets of every table derived from the current lines."""
     typed = cleaning.coerce_numeric(lines)
@@ -92,8 +108,6 @@ def _derive(spark: SparkSession, lines: DataFrame, out_dir: str, touched: list[i
     counts = typed.groupBy(BUCKET, "season").agg(
         F.count(F.lit(1)).alias("n_current"), F.count_if(F.coalesce(is_eligible, F.lit(False))).alias("n_eligible"))
     _rewrite_with_empty(spark, counts, f"{out_dir}/{SEASON_COUNTS}", touched)
-    logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(touched))
-    _rewrite_with_empty(spark, daily_counts(logged), f"{out_dir}/{DAILY_COUNTS}", touched)
 
 
 def _existing_buckets(spark: SparkSession, path: str) -> set[int]:
@@ -143,7 +157,7 @@ def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None =
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained current lines, all 36 columns."""
-    return spark.read.parquet(f"{out_dir}/{CURRENT}").select(*TOTALS_COLUMNS)
+    return read_current(spark, f"{out_dir}/{CURRENT}")
 
 
 def metrics_table(spark: SparkSession, out_dir: str) -> DataFrame:

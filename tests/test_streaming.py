@@ -84,22 +84,52 @@ def test_changed_shuffle_partitions_keep_the_layout(spark, small_folder, tmp_pat
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_merge_stopped_during_the_switch_loses_nothing(spark, small_folder, tmp_path, monkeypatch):
-    import shutil
+@pytest.mark.parametrize("step", ["_publish", "arranged"])
+def test_merge_that_stops_leaves_the_table_as_it_was(spark, small_folder, tmp_path, monkeypatch, step):
     df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
     first, second = df.where("seas_id % 2 = 0"), df.where("seas_id % 2 = 1")
-    table = str(tmp_path / "current")
-    upsert.upsert_batches(spark, [first], table, buckets=2)
+    path = str(tmp_path / "current")
+    upsert.upsert_batches(spark, [first], path, buckets=2)
 
-    def stop(merged, path):
-        shutil.rmtree(f"{path}/bucket=0")
+    def stop(*args):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(upsert, "_overwrite_buckets", stop)
-        try:
-            upsert.upsert_batches(spark, [second], table)
-        except KeyboardInterrupt:
-            pass
-    out = upsert.upsert_batches(spark, [second], table)
+        patch.setattr(upsert.SnapshotTable, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert.upsert_batches(spark, [second], path)
+    assert rows_of(upsert.read_current(spark, path).collect()) == rows_of(current.current_totals(first).collect())
+    out = upsert.upsert_batches(spark, [second], path)
     assert rows_of(out.collect()) == rows_of(current.current_totals(df).collect())
+
+
+def test_copies_and_old_versions_write_nothing(spark, small_folder, tmp_path):
+    df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
+    table = upsert.SnapshotTable(spark, str(tmp_path / "current"), 4)
+    assert table.merge(df) == [0, 1, 2, 3] and table.merge(df) == [] and table.merge(df.limit(30)) == []
+    assert len(table.made) == 1 and table.newest()[0] == 1
+    one = df.orderBy("seas_id").limit(1).withColumn("created_at", F.lit("2030-01-01").cast("timestamp"))
+    assert len(table.merge(one)) == 1
+
+
+def test_replaced_folders_are_removed(spark, small_folder, tmp_path):
+    df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
+    path = tmp_path / "current"
+    later = df.withColumn("created_at", F.expr("created_at + interval 1 year"))
+    upsert.upsert_batches(spark, [df, later, later], str(path), buckets=2)
+    assert len(list((path / "data").iterdir())) == 1
+
+
+def test_history_gives_the_lines_of_any_instant(spark, small_folder, tmp_path):
+    df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(3))
+    history = upsert.HistoryTable(spark, str(tmp_path / "history"), 3)
+    for k in (2, 0, 1):
+        history.merge(df.where(part == k))
+    assert history.merge(df) == []
+    con = duck_connection(small_folder)
+    assert rows_of(history.read().collect()) == rows_of(con.execute(upsert.TOTALS_HISTORY_SQL).fetchall())
+    times = [r[0] for r in df.select("created_at").distinct().orderBy("created_at").collect()]
+    for instant in (times[0], times[len(times) // 2], times[-20], times[-1]):
+        then = current.current_totals(df.where(F.col("created_at") <= F.lit(instant)))
+        assert rows_of(history.as_of(instant).collect()) == rows_of(then.collect())
