@@ -8,15 +8,13 @@ shape as the delivered table that every job and the delivery stream read.
 
 from __future__ import annotations
 
-import zlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.columns import TOTALS_COLUMNS
 from courtside.operators.cleaning import normalize_headers
-from courtside.sources.tables import TOTALS_SCHEMA, read_totals_csv
+from courtside.sources.tables import TOTALS_SCHEMA, landed_deliveries, landed_path, read_totals_csv
 
 
 def csv_deliveries(spark: SparkSession, csv_path: str, delivered_at: datetime) -> DataFrame:
@@ -41,23 +39,35 @@ def csv_deliveries(spark: SparkSession, csv_path: str, delivered_at: datetime) -
     return raw.select(*cols)
 
 
-def land_csv(spark: SparkSession, csv_path: str, table_path: str, delivered_at: datetime) -> str:
-    """Add one CSV delivery to the season-totals table at ``table_path``; returns the delivery's own folder.
+def _content_name(raw: DataFrame) -> str:
+    """A name for what a delivery holds: equal for the same lines in any order, wherever and whenever they are landed."""
+    cells = [F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`")), F.lit("")) for c in sorted(raw.columns)]
+    found = raw.agg(F.count("*").alias("n"), *[F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")).alias(f"sum_{seed}")
+                                               for seed in (1, 2)]).first()
+    return "-".join(f"{int(v or 0) % 2**64:016x}" for v in found)
 
-    The folder is named by delivery time and CSV path, so files that share a delivery time stand side by side and
-    landing a file again replaces only its own lines.  Lines whose ``seas_id`` is not a whole number go, with all their
-    text, to the same folder name under ``<table_path>.unreadable``.
+
+def land_csv(spark: SparkSession, csv_path: str, folder: str, delivered_at: datetime) -> str:
+    """Add one CSV delivery to the season totals of a provider ``folder``; returns the name it is kept under.
+
+    Landed lines are kept beside the folder's table, which stays as it is, and :func:`courtside.sources.tables.season_totals`
+    reads both.  Deliveries are named by their content and noted when complete.  So files that share a delivery time
+    stand side by side, a file that is landed again, also later, adds nothing, and one that stopped half-way is
+    not read before it is landed again.  Lines whose ``seas_id`` is not a whole number are kept apart with all their text.
     """
-    delivery = f"delivered={delivered_at:%Y%m%dT%H%M%S}-{zlib.crc32(csv_path.encode()):08x}"
     raw = normalize_headers(read_totals_csv(spark, csv_path))
-    raw.where(F.trim("seas_id").try_cast("long").isNull()).write.mode("overwrite").parquet(
-        f"{table_path.rstrip('/')}.unreadable/{delivery}")
-    path = f"{table_path.rstrip('/')}/{delivery}"
-    csv_deliveries(spark, csv_path, delivered_at).select(*TOTALS_COLUMNS).where("seas_id is not null") \
-        .write.mode("overwrite").parquet(path)
-    return path
+    name, root = _content_name(raw), landed_path(folder)
+    if name in landed_deliveries(spark, folder):
+        return name
+    raw.where(F.trim("seas_id").try_cast("long").isNull()).write.mode("overwrite").parquet(f"{root}/unreadable/{name}")
+    csv_deliveries(spark, csv_path, delivered_at).where("seas_id is not null") \
+        .write.mode("overwrite").parquet(f"{root}/lines/{name}")
+    spark.createDataFrame([(name, csv_path, delivered_at)], "name string, source string, delivered_at timestamp") \
+        .coalesce(1).write.mode("append").parquet(f"{root}/complete")
+    return name
 
 
-def landed_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """Every landed line, as often as it was delivered."""
-    return spark.read.schema(TOTALS_SCHEMA).parquet(table_path).select(*TOTALS_COLUMNS)
+def unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed lines whose ``seas_id`` is not a whole number, as delivered."""
+    return spark.read.option("mergeSchema", True).parquet(
+        *[f"{landed_path(folder)}/unreadable/{name}" for name in landed_deliveries(spark, folder)])

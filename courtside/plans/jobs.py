@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtside.columns import METRICS_COLUMNS, PER36_STATS
 from courtside.operators import (advanced, cleaning, clustering, current, distribution, leaders, metrics,
                                  profiles, quality, selection, warehouse)
-from courtside.plans import staged
+from courtside.plans import staged, upsert
 from courtside.plans import warehouse as warehouse_plan
 from courtside.session import checkpointed, run_folder, shuffle_partitions
 from courtside.sources import tables
@@ -52,6 +52,20 @@ def metrics_stage(spark: SparkSession, folder: str, out_dir: str | None = None)
     return tables.read_stage(spark, path).select(*METRICS_COLUMNS)
 
 
+def metrics_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table, with ``from_csv`` telling whether the line's current version was landed from a CSV file."""
+    lines = current.latest_versions(tables.season_totals(spark, folder, from_csv="from_csv"))
+    eligible = cleaning.eligible_rows(cleaning.coerce_numeric(lines))
+    return metrics.per_game_rates(metrics.true_shooting(metrics.per_36_rates(eligible))).select(*METRICS_COLUMNS, "from_csv")
+
+
+def totals_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every delivered version of each line with its period of validity, merged into the stored history."""
+    history = upsert.HistoryTable(spark, f"{out_dir or run_folder(spark, 'history')}/season_totals_history")
+    history.merge(tables.season_totals(spark, folder))
+    return history.read()
+
+
 def per_36_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Ten box-score stats per 36 minutes for each eligible line."""
     return metrics.per_36_rates(eligible_rows(spark, folder)) \

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.columns import TOTALS_COLUMNS
@@ -30,9 +31,53 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def season_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """All delivered season-total lines, copies and versions included."""
-    return read_table(spark, folder, "season_totals")
+def _missing(error: AnalysisException) -> bool:
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def landed_path(folder: str) -> str:
+    """Where CSV deliveries of season totals are kept inside ``folder``."""
+    return f"{folder.rstrip('/')}/season_totals_landed"
+
+
+def landed_deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the CSV deliveries that were landed completely."""
+    try:
+        noted = spark.read.parquet(f"{landed_path(folder)}/complete")
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
+        return []
+    return sorted({r["name"] for r in noted.select("name").collect()})
+
+
+def landed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the landed CSV deliveries, as often as it was delivered."""
+    paths = [f"{landed_path(folder)}/lines/{name}" for name in landed_deliveries(spark, folder)]
+    return spark.read.schema(TOTALS_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TOTALS_SCHEMA)
+
+
+def season_totals(spark: SparkSession, folder: str, from_csv: str | None = None) -> DataFrame:
+    """All delivered season-total lines, copies and versions included: the folder's table and landed CSV deliveries.
+
+    ``from_csv`` names an extra column that tells whether a line was landed.
+    """
+    landed = landed_totals(spark, folder) if landed_deliveries(spark, folder) else None
+    try:
+        stored = read_table(spark, folder, "season_totals")
+    except AnalysisException as error:
+        if landed is None or not _missing(error):
+            raise
+        stored = landed.limit(0)
+    if from_csv:
+        stored = stored.withColumn(from_csv, F.lit(False))
+        landed = landed.withColumn(from_csv, F.lit(True)) if landed is not None else None
+    return stored if landed is None else stored.select(*landed.columns).unionByName(landed)
+
+
+def season_totals_files(folder: str) -> str:
+    """A path pattern for the files of :func:`season_totals`, to be read as a stream."""
+    return f"{folder.rstrip('/')}/{{season_totals.parque[t],season_totals_landed/lines/*}}"
 
 
 def season_advanced(spark: SparkSession, folder: str) -> DataFrame:

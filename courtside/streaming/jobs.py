@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.session import run_folder
-from courtside.sources.tables import table_path
+from courtside.sources.tables import season_totals_files
 from courtside.streaming import deliveries
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> str:
     """Stream all deliveries of ``folder`` into a new output folder and return it."""
     out = run_folder(spark, "stream")
-    deliveries.run(spark, table_path(folder, "season_totals") + "*", out, files_per_trigger=files_per_trigger)
+    deliveries.run(spark, season_totals_files(folder), out, files_per_trigger=files_per_trigger)
     return out
 
 

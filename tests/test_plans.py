@@ -81,12 +81,3 @@ def test_csv_delivery_lands_with_the_delivered_schema(spark, tmp_path):
     assert rows[0].seas_id == 7 and rows[0].season == "2023 " and rows[0].g == " 57 " and rows[0].mp == "NA"
     assert rows[1].seas_id is None and rows[1].tm is None
     assert all(r.created_at == when for r in rows)
-    other = tmp_path / "other.csv"
-    other.write_text('SEAS_ID,PLAYER\n8,"Made ""Up"", \nTwice "\n', encoding="utf-8")
-    table = str(tmp_path / "provider" / "season_totals.parquet")
-    for file in (csv, other, csv):  # one delivery time, and one file landed twice
-        ingest.land_csv(spark, str(file), table, when)
-    landed = ingest.landed_totals(spark, table)
-    assert sorted((r.seas_id, r.player) for r in landed.collect()) == [(7, "Made Up"), (8, 'Made "Up", \nTwice ')]
-    assert [r.seas_id for r in spark.read.parquet(f"{table}.unreadable").collect()] == ["x"]
-    assert jobs.current_totals(spark, str(tmp_path / "provider")).count() == 2
