@@ -84,21 +84,24 @@ def item_windows(items: DataFrame) -> DataFrame:
     return templates.unionByName(others)
 
 
-def document_windows(texts: DataFrame) -> DataFrame:
-    """The windows of documents in all readings, each once a place: ``doc_id``, ``doc_at``, ``window`` and ``theirs``.
+def document_windows(texts: DataFrame, plain: bool) -> DataFrame:
+    """The windows of documents in their readings, each once a place: ``doc_id``, ``doc_at``, ``window`` and ``theirs``.
 
-    ``theirs`` has a hash of each of the window's words without its case, so later steps need no text.
+    Windows without placeholders are added if ``plain`` is set.  ``theirs`` has a hash of each of the
+    window's words without its case, so later steps need no text.
     """
     hashed = F.transform("words", lambda w: F.xxhash64(folded(w)))
-    starts = F.when(F.size("words") >= WINDOW_WORDS, F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS)) \
-        .otherwise(F.array().cast("array<int>"))
-    theirs = F.get(F.transform(F.array(hashed), lambda h: F.transform(
-        starts, lambda k: F.array(*[F.get(h, k + n) for n in range(WINDOW_WORDS)]))), F.lit(0))
-    readings = {"written": template_windows("words", 0), "folded": template_windows("words", 1),
-                "plain": plain_windows("words", WINDOW_WORDS)}
+    # Shifted copies of the hashes beside each other give every place its window's words.
+    fields = [f"word_{n}" for n in range(WINDOW_WORDS)]
+    theirs = F.get(F.transform(F.array(hashed), lambda h: F.arrays_zip(
+        *[F.slice(h, n + 1, F.size(h)) for n in range(WINDOW_WORDS)]).cast(f"array<struct<{', '.join(f'{f}: long' for f in fields)}>>")), F.lit(0))
+    readings = {"written": template_windows("words", 0), "folded": template_windows("words", 1)}
+    if plain:
+        readings["plain"] = plain_windows("words", WINDOW_WORDS)
     places = F.arrays_zip(theirs.alias("theirs"), *[windows.alias(name) for name, windows in readings.items()])
     return (texts.select("doc_id", F.posexplode(places).alias("doc_at", "place"))
-            .select("doc_id", "doc_at", "place.theirs", F.explode(F.array_distinct(F.array(*[f"place.{name}" for name in readings]))).alias("window"))
+            .select("doc_id", "doc_at", F.array(*[f"place.theirs.{f}" for f in fields]).alias("theirs"),
+                    F.explode(F.array_distinct(F.array(*[f"place.{name}" for name in readings]))).alias("window"))
             .where("window is not null"))
 
 
@@ -156,7 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         F.count("*").alias("item_windows"), (F.max("item_at") + WINDOW_WORDS).alias("item_length"))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).where("doc_id is not null")
     place = ["doc_id", "item_id", "reading", "item_at", "doc_at", "theirs"]
-    met = document_windows(texts).join(windows.where(F.col("size") == WINDOW_WORDS), "window").select(*place)
+    long = windows.where(F.col("size") == WINDOW_WORDS)
+    met = document_windows(texts, not long.where("reading = 2").isEmpty()).join(long, "window").select(*place)
     short = windows.where(F.col("size") < WINDOW_WORDS)
     if not short.isEmpty():
         met = met.unionByName(document_clauses(docs).join(short, "window").select(*place))
