@@ -44,10 +44,15 @@ def reading_of(word: Column, reading: Column | int) -> Column:
     return F.when(F.lit(reading) == 0, word).otherwise(folded(word))
 
 
+def word_hashes(words: str, reading: int) -> Column:
+    """A hash of each template word of the array column ``words``."""
+    read = F.transform(F.col(words), folded) if reading else F.col(words)
+    return F.transform(read, lambda w: F.xxhash64(template_word(w)))
+
+
 def template_windows(words: str, reading: int, size: int = WINDOW_WORDS) -> Column:
     """A hash of each run of ``size`` template words in the array column ``words``."""
-    read = F.transform(F.col(words), folded) if reading else F.col(words)
-    hashed = F.transform(read, lambda w: F.xxhash64(template_word(w)))
+    hashed = word_hashes(words, reading)
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
     bound = F.transform(F.array(F.struct(hashed.alias("h"), starts.alias("s"))), lambda x: F.transform(
         x["s"], lambda k: F.xxhash64(*[F.get(x["h"], k + n) for n in range(size)])))
@@ -90,19 +95,25 @@ def document_windows(texts: DataFrame, plain: bool) -> DataFrame:
     Windows without placeholders are added if ``plain`` is set.  ``theirs`` has a hash of each of the
     window's words without its case, so later steps need no text.
     """
-    hashed = F.transform("words", lambda w: F.xxhash64(folded(w)))
-    # Shifted copies of the hashes beside each other give every place its window's words.
     fields = [f"word_{n}" for n in range(WINDOW_WORDS)]
-    theirs = F.get(F.transform(F.array(hashed), lambda h: F.arrays_zip(
-        *[F.slice(h, n + 1, F.size(h)) for n in range(WINDOW_WORDS)]).cast(f"array<struct<{', '.join(f'{f}: long' for f in fields)}>>")), F.lit(0))
-    readings = {"written": template_windows("words", 0), "folded": template_windows("words", 1)}
+    struct = f"array<struct<{', '.join(f'{f}: long' for f in fields)}>>"
+
+    def beside(hashes: Column) -> Column:
+        """For every place, the hashes from there on: shifted copies of the array beside each other."""
+        return F.get(F.transform(F.array(hashes), lambda h: F.arrays_zip(
+            *[F.slice(h, n + 1, F.size(h)) for n in range(WINDOW_WORDS)]).cast(struct)), F.lit(0))
+
+    hashes = {"written": word_hashes("words", 0), "folded": word_hashes("words", 1),
+              "theirs": F.transform("words", lambda w: F.xxhash64(folded(w)))}
+    columns = [beside(h).alias(name) for name, h in hashes.items()]
+    windows = [F.xxhash64(*[f"place.{name}.{f}" for f in fields]) for name in ("written", "folded")]
     if plain:
-        readings["plain"] = plain_windows("words", WINDOW_WORDS)
-    places = F.arrays_zip(theirs.alias("theirs"), *[windows.alias(name) for name, windows in readings.items()])
-    return (texts.select("doc_id", F.posexplode(places).alias("doc_at", "place"))
+        columns.append(plain_windows("words", WINDOW_WORDS).alias("plain"))
+        windows.append(F.col("place.plain"))
+    return (texts.select("doc_id", F.posexplode(F.arrays_zip(*columns)).alias("doc_at", "place"))
+            .where(f"place.theirs.{fields[-1]} is not null")
             .select("doc_id", "doc_at", F.array(*[f"place.theirs.{f}" for f in fields]).alias("theirs"),
-                    F.explode(F.array_distinct(F.array(*[f"place.{name}" for name in readings]))).alias("window"))
-            .where("window is not null"))
+                    F.explode(F.array_distinct(F.array(*windows))).alias("window")))
 
 
 def document_clauses(docs: DataFrame) -> DataFrame:
