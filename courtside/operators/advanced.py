@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.columns import ADVANCED_METRICS
+from courtside.columns import ADVANCED_METRICS, METRICS_COLUMNS
 from courtside.operators.cleaning import _number_sql, coerce_numeric, normalize_headers
 from courtside.functions.parsing import SIGNED_WHOLE
+from courtside.operators.metrics import METRICS_CTE
 
 # Output columns of the cleaned advanced table, in order.
 ADVANCED_COLUMNS = ["seas_id", "season", "player_id", "player", "tm", *ADVANCED_METRICS, "created_at"]
 
+# Metrics that only the advanced file has.
+ADVANCED_ONLY = [c for c in ADVANCED_METRICS if c not in ("g", "mp")]
+
 
 def clean_advanced(advanced: DataFrame) -> DataFrame:
     """Normalised headers, metrics as doubles, season as an integer, one row per seas_id.
@@ -55,3 +59,8 @@ FROM a WHERE seas_id IN (SELECT seas_id FROM season_totals)"""
 # DuckDB SQL for the quarantined advanced lines.
 ADVANCED_QUARANTINE_SQL = ADVANCED_INGEST_SQL.replace(
     "WHERE seas_id IN (SELECT seas_id FROM season_totals)", "WHERE seas_id NOT IN (SELECT seas_id FROM season_totals)")
+
+# DuckDB SQL for metrics rows beside their advanced metrics.
+ADVANCED_WITH_TOTALS_SQL = f"""WITH {METRICS_CTE}, cleaned AS ({ADVANCED_INGEST_SQL})
+SELECT {", ".join(f"m.{c}" for c in METRICS_COLUMNS)}, {", ".join(f"c.{c}" for c in ADVANCED_ONLY)}
+FROM metrics m JOIN cleaned c USING (seas_id)"""

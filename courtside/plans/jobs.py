@@ -258,6 +258,13 @@ def advanced_ingest(spark: SparkSession, folder: str, out_dir: str | None = None
     return stored.where(~F.col("quarantined").cast("boolean")).select(*advanced.ADVANCED_COLUMNS)
 
 
+def advanced_with_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics row of each eligible line beside the cleaned advanced metrics of the same ``seas_id``."""
+    cleaned = advanced.clean_advanced(tables.season_advanced(spark, folder))
+    return player_metrics(spark, folder).join(cleaned.select("seas_id", *advanced.ADVANCED_ONLY), "seas_id") \
+        .select(*METRICS_COLUMNS, *advanced.ADVANCED_ONLY)
+
+
 def overall_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of each clustering feature over all players kept for clustering."""
     return profiles.overall_means(complete_features(spark, folder))

@@ -80,6 +80,22 @@ def team_strength_forecast(spark: SparkSession, folder: str, out_dir: str | None
     return predicted.select("season", "tm", F.col("team_ws").alias("actual_ws"), F.col("prediction").alias("predicted_ws"))
 
 
+def minutes_weighted_profiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per style and feature, the mean over its players beside the mean weighted by their minutes."""
+    path = f"{out_dir or run_folder(spark, 'profiles')}/style_model"
+    fit_style_model(spark, folder, path)
+    model = StyleModel.load(spark, path)
+    players = jobs.latest_season(spark, folder)
+    players = selection.complete_features(players, ["seas_id", "player_id", "player", "season", "tm", "mp"])
+    features = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(k).alias("at"), F.col(name).alias("value"))
+                         for k, name in enumerate(FEATURES)])
+    return (model.assign(players).select("cluster_id", "mp", F.inline(features)).groupBy("cluster_id", "feature", "at").agg(
+        F.count("*").alias("num_players"), F.sum("mp").alias("minutes"), F.avg("value").alias("plain_mean"),
+        (F.sum(F.col("value") * F.col("mp")) / F.sum("mp")).alias("weighted_mean"))
+        .select("cluster_id", "feature", "num_players", "minutes", F.get(model.centroid_of("cluster_id"), F.col("at")).alias("centroid"),
+                "plain_mean", "weighted_mean"))
+
+
 def similar_players(spark: SparkSession, folder: str) -> DataFrame:
     """For every player, the ten others whose scaled features are nearest."""
     players = jobs.latest_season_by_id(spark, folder)

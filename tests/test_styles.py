@@ -107,3 +107,17 @@ def test_stability_names_every_two_fits(spark, small_folder):
     assert sorted((r["fit_a"], r["fit_b"]) for r in rows) == [(1, 2), (1, 3), (2, 3)]
     assert all(-1 <= r["agreement"] <= 1 and r["n_players"] == jobs.complete_features(spark, small_folder).count() for r in rows)
     assert all((r["centroids_a"] == r["centroids_b"]) <= (r["agreement"] == 1) for r in rows)
+
+
+def test_weighted_profiles_equal_plain_sums(spark, small_folder, tmp_path):
+    rows = styles.minutes_weighted_profiles(spark, small_folder, str(tmp_path)).collect()
+    model = StyleModel.load(spark, f"{tmp_path}/style_model")
+    players = model.assign(jobs.latest_season(spark, small_folder).dropna(subset=["player", "season", "tm"])).collect()
+    assert len(rows) == 42
+    for r in rows:
+        own = [p for p in players if p["cluster_id"] == r["cluster_id"]]
+        values, minutes = np.array([p[r["feature"]] for p in own]), np.array([p["mp"] for p in own])
+        assert r["num_players"] == len(own) and math.isclose(r["minutes"], minutes.sum())
+        assert math.isclose(r["plain_mean"], values.mean(), abs_tol=1e-9)
+        assert math.isclose(r["weighted_mean"], (values * minutes).sum() / minutes.sum(), abs_tol=1e-9)
+        assert r["centroid"] == own[0]["centroid"][FEATURES.index(r["feature"])]
