@@ -21,8 +21,8 @@ LONGEST_GRAM = 4
 
 
 def letters_of(word: str) -> str:
-    """The word in lower case, or nothing if it isn't made of letters."""
-    bare = word.strip()
+    """The word in lower case, or nothing if it isn't made of letters.  An ending such as ``'s`` loses its apostrophe."""
+    bare = word.strip().removeprefix("'")
     return bare.lower() if bare.isalpha() else ""
 
 

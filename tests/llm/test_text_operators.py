@@ -220,6 +220,10 @@ def test_quality_and_language_learn_from_labelled_rows(spark):
     assert language.identify(docs, language.fit(docs.limit(0))).first()["lang_pred"] == "und"
 
 
+def test_endings_are_letters_too():
+    assert [language.letters_of(w) for w in (" Word", "'s", "'", "7", " ")] == ["word", "s", "", "", ""]
+
+
 def test_lattice_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((30, 16))
