@@ -15,7 +15,7 @@ from courtside.llm.tables import long_texts, read_table, stored
 from courtside.llm.wordsplit import split_words, text_chunks
 
 UNDETERMINED = "und"
-LABELLED = 6000
+LABELLED = 1500
 TABLE_ROWS = 20_000
 LONGEST_GRAM = 4
 
@@ -92,15 +92,17 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, labelled: int = LABELLED, table_rows: int = TABLE_ROWS) -> LanguageModel:
-    """Learn from the text and ``lang`` of ``labelled`` documents at most, chosen by a hash of their id.
+    """Learn from the text and ``lang`` of ``labelled`` documents per language at most, chosen by a hash of their id.
 
-    Held-out documents and null languages are left out.  The ``table_rows`` most frequent words and n-grams of
-    each language are kept, which bounds what is collected and broadcast.
+    Held-out documents and null languages are left out.  How frequent a language is, is counted over all other
+    documents.  The ``table_rows`` most frequent words and n-grams of each language are kept, which bounds what is
+    collected and broadcast.
     """
-    sample = (docs.where(~is_held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-              .select("doc_id", F.col("lang").cast("string").alias("lang"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
-              .select(F.col("doc_id").alias("labelled_id"), F.col("lang").alias("language")).distinct())
+    usable = (docs.where(~is_held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
+              .select(F.col("doc_id").alias("labelled_id"), F.col("lang").cast("string").alias("language")))
+    by_hash = Window.partitionBy("language").orderBy(F.xxhash64("labelled_id"), "labelled_id")
+    sample = (usable.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= labelled)
+              .select("labelled_id", "language").distinct())
     texts = (long_texts(docs).select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
              .select(F.col("text").cast("string").alias("text"), "language"))
 
@@ -125,8 +127,8 @@ def fit(docs: DataFrame, labelled: int = LABELLED, table_rows: int = TABLE_ROWS)
         gram_counts = gram_counts.unionByName(more)
     gram_counts = (gram_counts.where("word <> ' '").groupBy("language", "word").agg(F.sum("count").alias("count")))
     languages = sorted(r[0] for r in counts.select("language").distinct().collect())
-    rows = [r[0] for r in sample.select("language").collect()]
-    prior = np.log([max(1, rows.count(name)) / max(1, len(rows)) for name in languages])
+    documents = {r["language"]: r["count"] for r in usable.groupBy("language").count().collect()}
+    prior = np.log([documents[name] / sum(documents.values()) for name in languages])
     word_row, word_logs = _log_table(counts, languages, table_rows)
     gram_row, gram_logs = _log_table(gram_counts, languages, table_rows)
     return LanguageModel(languages, prior, word_row, word_logs, gram_row, gram_logs)
@@ -147,7 +149,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language from 0 to 1.
 
     Texts that are null or have no letter are ``und`` with score 0, as is every text if the model learned no
-    language.  Existing columns of these names are replaced.
+    language.  Of equally likely languages, the first in alphabetical order is taken.  Existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -59,16 +59,30 @@ def canonical(line: Column) -> Column:
     spelled = F.concat(F.lit(" "), words, F.lit(" "))
     for other, usual in EQUIVALENT.items():
         spelled = F.replace(spelled, F.lit(f" {other} "), F.lit(f" {usual} "))
-    notice = words.rlike(r"^(©|copyright (©|c |\d)|c copyright|all rights reserved)")
+    notice = words.rlike(r"^(©|copyright (©|c |\d)|c (copyright|\d{4}\b)|all rights reserved)")
     return F.when(notice, F.lit("")).otherwise(F.trim(spelled))
 
 
 def text_digests(texts: DataFrame, key: str) -> DataFrame:
-    """(key, line, digest) of every text: the entire text as line 0, and each line that isn't empty from 1 on."""
-    lines = texts.select(key, F.transform(F.split(F.col("text").cast("string"), "\r?\n"), canonical).alias("lines"))
-    whole = F.array_join(F.filter("lines", lambda x: x != ""), " ")
-    return (lines.select(key, F.posexplode(F.concat(F.array(whole), F.col("lines"))).alias("line", "canonical"))
-            .where("canonical <> ''").select(key, "line", F.sha2("canonical", 256).alias("digest")))
+    """(key, line, digest) of every text: the entire text as line 0, and each line that isn't empty from 1 on.
+
+    A line such as "Copyright Jane Doe" looks like one that a licence's own sentence was wrapped into.  So a text with
+    lines that start with "copyright" has the digest of the text without the first run of them too, as line -1.
+    """
+    lines = (texts.select(key, F.transform(F.split(F.col("text").cast("string"), "\r?\n"), canonical).alias("lines"))
+             .withColumn("filled", F.filter("lines", lambda x: x != "")))
+    size, owner = F.size("filled"), F.array_position(F.transform("filled", _names_owner), True).cast("int")
+    rest = F.slice("filled", F.greatest(owner, F.lit(1)), size)
+    after = F.array_position(F.transform(rest, lambda x: ~_names_owner(x)), True).cast("int")
+    unowned = F.concat(F.slice("filled", 1, F.greatest(owner - 1, F.lit(0))),
+                       F.slice(rest, F.when(after > 0, after).otherwise(size + 1), size))
+    entire = F.array(F.when(owner > 0, F.array_join(unowned, " ")), F.array_join("filled", " "))
+    return (lines.select(key, F.posexplode(F.concat(entire, F.col("lines"))).alias("place", "canonical"))
+            .where("canonical <> ''").select(key, (F.col("place") - 1).alias("line"), F.sha2("canonical", 256).alias("digest")))
+
+
+def _names_owner(line: Column) -> Column:
+    return line.startswith("copyright ")
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
@@ -86,7 +100,8 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``line``: 0 if it is the entire text, else the line's number.  Null and empty texts state nothing, and
     repeated rows repeat their results.
     """
-    return text_digests(docs, "doc_id").join(known, "digest").select("doc_id", "license", "line")
+    return (text_digests(docs, "doc_id").join(known, "digest")
+            .select("doc_id", "license", F.greatest("line", F.lit(0)).alias("line")))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

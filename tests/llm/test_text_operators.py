@@ -220,6 +220,14 @@ def test_quality_and_language_learn_from_labelled_rows(spark):
     assert language.identify(docs, language.fit(docs.limit(0))).first()["lang_pred"] == "und"
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, "the house is near a river", "en") for k in range(300)] + [(k, "ein haus am fluss", "de") for k in range(300, 306)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, labelled=3)
+    assert model.languages == ["de", "en"] and model.prior[1] > model.prior[0] + 2
+    assert model.predict(["das haus am fluss", "a river"])[0] == ["de", "en"]
+
+
 def test_endings_are_letters_too():
     assert [language.letters_of(w) for w in (" Word", "'s", "'", "7", " ")] == ["word", "s", "", "", ""]
 
@@ -264,6 +272,18 @@ def test_licenses_match_in_canonical_form(spark):
     assert {(r["doc_id"], r["license"], r["line"]) for r in found} == {(1, "MIT", 0), (2, "MIT", 2)}
 
 
+def test_licenses_match_under_any_copyright_line(spark):
+    mit = dict((name, text) for name, text in licenses.KNOWN if len(text) > 900 and name == "MIT")["MIT"]
+    # The owners are made up for the test.
+    heads = ["(c) 2020 Jane Doe", "Copyright Jane Doe", "MIT License\n\nCopyright Jane Doe\nCopyright The Authors\n", "Not a licence"]
+    texts = {k: f"{head}\n{mit}" for k, head in enumerate(heads)} | {8: "Copyright Jane Doe", 9: "Copyright"}
+    texts[7] = mit.replace("COPYRIGHT HOLDERS BE LIABLE", "OWNERS BE LIABLE")
+    found = licenses.find_licenses(frame(spark, texts), licenses.known_digests(spark)).collect()
+    assert sorted((r["doc_id"], r["license"], r["line"]) for r in found) == [(k, "MIT", 0) for k in range(3)]
+    twice = licenses.find_licenses(frame(spark, {1: mit}).union(frame(spark, {1: mit})), licenses.known_digests(spark))
+    assert twice.count() == 2 and licenses.find_licenses(frame(spark, {1: mit}).limit(0), licenses.known_digests(spark)).count() == 0
+
+
 def test_full_license_texts_are_known(spark):
     folder = "/usr/share/common-licenses"
     if not os.path.isdir(folder):
