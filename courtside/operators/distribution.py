@@ -81,10 +81,10 @@ def ppg_density(rows: DataFrame, points: int = DENSITY_POINTS, hist_bins: int =
 
     Bandwidth is Scott's rule, sample deviation times n^(-1/5).  ``scaled``
     overlays the histogram: density * n * bin width.  The four statistics are
-    one aggregation brought to the driver; each line then contributes to every
-    grid point through a generated grid column, and the per-point sums are a
-    partial aggregation, so no join is involved.  Fewer than two distinct values
-    give no rows.
+    one aggregation brought to the driver.  Equal values are then counted, and each
+    different value contributes to every grid point with its count as weight: quotients
+    of points and games repeat, so the grid is laid out for far fewer rows than there
+    are lines.  Fewer than two distinct values give no rows.
     """
     values = rows.select(points_per_game(rows).alias("ppg"))
     stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("ppg").alias("lo"), F.max("ppg").alias("hi"),
@@ -96,8 +96,9 @@ def ppg_density(rows: DataFrame, points: int = DENSITY_POINTS, hist_bins: int =
     h = sd * n ** -0.2
     x = F.lit(lo) + F.col("j") * F.lit(hi - lo) / F.lit(points - 1)
     kernel = F.exp(-F.pow((x - F.col("ppg")) / F.lit(h), 2) / 2)
-    sums = values.select("ppg", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")) \
-        .groupBy("j").agg(F.sum(kernel).alias("k"))
+    weighted = values.groupBy("ppg").agg(F.count(F.lit(1)).alias("lines"))
+    sums = weighted.select("ppg", "lines", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")) \
+        .groupBy("j").agg(F.sum(kernel * F.col("lines")).alias("k"))
     density = F.col("k") / F.lit(n * h * math.sqrt(2 * math.pi))
     return sums.select(F.col("j").cast("int").alias("j"), x.alias("x"), density.alias("density")) \
         .withColumn("scaled", F.col("density") * F.lit(n * (hi - lo) / hist_bins))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtside.columns import TOTALS_COLUMNS
 from courtside.functions.parsing import season_number
-from courtside.operators import cleaning, metrics
+from courtside.operators import cleaning, current, metrics
 from courtside.session import checkpointed, shuffle_partitions
 
 # Version stamp of the metrics table and the length limits of the schema.
@@ -45,9 +45,22 @@ def key_ranks(keys: DataFrame, key: str = "seas_id", id_col: str = "id", ranges:
         .select(key, (F.col("_offset") + F.col("_rank")).cast("long").alias(id_col))
 
 
-def dense_ids(lines: DataFrame, key: str = "seas_id", id_col: str = "id", ranges: int | None = None) -> DataFrame:
-    """``lines`` with the ``id`` that :func:`key_ranks` gives their ``key``; only the keys are materialised."""
-    return lines.join(key_ranks(lines, key, id_col, ranges), key)
+def dense_ids(lines: DataFrame, key: str = "seas_id", id_col: str = "id", ranges: int | None = None,
+              keys: DataFrame | None = None) -> DataFrame:
+    """``lines`` with the ``id`` that :func:`key_ranks` gives their ``key``; only the keys are materialised.
+
+    ``keys`` may hold the same keys where they are cheaper to read than from ``lines``.
+    """
+    return lines.join(key_ranks(lines if keys is None else keys, key, id_col, ranges), key)
+
+
+def current_lines_with_ids(deliveries: DataFrame) -> DataFrame:
+    """The current lines of ``deliveries`` with dense ids by ``seas_id``.
+
+    Every delivered ``seas_id`` has one current line, so the ids rank the different keys of the deliveries.  That reads a
+    single column, and the versions of the lines are compared only once.
+    """
+    return dense_ids(current.current_totals(deliveries), keys=deliveries.select("seas_id").distinct())
 
 
 def raw_player_stats(lines_with_ids: DataFrame, load_time: Column) -> DataFrame:

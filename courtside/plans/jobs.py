@@ -328,7 +328,7 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None)
 
 
 def _lines_with_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.dense_ids(current_totals(spark, folder))
+    return warehouse.current_lines_with_ids(tables.season_totals(spark, folder))
 
 
 def _load_time(spark: SparkSession, folder: str):
@@ -337,7 +337,7 @@ def _load_time(spark: SparkSession, folder: str):
 
 def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Dense, stable row ids of the current lines, by seas_id (only the key is materialised)."""
-    return warehouse.key_ranks(current_totals(spark, folder)).select("id", "seas_id")
+    return warehouse.key_ranks(tables.season_totals(spark, folder).select("seas_id").distinct()).select("id", "seas_id")
 
 
 def raw_player_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.session import checkpointed
-from courtside.operators import clustering, current, report, selection, warehouse
+from courtside.operators import clustering, report, selection, warehouse
 from courtside.operators.metrics import player_metrics
 from courtside.operators import cleaning
 
@@ -46,7 +46,7 @@ def build_tables(deliveries: DataFrame, labels: DataFrame, load_time: Column,
     ``clusters`` (player, season, tm, cluster_id[, distance_to_centroid]) may be
     given; otherwise the job fits its own six styles.
     """
-    ided = checkpointed(warehouse.dense_ids(current.current_totals(deliveries)))
+    ided = checkpointed(warehouse.current_lines_with_ids(deliveries))
     raw = warehouse.raw_player_stats(ided, load_time)
     with_ids = warehouse.metrics_with_row_ids(ided)
     metrics_table = warehouse.processed_metrics(with_ids, load_time)
@@ -110,16 +110,17 @@ def load(spark: SparkSession, deliveries: DataFrame, labels: DataFrame, out_dir:
          buckets: int | None = None) -> DataFrame:
     """Build, check and write the warehouse, write the report, and return the analysis view.
 
-    The built tables are persisted between the integrity check and the writes,
-    so each is computed once; lost blocks are recomputed from the checkpoints.
+    The player clusters come from joins, so they are persisted between the integrity
+    check and the writes; lost blocks are recomputed from the checkpoints.  The raw and
+    the metrics table only project the checkpointed lines, which are read again.
     """
-    built = {name: df.persist() for name, df in build_tables(deliveries, labels, load_time, clusters).items()}
+    built = build_tables(deliveries, labels, load_time, clusters)
+    built["player_clusters"].persist()
     try:
         check_integrity(built)
         stored = read_tables(spark, write_tables(built, out_dir, buckets))
     finally:
-        for df in built.values():
-            df.unpersist()
+        built["player_clusters"].unpersist()
     view = warehouse.analysis_view(stored["raw_player_stats"], stored["processed_metrics"],
                                    stored["player_clusters"], stored["cluster_definitions"])
     if write_report_text:

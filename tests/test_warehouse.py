@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators import report, warehouse
+from courtside.operators import current, report, warehouse
 from courtside.plans import jobs
 from courtside.session import checkpointed
+from courtside.sources import tables
 
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
@@ -34,6 +35,13 @@ def test_dense_ids_on_current_lines(spark, small_folder):
     assert [r.id for r in by_key] == ids
 
 
+def test_ids_from_delivered_keys_are_those_of_current_lines(spark, small_folder):
+    deliveries = tables.season_totals(spark, small_folder)
+    repeated = deliveries.unionByName(deliveries)
+    one, other = warehouse.current_lines_with_ids(repeated), warehouse.dense_ids(current.current_totals(deliveries))
+    assert one.count() == other.count() > 0 and one.exceptAll(other).count() == 0
+
+
 def _tables(spark):
     raw = spark.createDataFrame([(1, "A", "2023", "AAA", "PG"), (2, "B", "2023", "BBB", "C"), (2, "C", "2022", None, "C")],
                                 "id long, player string, season string, tm string, pos string")
