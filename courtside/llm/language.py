@@ -16,6 +16,7 @@ from courtside.llm.wordsplit import split_words, text_chunks
 
 UNDETERMINED = "und"
 LABELLED = 1500
+SPREAD = 1 << 40
 TABLE_ROWS = 20_000
 LONGEST_GRAM = 4
 
@@ -100,8 +101,13 @@ def fit(docs: DataFrame, labelled: int = LABELLED, table_rows: int = TABLE_ROWS)
     """
     usable = (docs.where(~is_held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
               .select(F.col("doc_id").alias("labelled_id"), F.col("lang").cast("string").alias("language")))
-    by_hash = Window.partitionBy("language").orderBy(F.xxhash64("labelled_id"), "labelled_id")
-    sample = (usable.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= labelled)
+    sizes = stored(usable.groupBy("language").agg(F.count(F.lit(1)).alias("documents")), "language-sizes")
+    # The hash spreads ids evenly, so this bound leaves about twice the rows wanted, however many documents there are.
+    spread = F.pmod(F.xxhash64("labelled_id"), F.lit(SPREAD)).alias("spread")
+    likely = (usable.select("*", spread).join(sizes, "language")
+              .where(F.col("spread") / SPREAD <= F.lit(2.0 * labelled + 50) / F.col("documents")))
+    by_hash = Window.partitionBy("language").orderBy("spread", "labelled_id")
+    sample = (likely.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= labelled)
               .select("labelled_id", "language").distinct())
     texts = (long_texts(docs).select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
              .select(F.col("text").cast("string").alias("text"), "language"))
@@ -127,7 +133,7 @@ def fit(docs: DataFrame, labelled: int = LABELLED, table_rows: int = TABLE_ROWS)
         gram_counts = gram_counts.unionByName(more)
     gram_counts = (gram_counts.where("word <> ' '").groupBy("language", "word").agg(F.sum("count").alias("count")))
     languages = sorted(r[0] for r in counts.select("language").distinct().collect())
-    documents = {r["language"]: r["count"] for r in usable.groupBy("language").count().collect()}
+    documents = {r["language"]: r["documents"] for r in sizes.collect()}
     prior = np.log([documents[name] / sum(documents.values()) for name in languages])
     word_row, word_logs = _log_table(counts, languages, table_rows)
     gram_row, gram_logs = _log_table(gram_counts, languages, table_rows)
