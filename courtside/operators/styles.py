@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.columns import FEATURES, TOTAL_MARKER
@@ -48,11 +48,20 @@ class StyleModel:
         found = clustering.assign_clusters(scaled, list(enumerate(self.centroids, 1)), "_scaled")
         return found.withColumn("centroid", self.centroid_of("cluster_id")).drop("_raw", "_scaled")
 
+    def all_centroids(self) -> Column:
+        """The centroids of all styles in their order."""
+        return F.array(*[F.array(*map(F.lit, c)) for c in self.centroids]).cast("array<array<double>>")
+
     def centroid_of(self, cluster: str):
         """The centroid of the style whose number the column ``cluster`` holds."""
         if not self.centroids:
             return F.lit(None).cast("array<double>")
-        return F.get(F.array(*[F.array(*map(F.lit, c)) for c in self.centroids]), F.col(cluster) - 1)
+        return F.get(self.all_centroids(), F.col(cluster) - 1)
+
+
+def team_lines(metrics: DataFrame, model: StyleModel) -> DataFrame:
+    """The lines played for a team, with their styles.  Season totals of traded players belong to no team."""
+    return model.assign(metrics.where((F.col("tm") != TOTAL_MARKER) & F.col("tm").isNotNull()))
 
 
 def rosters(metrics: DataFrame, advanced: DataFrame, model: StyleModel) -> DataFrame:
@@ -60,9 +69,9 @@ def rosters(metrics: DataFrame, advanced: DataFrame, model: StyleModel) -> DataF
 
     ``styles`` has an entry for every style, with its number of lines and their minutes, also for styles that no line of
     the team has.  ``team_ws`` sums the win shares of the team's lines; a line without an advanced line counts as 0.
-    Season totals of traded players belong to no team.  All is one aggregation by season and team.
+    All is one aggregation by season and team.
     """
-    lines = model.assign(metrics.where((F.col("tm") != TOTAL_MARKER) & F.col("tm").isNotNull()))
+    lines = team_lines(metrics, model)
     shares = advanced.select("seas_id", F.col("ws"))
     of_style = [F.col("cluster_id") == k for k in range(1, len(model.centroids) + 1)]
     styles = F.array(*[F.struct(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -71,13 +73,20 @@ def team_strength_forecast(spark: SparkSession, folder: str, out_dir: str | None
     """
     out_dir = out_dir or run_folder(spark, "forecast")
     teams = checkpointed(_rosters(spark, folder, out_dir)[0])
-    asked = _style_minutes(teams.where(F.col("season") >= since))
-    if teams.where(F.col("season") < since).isEmpty():
-        predicted = asked.withColumn("prediction", F.lit(0.0))
-    else:
-        fit_strength_model(teams, f"{out_dir}/strength_model", since)
-        predicted = LinearRegressionModel.load(f"{out_dir}/strength_model").transform(asked)
-    return predicted.select("season", "tm", F.col("team_ws").alias("actual_ws"), F.col("prediction").alias("predicted_ws"))
+    predict = strength_model(teams, f"{out_dir}/strength_model", since)
+    return predict(_style_minutes(teams.where(F.col("season") >= since))) \
+        .select("season", "tm", F.col("team_ws").alias("actual_ws"), F.col("prediction").alias("predicted_ws"))
+
+
+def strength_model(teams: DataFrame, path: str, before: int = FORECAST_FROM) -> Callable[[DataFrame], DataFrame]:
+    """Fit and store the model of team strength, and return what applies the stored one to rows with ``features``.
+
+    Without an earlier season to learn from, every ``prediction`` is 0.
+    """
+    if teams.where(F.col("season") < before).isEmpty():
+        return lambda asked: asked.withColumn("prediction", F.lit(0.0))
+    fit_strength_model(teams, path, before)
+    return LinearRegressionModel.load(path).transform
 
 
 def minutes_weighted_profiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
