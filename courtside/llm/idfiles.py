@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
-from tokenizers import Tokenizer
 
 from courtside.llm import rangecoder
-from courtside.llm.bpe import WordEncoder, read_tokenizer
+from courtside.llm.bpe import read_tokenizer
+from courtside.llm.bytetokens import ByteTokenizer
 from courtside.llm.tables import long_texts, read_table
 from courtside.llm.wordsplit import text_chunks
 from courtside.session import run_folder, shuffle_partitions
@@ -23,29 +22,6 @@ SEGMENT_IDS = 4_000_000
 SCHEMA = "part int, segment int, first_id long, doc_ids array<long>, lengths array<long>, ids binary"
 
 
-class LibraryEncoder:
-    """A tokenizer of the tokenizers library, made once in each process from its JSON text."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer_json = tokenizer_json
-
-    @cached_property
-    def encoder(self) -> WordEncoder:
-        tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-
-        def encode_words(words: list[str]) -> list[bytes]:
-            found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids, word_of = np.array(found.ids, dtype="<u4"), np.array(found.word_ids, dtype=np.int64)
-            ends = 4 * np.searchsorted(word_of, np.arange(len(words) + 1))
-            data = ids.tobytes()
-            return [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
-
-        return WordEncoder(encode_words, special, remembered=600_000)
-
-
 def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END_ID) -> None:
     """Encode every whole text and write the ids to ``path`` in ascending order of ``doc_id``.
 
@@ -53,7 +29,7 @@ def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END
     range-coded frame.  ``end_id`` follows each document; a null text has only that.  Rows without an id come first,
     and repeated rows are written repeatedly.  A document longer than a segment gets one of its own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(LibraryEncoder(tokenizer_json))
+    shared = docs.sparkSession.sparkContext.broadcast(ByteTokenizer(tokenizer_json))
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number, first_id = TaskContext.get().partitionId(), 0, 0
@@ -66,7 +42,7 @@ def write_ids(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = END
         for batch in batches:
             texts, names = batch["text"].tolist(), batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None).tolist()
             for start, end in text_chunks(texts, 4_000_000):
-                flat, firsts = shared.value.encoder.encode(texts[start:end])
+                flat, firsts = shared.value.encode(texts[start:end])
                 ids.append(np.insert(flat, firsts[1:], end_id))
                 doc_ids += [None if n is None else int(n) for n in names[start:end]]
                 lengths += (np.diff(firsts) + 1).tolist()

@@ -14,9 +14,9 @@ import numpy as np
 BLOCK_IDS = 2048
 LARGEST_ID = (1 << 16) - 1
 GROUPS = 256
-RENEW = 128
-SLOTS = 2048
-GROUP_TOTAL, SHARE_BITS, SHARES = 2048, 19, 32
+RENEW, RENEW_SHARES = 128, 16
+SLOTS = 1024
+GROUP_TOTAL, WIDTH_BITS, SHARE_BITS, SHARES = 2048, 12, 19, 32
 TOTAL_BITS = 24
 WORD = np.uint64(32)
 FULL = np.uint64(0xFFFFFFFF)
@@ -27,62 +27,66 @@ class MixedModel:
 
     def __init__(self, blocks: int):
         self.first_group, self.first_slot = np.arange(blocks) * GROUPS, np.arange(blocks) * SLOTS
+        self.first_place = np.arange(blocks) * GROUP_TOTAL
         self.counts = np.zeros(blocks * GROUPS, dtype=np.int32)
         self.after_one = np.zeros(blocks * SLOTS, dtype=np.uint16)
         self.after_two = np.zeros(blocks * SLOTS, dtype=np.uint16)
-        self.last, self.before = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
-        self.right_one, self.right_two = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
+        self.last, self.before = np.zeros(blocks, dtype=np.int32), np.zeros(blocks, dtype=np.int32)
+        self.right, self.recent = np.zeros((2, blocks)), np.zeros((2, blocks), dtype=np.int32)
+        self.guess = np.zeros((2, blocks), dtype=np.int32)
         self.seen = 0
 
     def predict(self) -> None:
-        """Set the two predicted ids, the shares of the three predictions and, now and then, the group frequencies."""
+        """Set the two predicted ids and, now and then, the shares of the three predictions and the group frequencies."""
         if self.seen % RENEW == 0:
             width = 1 + self.counts.reshape(-1, GROUPS) * (GROUP_TOTAL - GROUPS) // max(1, self.seen)
             width[:, -1] += GROUP_TOTAL - width.sum(axis=1)
-            self.start = (np.cumsum(width, axis=1) - width).astype(np.int64).ravel() << 8
-            self.width, self.group_at = width.astype(np.int64).ravel(), None
-        mixed = self.last * 40503
-        self.slot_one = self.first_slot + ((mixed >> 4) & (SLOTS - 1))
-        self.slot_two = self.first_slot + (((mixed + self.before * 30011) >> 4) & (SLOTS - 1))
-        self.one, self.two = self.after_one[self.slot_one].astype(np.int64), self.after_two[self.slot_two].astype(np.int64)
-        self.share_one, self.share_two = 1 + (self.right_one * 14 >> 16), 1 + (self.right_two * 14 >> 16)
-        self.share_rest = SHARES - self.share_one - self.share_two
+            # Start and width of a group share one number, so that both cost one lookup.
+            self.groups = ((np.cumsum(width, axis=1) - width) << WIDTH_BITS | width).astype(np.int32).ravel()
+            self.width, self.group_at = width.ravel(), None
+        if self.seen % RENEW_SHARES == 0:
+            self.right += (self.recent / RENEW_SHARES - self.right) / 2
+            self.recent[:] = 0
+            shares = 1 + (self.right * 14).astype(np.int32)
+            self.share_rest, self.shares = SHARES - shares[0] - shares[1], shares << SHARE_BITS
+        self.slot_one = self.first_slot + (self.last & (SLOTS - 1))
+        self.slot_two = self.first_slot + ((self.last * 5 + self.before * 3) & (SLOTS - 1))
+        self.guess[0] = self.after_one.take(self.slot_one)
+        self.guess[1] = self.after_two.take(self.slot_two)
 
     def general(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids start, and how wide they are, by group frequency alone."""
-        group = self.first_group + (ids >> 8)
-        width = self.width[group]
-        return self.share_rest * (self.start[group] + (ids & 255) * width), self.share_rest * width
+        group = self.groups.take(self.first_group + (ids >> 8))
+        width = group & ((1 << WIDTH_BITS) - 1)
+        return self.share_rest * ((group >> WIDTH_BITS << 8) + (ids & 255) * width), self.share_rest * width
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         start, width = self.general(ids)
-        one, two = self.share_one << SHARE_BITS, self.share_two << SHARE_BITS
-        return (start + one * (self.one < ids) + two * (self.two < ids), width + one * (self.one == ids) + two * (self.two == ids))
+        self.hits = self.guess == ids
+        below, own = self.shares * (self.guess < ids), self.shares * self.hits
+        return start + below[0] + below[1], width + own[0] + own[1]
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the values."""
         if self.group_at is None:
             self.group_at = np.repeat(np.tile(np.arange(GROUPS, dtype=np.uint8), len(self.first_group)), self.width)
-            self.first_place = np.arange(len(self.first_group)) * GROUP_TOTAL
-        ids, known = 0, False
-        lower, higher = np.minimum(self.one, self.two), np.maximum(self.one, self.two)
-        share = np.where(self.one <= self.two, self.share_one, self.share_two)
-        for predicted, share in ((lower, share), (higher, self.share_one + self.share_two - share)):
-            start, width = self.general(predicted)
-            past = value - start
-            share = share << SHARE_BITS
-            hit = (past >= 0) & (past < width + share) & ~np.asarray(known)
-            ids, known = ids + predicted * hit, known | hit
-            value = value - share * (past >= 0)
-        value = np.maximum(value, 0) // self.share_rest
-        group = self.group_at[self.first_place + np.minimum(value >> 8, GROUP_TOTAL - 1)].astype(np.int64)
-        at = self.first_group + group
-        return np.where(known, ids, (group << 8) + (value - self.start[at]) // self.width[at])
+        start, width = self.general(self.guess)
+        # Where a predicted id's interval starts, the other one's share included if that comes before it.
+        start += self.shares[::-1] * (self.guess[::-1] < self.guess)
+        past, width = value - start, width + self.shares + self.shares[::-1] * (self.guess[0] == self.guess[1])
+        hit, beyond = (past >= 0) & (past < width), past >= width
+        rest = value - self.shares[0] * beyond[0] - self.shares[1] * beyond[1]
+        rest = (np.maximum(rest, 0) / self.share_rest).astype(np.int32)
+        number = self.group_at.take(self.first_place + np.minimum(rest >> 8, GROUP_TOTAL - 1)).astype(np.int32)
+        group = self.groups.take(self.first_group + number)
+        inside = (rest - (group >> WIDTH_BITS << 8)) / (group & ((1 << WIDTH_BITS) - 1))
+        ids = (number << 8) + inside.astype(np.int32)
+        return np.where(hit[0], self.guess[0], np.where(hit[1], self.guess[1], ids))
 
     def learn(self, ids: np.ndarray) -> None:
+        """Take in the ids that :meth:`interval` was last asked for."""
         self.counts[self.first_group + (ids >> 8)] += 1
-        self.right_one += ((self.one == ids) * 65535 - self.right_one) >> 4
-        self.right_two += ((self.two == ids) * 65535 - self.right_two) >> 4
+        self.recent += self.hits
         self.after_one[self.slot_one] = self.after_two[self.slot_two] = ids
         self.before, self.last = self.last, ids
         self.seen += 1
@@ -96,7 +100,7 @@ def encode(ids: np.ndarray) -> bytes:
         raise ValueError(f"ids over {LARGEST_ID} can't be coded")
     steps = min(BLOCK_IDS, len(ids))
     blocks = -(-len(ids) // steps)
-    table = np.zeros(blocks * steps, dtype=np.int64)
+    table = np.zeros(blocks * steps, dtype=np.int32)
     table[:len(ids)] = ids
     table = table.reshape(blocks, steps)
     model, lane = MixedModel(blocks), np.arange(blocks)
@@ -147,7 +151,7 @@ def decode(frame: bytes) -> np.ndarray:
     for step in range(steps):
         model.predict()
         unit = span >> np.uint64(TOTAL_BITS)
-        ids = model.find(np.minimum(value // unit, (1 << TOTAL_BITS) - 1).astype(np.int64)) & LARGEST_ID
+        ids = model.find(np.minimum(value // unit, (1 << TOTAL_BITS) - 1).astype(np.int32)) & LARGEST_ID
         start, width = model.interval(ids)
         value, span = value - start.astype(np.uint64) * unit, width.astype(np.uint64) * unit
         empty = np.flatnonzero(span <= FULL)

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from courtside.llm import (bpe, chat, decontaminate, idfiles, language, lattice, licenses, passages, quality, rangecoder,
                            simhash)
+from courtside.llm.bytetokens import ByteTokenizer
 
 TEXT = "doc_id long, text string, component_id string, n_chars int"
 TOKENIZER = bpe.read_tokenizer()
@@ -110,6 +111,16 @@ def test_id_files_keep_order_and_ids(spark, tmp_path):
         start += len(ids)
 
 
+def test_whole_texts_encode_like_the_library():
+    spaces, rng = [" ", "  ", "\n", "\n\n", "\t ", "\u3000", " \u00a0", "\x1c", "\r\n", "\u2028 "], np.random.default_rng(3)
+    pieces = [*spaces, "word", "it's", "12", "...", "\u00e9t\u00e9", "\u4e2d\u6587", "\U0001f600", "<|endoftext|>", "'", "A"]
+    texts = [None, "", " ", "  a", "a  ", "\n\n", *["".join(rng.choice(pieces[:n], 30)) for n in (16, 20) for _ in range(500)]]
+    ids, firsts = ByteTokenizer(TOKENIZER).encode(texts)
+    library = Tokenizer.from_str(TOKENIZER)
+    for text, a, b in zip(texts, firsts, firsts[1:], strict=False):
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_repeated_passages_are_cut_and_others_stay(spark):
     shared, near = words(5, 60), words(6, 80)
     changed = near[:40] + ["changed"] + near[41:]
