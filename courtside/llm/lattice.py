@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.buckets import candidate_pairs, compare_in_buckets
+from courtside.llm.buckets import Forest, candidate_pairs, compare_in_buckets
 from courtside.llm.components import connected_components
 from courtside.llm.tables import read_table, stored
 
@@ -82,35 +82,53 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.pad(np.asarray(v, dtype=np.float64), (0, width - len(v))) for v in vectors])
 
 
+def _first_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest cell that the vectors of each row of ``left`` and ``right`` share.  Cells of other tables never match."""
+    left, right = (c.reshape(len(c), TABLES, 1 + PROBES) for c in (left, right))
+    both = (left[..., :, None] == right[..., None, :]).any(axis=3)
+    return np.where(both, left, np.iinfo(np.int64).max).min(axis=(1, 2))
+
+
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Pairs (left_id, right_id), the smaller id first, of vectors with a cosine of ``min_cosine`` or more.
+    """Links between vectors with a cosine of ``min_cosine`` or more, gathered where they are found.
 
-    ``vectors`` has one row (id, vector) per different vector, all of them finite and not zero.  Vectors of
+    ``vectors`` has one row (id, vector, copies) per different vector, all of them finite and not zero.  Vectors of
     different length are never near.  Pairs that meet in a lattice cell are verified in double precision; a pair
     at a cosine of 0.9 meets with a chance of over 99 %, and a nearer one is hardly ever missed.
+
+    Returns rows (id, near_id, others).  The ``others`` of an id sum up to the copies of all vectors near it: a pair that meets
+    in several cells is counted in the first.  ``near_id`` links the same ids as the pairs do, but with one row per id and
+    unit of work, so that a large group of near vectors gives no row for every pair.
     """
     def entered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, group in batch.groupby(batch["vector"].map(len)):
                 units = _matrix(group["vector"])
-                cells = lattice_cells(units / np.linalg.norm(units, axis=1, keepdims=True))
-                yield pd.DataFrame({"bucket": cells.ravel(), "id": np.repeat(group["id"].to_numpy(), cells.shape[1])})
+                yield group.assign(cells=[*lattice_cells(units / np.linalg.norm(units, axis=1, keepdims=True))])
 
     def compare(groups: pd.DataFrame) -> pd.DataFrame:
-        units, ids = _matrix(groups["vector"]), groups["id"].to_numpy()
+        units, cells, bucket = _matrix(groups["vector"]), np.stack(groups["cells"]), groups["bucket"].to_numpy()
         units /= np.linalg.norm(units, axis=1, keepdims=True)
-        width = groups["vector"].map(len).to_numpy()
-        found = [np.zeros((0, 2), dtype=np.int64)]
+        width, copies = groups["vector"].map(len).to_numpy(), groups["copies"].to_numpy()
+        ids, own = np.unique(groups["id"].to_numpy(), return_inverse=True)
+        forest, others = Forest(len(ids)), np.zeros(len(ids), dtype=np.int64)
         for i, j in candidate_pairs(groups):
             near = (np.einsum("ij,ij->i", units[i], units[j]) >= min_cosine) & (width[i] == width[j])
-            found.append(np.sort(np.stack([ids[i[near]], ids[j[near]]], axis=1), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pd.DataFrame({"left_id": pairs[:, 0], "right_id": pairs[:, 1]})
-
-    cells = stored(vectors.mapInPandas(entered, "bucket long, id long").distinct(), "lattice-cells")
+            i, j = i[near], j[near]
+            first = _first_shared(cells[i], cells[j]) == bucket[i]
+            i, j = i[first], j[first]
+            np.add.at(others, own[i], copies[j])
+            np.add.at(others, own[j], copies[i])
+            apart = forest.apart(own[i], own[j])
+            forest.join(own[i[apart]], own[j[apart]])
+        linked = others > 0
+        return pd.DataFrame({"id": ids[linked], "near_id": ids[forest.root[linked]], "others": others[linked]})
+
+    placed = stored(vectors.mapInPandas(entered, "id long, vector array<double>, copies long, cells array<long>"), "lattice-cells")
+    cells = placed.select("id", F.explode(F.array_distinct("cells")).alias("bucket"))
     shared = cells.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    rows = cells.join(shared, "bucket").join(vectors, "id")
-    return compare_in_buckets(rows, compare, "left_id long, right_id long").distinct()
+    rows = cells.join(shared, "bucket").join(placed, "id")
+    return compare_in_buckets(rows, compare, "id long, near_id long, others long")
 
 
 def near_duplicates(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -127,11 +145,10 @@ def near_duplicates(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFra
     rows = table.select("vec_id", F.when(usable, vector).alias("vector")).withColumn("digest", F.xxhash64("vector"))
     classes = stored(rows.where("vector is not null").groupBy("digest", "vector")
                      .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    pairs = stored(near_vectors(classes.select("id", "vector"), min_cosine), "near-vectors")
-    both = pairs.unionByName(pairs.select(F.col("left_id").alias("right_id"), F.col("right_id").alias("left_id")))
-    links = (both.join(classes.select(F.col("id").alias("right_id"), "copies"), "right_id")
-             .groupBy(F.col("left_id").alias("id")).agg(F.sum("copies").alias("others")))
-    reached = (classes.join(links, "id", "left").join(connected_components(pairs), "id", "left")
+    near = stored(near_vectors(classes.select("id", "vector", "copies"), min_cosine), "near-vectors")
+    links = near.groupBy("id").agg(F.sum("others").alias("others"))
+    components = connected_components(near.select(F.col("id").alias("left_id"), F.col("near_id").alias("right_id")))
+    reached = (classes.join(links, "id", "left").join(components, "id", "left")
                .select("digest", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component_id", "id").alias("component_id")))
     return (rows.join(reached, ["digest", "vector"], "left")
