@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations, product
 
 import numpy as np
@@ -20,7 +19,6 @@ MIN_COSINE = 0.9
 TABLES, POINTS, PROBES, SCALE = 12, 2, 3, 0.5
 
 
-@cache
 def neighbour_steps() -> np.ndarray:
     """The 240 shortest vectors of E8, which lead from a lattice point to its nearest neighbours."""
     pairs = [[(i, a), (j, b)] for i, j in combinations(range(8), 2) for a, b in product((1, -1), repeat=2)]
@@ -56,7 +54,7 @@ def lattice_cells(units: np.ndarray, tables: int = TABLES, points: int = POINTS,
     nearest lattice points; further keys replace one of them by a neighbouring lattice point, the nearest
     neighbours first.
     """
-    width = units.shape[1]
+    width, steps = units.shape[1], neighbour_steps()
     rng = np.random.default_rng(width)
     weights = rng.integers(1, 2**62, size=(points, 8)) | 1
     out = []
@@ -67,10 +65,10 @@ def lattice_cells(units: np.ndarray, tables: int = TABLES, points: int = POINTS,
             image = units @ rng.standard_normal((width, 8)) * scale
             home = nearest_lattice_point(image)
             base = base + (2 * home).astype(np.int64) @ weights[point]
-            toward = (image - home) @ neighbour_steps().T
+            toward = (image - home) @ steps.T
             best = np.argpartition(-toward, min(probes, 239), axis=1)[:, :probes]
             gains.append(np.take_along_axis(toward, best, axis=1))
-            keys.append((2 * neighbour_steps()).astype(np.int64)[best] @ weights[point])
+            keys.append((2 * steps).astype(np.int64)[best] @ weights[point])
         order = np.argsort(-np.concatenate(gains, axis=1), axis=1, kind="stable")[:, :probes]
         out += [base[:, None], base[:, None] + np.take_along_axis(np.concatenate(keys, axis=1), order, axis=1)]
     return np.concatenate(out, axis=1)
