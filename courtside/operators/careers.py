@@ -39,7 +39,8 @@ def scouting_percentiles(season_rows: DataFrame) -> DataFrame:
     """Where each player stands in each feature among the others of the same season and position, from 0 to 100.
 
     Equal values are counted before anything is sorted.  Running totals are then taken over ranges of values, and inside
-    each range over its values, so that no task has to sort all players of a large season.
+    each range over its values, so that no task has to sort all players of a large season.  All joins are shuffled: there is
+    a row per player and feature, which Spark's estimates take for few enough to broadcast.
     """
     group = ["season", "position"]
     players = season_rows.withColumn("position", F.substring_index("pos", "-", 1))
@@ -62,14 +63,14 @@ def scouting_percentiles(season_rows: DataFrame) -> DataFrame:
     sheet = _join(long, ranks, [*group, "feature", "value"]).groupBy("seas_id").agg(
         F.first("n_peers").alias("n_peers"),
         *[F.max(F.when(F.col("feature") == f, F.col("rank"))).alias(f"{f}_rank") for f in FEATURES])
-    return players.select("seas_id", "player_id", "player", *group).join(sheet, "seas_id")
+    return players.select("seas_id", "player_id", "player", *group).join(sheet.hint("merge"), "seas_id")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join in which null keys equal each other."""
+    """An inner join, never a broadcast, in which null keys equal each other."""
     renamed = right.withColumnsRenamed({k: f"_{k}" for k in keys})
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    return left.join(renamed, same).drop(*[f"_{k}" for k in keys])
+    return left.join(renamed.hint("merge"), same).drop(*[f"_{k}" for k in keys])
 
 
 def style_moves(styled: DataFrame, styles: int) -> DataFrame:

@@ -23,6 +23,12 @@ def test_job_equals_sql(spark, small_folder, odd_folder, job, sql):
         assert_same_rows(job(spark, folder), duck_connection(folder), sql)
 
 
+def test_scouting_sends_no_players_to_every_executor(spark, small_folder):
+    sheet = career_jobs.scouting_percentiles(spark, small_folder)
+    plan = sheet._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_names_in_another_unicode_form_agree(spark):
     columns = "seas_id long, g double, mp double, player_id long, season int, player string, tm string"
     # Made-up lines: equal but for form and spaces; other case; null against empty; one file only.
