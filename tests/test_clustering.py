@@ -61,6 +61,19 @@ def test_kmeans_with_fewer_distinct_points_than_k(spark):
     assert {tuple(c) for c in centers} <= {(1.0, 1.0), (2.0, 2.0)} or len(centers) >= 2
 
 
+def test_fits_of_several_k_share_their_passes(spark, monkeypatch):
+    points, passes, step = _blobs(), [], clustering._step
+    monkeypatch.setattr(clustering, "_step", lambda blocks, fits: passes.append(len(fits)) or step(blocks, fits))
+    rows = clustering.elbow_curve(vectors(spark, points), ks=[2, 3, 4, 5]).collect()
+    # The first pass serves all fits, later ones those that still move, and the last one gives the costs of all.
+    assert passes[0] == passes[-1] == 4 and passes[:-1] == sorted(passes[:-1], reverse=True)
+    for row in rows:
+        far = ((points[:, None, :] - np.array(row.centroids)[None]) ** 2).sum(-1)
+        assert len(row.centroids) == row.k and row.cost == pytest.approx(far.min(1).sum(), rel=1e-9)
+        for i, center in enumerate(row.centroids):
+            assert points[far.argmin(1) == i].mean(0) == pytest.approx(center, abs=1e-9)
+
+
 def test_silhouette_matches_brute_force(spark):
     points = _blobs(n=15)
     labels = np.arange(len(points)) % 3 + 1
