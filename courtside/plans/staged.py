@@ -47,7 +47,8 @@ def write_clustered(spark: SparkSession, metrics_path: str, path: str, k: int =
     scaled = checkpointed(clustering.standardize_features(clustering.feature_vectors(rows)))
     centers = clustering.fit_kmeans(scaled, k=k)
     assigned = clustering.assign_clusters(scaled, list(enumerate(centers)))
-    stage = rows.join(assigned.select("player", "cluster_id"), "player").select(
+    # Spark's estimates take checkpointed players for few enough to broadcast.
+    stage = rows.join(assigned.select("player", "cluster_id").hint("merge"), "player").select(
         "player", "season", *FEATURES, F.col("cluster_id").cast("int"))
     write_stage(stage, path)
     spark.createDataFrame(list(enumerate(centers)), "cluster_id int, centroid array<double>") \
