@@ -74,12 +74,13 @@ class SnapshotTable:
 
     def known(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """``rows`` without those that the ``stored`` keys and versions make superfluous."""
-        held = stored.select(F.col(KEY).alias("_key"), F.col(VERSION).alias("_version"))
-        return rows.join(held, (F.col(KEY) == F.col("_key")) & (F.col("_version") >= F.col(VERSION)), "left_anti")
+        held = stored.select(bucket_of(KEY, self.buckets).alias("_bucket"), F.col(KEY).alias("_key"), F.col(VERSION).alias("_version"))
+        same = (F.col(BUCKET) == F.col("_bucket")) & (F.col(KEY) == F.col("_key"))
+        return rows.join(held, same & (F.col("_version") >= F.col(VERSION)), "left_anti")
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows that a bucket keeps of all its ``rows``."""
-        return latest_versions(rows, KEY, VERSION)
+        return latest_versions(rows, [BUCKET, KEY], VERSION)
 
     def snapshots(self) -> DataFrame:
         """All snapshots: ``snapshot`` numbers, with the ``folder`` of each bucket."""
@@ -105,24 +106,30 @@ class SnapshotTable:
 
     def merge(self, batch: DataFrame) -> list[int]:
         """Merge a delivery and return the buckets that changed; without news nothing is written."""
-        incoming = batch.select(*TOTALS_COLUMNS).withColumn(BUCKET, bucket_of(KEY, self.buckets))
         number, folders = self.newest()
-        news = self.known(self.arranged(incoming).select(*TOTALS_COLUMNS, BUCKET), self._rows(folders)).persist()
+        incoming = batch.select(*TOTALS_COLUMNS).withColumn(BUCKET, bucket_of(KEY, self.buckets))
+        # A new table takes the delivery as arranged; only later ones are compared with stored rows.
+        news = (self.known(self.arranged(incoming), self._rows(folders)) if folders else self._by_bucket(incoming)).persist()
         try:
             touched = sorted(r[0] for r in news.select(BUCKET).distinct().collect())
             if not touched:
                 return []
-            old = self._rows({b: folders[b] for b in touched if b in folders}).select(*TOTALS_COLUMNS)
-            rows = old.withColumn(BUCKET, bucket_of(KEY, self.buckets)).unionByName(news)
+            held = {b: folders[b] for b in touched if b in folders}
+            old = self._rows(held).select(*TOTALS_COLUMNS).withColumn(BUCKET, bucket_of(KEY, self.buckets))
+            # Rows for a table that holds nothing yet are arranged already.
+            rows = self._by_bucket(old.unionByName(news.select(*old.columns))) if folders else news
             folder = uuid.uuid4().hex
             self.made.append(folder)
-            # Rebalancing spreads a large bucket over several tasks and files, and joins small ones.
-            self.arranged(rows).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{folder}")
+            rows.write.partitionBy(BUCKET).parquet(f"{self.path}/data/{folder}")
             self._publish(number + 1, folders | {b: folder for b in touched})
             return touched
         finally:
             news.unpersist()
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """The arranged ``rows``, moved once: a bucket's rows are compared and written where they meet."""
+        return self.arranged(rows.repartition(F.col(BUCKET)))
+
     def _publish(self, number: int, folders: dict[int, str]) -> None:
         # One file, so the snapshot appears as a whole.
         self.spark.createDataFrame([(number, b, f) for b, f in sorted(folders.items())], f"snapshot int, {BUCKET} int, folder string") \
@@ -157,8 +164,8 @@ class HistoryTable(SnapshotTable):
         return rows.join(stored.select(KEY, VERSION), [KEY, VERSION], "left_anti").select(*rows.columns)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        along = Window.partitionBy(KEY).orderBy(VERSION)
-        return rows.dropDuplicates([KEY, VERSION]).withColumns({
+        along = Window.partitionBy(BUCKET, KEY).orderBy(VERSION)
+        return rows.dropDuplicates([BUCKET, KEY, VERSION]).withColumns({
             "version": F.row_number().over(along).cast("int"), "valid_to": F.lead(VERSION).over(along)})
 
     def as_of(self, instant) -> DataFrame:

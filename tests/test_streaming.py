@@ -112,6 +112,20 @@ def test_copies_and_old_versions_write_nothing(spark, small_folder, tmp_path):
     assert len(table.merge(one)) == 1
 
 
+@pytest.mark.parametrize("kind", [upsert.SnapshotTable, upsert.HistoryTable])
+def test_first_delivery_is_moved_once(spark, small_folder, tmp_path, monkeypatch, kind):
+    calls, arranged = [], kind.arranged
+
+    def noted(table, rows):
+        calls.append(arranged(table, rows))
+        return calls[-1]
+
+    monkeypatch.setattr(kind, "arranged", noted)
+    kind(spark, str(tmp_path / "table"), 4).merge(spark.read.parquet(f"{small_folder}/season_totals.parquet"))
+    plans = [c._jdf.queryExecution().executedPlan().toString() for c in calls]
+    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning") == 1
+
+
 def test_replaced_folders_are_removed(spark, small_folder, tmp_path):
     df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
     path = tmp_path / "current"
