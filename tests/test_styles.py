@@ -88,6 +88,16 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, leaf_rows, block_rows)
         assert math.isclose(r["distance"], far[r["player_id"], r["similar_id"]], abs_tol=1e-9)
 
 
+def test_equal_points_search_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(neighbours, "checkpointed", lambda df: kept.append(df.localCheckpoint()) or kept[-1])
+    rows = [(k, [float(max(k - 2900, 0))] * 7) for k in range(3000)]
+    df = spark.createDataFrame(rows, "player_id long, features_scaled array<double>")
+    got = {(r["player_id"], r["rank"]): r["similar_id"] for r in neighbours.nearest_neighbours(df).collect()}
+    assert len(got) == 30_000 and [got[5, n] for n in (1, 5, 6, 10)] == [0, 4, 6, 10] and got[2999, 1] == 2998
+    assert kept[-1].count() == 100
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
 def test_few_points_list_all_others(spark, count):
     df = spark.createDataFrame([(k, [float(k)] * 7) for k in range(count)], "player_id long, features_scaled array<double>")
