@@ -1,7 +1,8 @@
 """Stored tables that take deliveries in any order: the current season-total lines, and the history of all versions.
 
-A table is cut into hash buckets of ``seas_id``.  A merge writes the buckets it changes once, into a folder of its own, and
-then adds a snapshot: the list of the folders that hold each bucket now.  Readers follow the newest snapshot, so they see
+A table is cut into hash buckets of ``seas_id``.  A merge writes into a folder of its own and then adds a snapshot: the list
+of the folders that hold each bucket now.  A bucket that only gets new lines keeps its folders and has one more; it is written
+anew if a stored line changes or its folders become many.  Readers follow the newest snapshot, so they see
 a merge as a whole or not at all, and a merge that stops half-way leaves the table as it was.
 
 Rows that the table has already are dropped before anything is written, so a delivery of copies rewrites nothing.
@@ -11,6 +12,7 @@ The number of buckets is stored with the table when it is first written, and eve
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -27,6 +29,8 @@ from courtside.sources.tables import TOTALS_SCHEMA
 # Partition column holding a line's hash bucket.
 BUCKET = "bucket"
 KEY, VERSION = "seas_id", "created_at"
+# A bucket in this many folders is written anew by the next merge that changes it.
+MAX_FOLDERS = 8
 
 
 def bucket_of(key: str, buckets: int):
@@ -45,6 +49,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def bucket_files(spark: SparkSession, path: str) -> dict[int, set[str]]:
+    """The files of each bucket of the table at ``path``, from the file listing."""
+    found: dict[int, set[str]] = {}
+    for name in spark.read.parquet(path).inputFiles() if _exists(spark, path) else ():
+        if match := re.search(rf"/{BUCKET}=(\d+)/", name):
+            found.setdefault(int(match.group(1)), set()).add(name)
+    return found
+
+
 def table_buckets(spark: SparkSession, table_path: str, buckets: int | None = None) -> int:
     """The bucket count stored with the table; a new table gets ``buckets`` or the shuffle partition count.
 
@@ -88,16 +101,19 @@ class SnapshotTable:
             return self.spark.createDataFrame([], f"snapshot int, {BUCKET} int, folder string")
         return self.spark.read.parquet(f"{self.path}/snapshots")
 
-    def newest(self, snapshot: int | None = None) -> tuple[int, dict[int, str]]:
+    def newest(self, snapshot: int | None = None) -> tuple[int, dict[int, list[str]]]:
         """The number of the newest snapshot, or of the one asked for, and its folders by bucket; 0 for a new table."""
         all_ = self.snapshots()
         number = snapshot if snapshot is not None else all_.agg(F.max("snapshot")).first()[0] or 0
-        return number, {r[BUCKET]: r["folder"] for r in all_.where(F.col("snapshot") == number).collect()}
+        folders: dict[int, list[str]] = {}
+        for r in all_.where(F.col("snapshot") == number).orderBy(BUCKET, "folder").collect():
+            folders.setdefault(r[BUCKET], []).append(r["folder"])
+        return number, folders
 
-    def _rows(self, folders: dict[int, str]) -> DataFrame:
+    def _rows(self, folders: dict[int, list[str]]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{f}/{BUCKET}={b}" for b, f in folders.items()])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/data/{f}/{BUCKET}={b}" for b, held in folders.items() for f in held])
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The table, or some of its buckets, as of the newest snapshot."""
@@ -108,31 +124,40 @@ class SnapshotTable:
         """Merge a delivery and return the buckets that changed; without news nothing is written."""
         number, folders = self.newest()
         incoming = batch.select(*TOTALS_COLUMNS).withColumn(BUCKET, bucket_of(KEY, self.buckets))
-        # A new table takes the delivery as arranged; only later ones are compared with stored rows.
-        news = (self.known(self.arranged(incoming), self._rows(folders)) if folders else self._by_bucket(incoming)).persist()
+        if not folders:
+            return self._write(self._by_bucket(incoming), number, folders)
+        stored = self._rows(folders)
+        news = self.known(self.arranged(incoming), stored).persist()
         try:
-            touched = sorted(r[0] for r in news.select(BUCKET).distinct().collect())
+            touched = {r[0] for r in news.select(BUCKET).distinct().collect()}
             if not touched:
                 return []
-            held = {b: folders[b] for b in touched if b in folders}
-            old = self._rows(held).select(*TOTALS_COLUMNS).withColumn(BUCKET, bucket_of(KEY, self.buckets))
-            # Rows for a table that holds nothing yet are arranged already.
-            rows = self._by_bucket(old.unionByName(news.select(*old.columns))) if folders else news
-            folder = uuid.uuid4().hex
-            self.made.append(folder)
-            rows.write.partitionBy(BUCKET).parquet(f"{self.path}/data/{folder}")
-            self._publish(number + 1, folders | {b: folder for b in touched})
-            return touched
+            changed = {r[0] for r in news.join(stored.select(KEY), KEY, "left_semi").select(BUCKET).distinct().collect()}
+            anew = {b: f for b, f in folders.items() if b in changed or b in touched and len(f) >= MAX_FOLDERS}
+            old = self._rows(anew).select(*TOTALS_COLUMNS).withColumn(BUCKET, bucket_of(KEY, self.buckets))
+            return self._write(self._by_bucket(old.unionByName(news.select(*old.columns))), number,
+                               {b: f for b, f in folders.items() if b not in anew})
         finally:
             news.unpersist()
 
+    def _write(self, rows: DataFrame, number: int, folders: dict[int, list[str]]) -> list[int]:
+        """Write ``rows`` beside the ``folders`` that stay, as the snapshot after ``number``; returns their buckets."""
+        folder = uuid.uuid4().hex
+        self.made.append(folder)
+        rows.write.partitionBy(BUCKET).parquet(f"{self.path}/data/{folder}")
+        written = sorted(bucket_files(self.spark, f"{self.path}/data/{folder}"))
+        if written:
+            self._publish(number + 1, folders | {b: [*folders.get(b, []), folder] for b in written})
+        return written
+
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         """The arranged ``rows``, moved once: a bucket's rows are compared and written where they meet."""
         return self.arranged(rows.repartition(F.col(BUCKET)))
 
-    def _publish(self, number: int, folders: dict[int, str]) -> None:
+    def _publish(self, number: int, folders: dict[int, list[str]]) -> None:
         # One file, so the snapshot appears as a whole.
-        self.spark.createDataFrame([(number, b, f) for b, f in sorted(folders.items())], f"snapshot int, {BUCKET} int, folder string") \
+        rows = [(number, b, f) for b, held in sorted(folders.items()) for f in held]
+        self.spark.createDataFrame(rows, f"snapshot int, {BUCKET} int, folder string") \
             .coalesce(1).write.mode("append").parquet(f"{self.path}/snapshots")
 
     def changed_since(self, snapshot: int) -> list[int]:
@@ -142,7 +167,7 @@ class SnapshotTable:
 
     def tidy(self) -> list[str]:
         """Remove the folders written by this object that no bucket of the newest snapshot is in; returns their names."""
-        used = set(self.newest()[1].values())
+        used = {f for held in self.newest()[1].values() for f in held}
         replaced = [f for f in self.made if f not in used]
         for folder in replaced:
             path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/{folder}")

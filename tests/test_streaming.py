@@ -126,6 +126,19 @@ def test_first_delivery_is_moved_once(spark, small_folder, tmp_path, monkeypatch
     assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("kind", [upsert.SnapshotTable, upsert.HistoryTable])
+def test_new_lines_leave_stored_ones_in_place(spark, small_folder, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(upsert, "MAX_FOLDERS", 2)
+    df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
+    table, part = kind(spark, str(tmp_path / "table"), 1), F.pmod("seas_id", F.lit(3))
+    for k, held in enumerate([[0], [0, 1], [2]]):
+        assert table.merge(df.where(part == k)) == [0]
+        assert sorted(table.made.index(f) for f in table.newest()[1][0]) == held
+    whole = kind(spark, str(tmp_path / "whole"), 1)
+    whole.merge(df)
+    assert rows_of(table.read().collect()) == rows_of(whole.read().collect())
+
+
 def test_replaced_folders_are_removed(spark, small_folder, tmp_path):
     df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
     path = tmp_path / "current"
