@@ -112,3 +112,12 @@ def test_warehouse_rerun_replaces_tables(spark, small_folder, tmp_path):
     assert set(r.cluster_id for r in view.select("cluster_id").distinct().collect()) <= set(range(1, 7))
     text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "wh" / "cluster_report").glob("part-*"))
     assert text.startswith(report.TITLE)
+
+
+def test_player_clusters_are_joined_once(spark, small_folder):
+    from courtside.plans import jobs, warehouse as plan
+    from courtside.sources import tables
+    clusters = jobs.complete_features(spark, small_folder).withColumn("cluster_id", F.lit(1))
+    built = plan.build_tables(tables.season_totals(spark, small_folder), tables.cluster_labels(spark, small_folder),
+                              F.current_timestamp(), clusters=clusters)["player_clusters"]
+    assert "Join" not in built._jdf.queryExecution().executedPlan().toString() and built.count() >= clusters.count() > 0
