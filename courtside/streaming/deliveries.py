@@ -29,13 +29,11 @@ current table.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import cleaning, leaders, metrics, quality
-from courtside.plans.upsert import BUCKET, SnapshotTable, _exists, bucket_of, merge_batch, read_current, table_buckets
+from courtside.plans.upsert import BUCKET, SnapshotTable, _exists, bucket_files, bucket_of, merge_batch, read_current, table_buckets
 from courtside.sources.tables import TOTALS_SCHEMA, read_stage, write_schema
 
 CURRENT, METRICS, QUARANTINE, ARRIVALS, FOLLOWED = "current", "metrics", "quarantine", "arrivals", "followed"
@@ -51,11 +49,6 @@ def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int | N
     return reader.parquet(source).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
-def _rewrite_buckets(df: DataFrame, path: str) -> None:
-    df.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(BUCKET).parquet(path)
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, buckets: int) -> None:
     """Apply one micro-batch to the maintained tables under ``out_dir`` (idempotent)."""
     batch = batch.persist()
@@ -68,11 +61,21 @@ def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, buckets: in
         arrived = sorted(r[0] for r in arrivals.select(BUCKET).distinct().collect())
         if arrived:
             logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(arrived))
-            _rewrite_with_empty(spark, daily_counts(logged), f"{out_dir}/{DAILY_COUNTS}", arrived)
+            _rewrite_with_empty(spark, daily_counts(logged).repartition(F.col(BUCKET)), f"{out_dir}/{DAILY_COUNTS}", arrived)
     finally:
         batch.unpersist()
 
 
+def _write_buckets(spark: SparkSession, df: DataFrame, path: str, mode: str) -> list[int]:
+    """Write ``df`` by bucket and return the buckets that got rows, told by their new files.
+
+    ``overwrite`` replaces those buckets only.
+    """
+    before = bucket_files(spark, path)
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return sorted(b for b, files in bucket_files(spark, path).items() if files - before.get(b, set()))
+
+
 def _follow_current(spark: SparkSession, out_dir: str, buckets: int) -> None:
     """Bring the derived tables up to the newest snapshot of the current table.
 
@@ -83,16 +86,16 @@ def _follow_current(spark: SparkSession, out_dir: str, buckets: int) -> None:
     changed = table.changed_since(followed)
     if not changed:
         return
-    lines = table.read(changed).withColumn(BUCKET, bucket_of("seas_id", buckets)).persist()
-    try:
-        _derive(spark, lines, out_dir, changed, buckets)
-    finally:
-        lines.unpersist()
+    _derive(spark, table.read(changed).withColumn(BUCKET, bucket_of("seas_id", buckets)), out_dir, changed, buckets)
     spark.range(1).select(F.lit(table.newest()[0]).alias("snapshot")).coalesce(1).write.mode("append").parquet(noted)
 
 
 def _derive(spark: SparkSession, lines: DataFrame, out_dir: str, touched: list[int], buckets: int) -> None:
-    """Rewrite the touched buckets of every table derived from the current lines."""
+    """Rewrite the touched buckets of every table derived from the current lines.
+
+    Each table reads only the columns that it needs.  Lines are stored by bucket, so tables with a row per line are written
+    where the lines are read; only the small grouped tables are moved.
+    """
     typed = cleaning.coerce_numeric(lines)
     eligible = cleaning.eligible_rows(typed)
     _rewrite_with_empty(spark, metrics.player_metrics(eligible).withColumn(BUCKET, bucket_of("seas_id", buckets)),
@@ -103,40 +106,21 @@ def _derive(spark: SparkSession, lines: DataFrame, out_dir: str, touched: list[i
     candidates = leaders.top_n(
         eligible.unpivot(["seas_id", "season", "player", "tm", BUCKET], list(leaders.LEADER_STATS), "stat", "value"),
         [BUCKET, "season", "stat"], leaders.leader_order(), leaders.BOARD_SIZE).drop("rank")
-    _rewrite_with_empty(spark, candidates, f"{out_dir}/{LEADER_CANDIDATES}", touched)
+    _rewrite_with_empty(spark, candidates.repartition(F.col(BUCKET)), f"{out_dir}/{LEADER_CANDIDATES}", touched)
     is_eligible = (F.col("season") >= cleaning.FIRST_SEASON) & (F.col("mp") > 0) & (F.col("g") > cleaning.MIN_GAMES)
     counts = typed.groupBy(BUCKET, "season").agg(
         F.count(F.lit(1)).alias("n_current"), F.count_if(F.coalesce(is_eligible, F.lit(False))).alias("n_eligible"))
-    _rewrite_with_empty(spark, counts, f"{out_dir}/{SEASON_COUNTS}", touched)
-
-
-def _existing_buckets(spark: SparkSession, path: str) -> set[int]:
-    """Buckets that hold files in the table at ``path`` (from the file listing, no job)."""
-    if not _exists(spark, path):
-        return set()
-    found = set()
-    for name in spark.read.parquet(path).inputFiles():
-        match = re.search(rf"/{BUCKET}=(\d+)/", name)
-        if match:
-            found.add(int(match.group(1)))
-    return found
+    _rewrite_with_empty(spark, counts.repartition(F.col(BUCKET)), f"{out_dir}/{SEASON_COUNTS}", touched)
 
 
 def _rewrite_with_empty(spark: SparkSession, df: DataFrame, path: str, touched: list[int]) -> None:
     # Dynamic overwrite replaces only buckets that receive rows; a touched
-    # bucket left with no rows must be emptied explicitly.  The rows are
-    # persisted so finding the present buckets does not compute them twice.
-    stale = _existing_buckets(spark, path)
-    df = df.persist()
-    try:
-        present = {r[0] for r in df.select(BUCKET).distinct().collect()}
-        _rewrite_buckets(df, path)
-        if not _exists(spark, f"{path}.schema"):
-            write_schema(df, path)
-        for b in sorted((set(touched) - present) & stale):
-            df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
-    finally:
-        df.unpersist()
+    # bucket left with no rows must be emptied explicitly.
+    present = _write_buckets(spark, df, path, "overwrite")
+    if not _exists(spark, f"{path}.schema"):
+        write_schema(df, path)
+    for b in sorted((set(touched) - set(present)) & set(bucket_files(spark, path))):
+        df.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
 
 
 def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None = None,

@@ -1,5 +1,7 @@
 """Delivery streaming and batch upserts: order, batch size and restarts do not change the result."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from courtside.operators import current, quality
 from courtside.plans import jobs, upsert
 from courtside.streaming import deliveries
 from tests.conftest import duck_connection, rows_of
+from tests.lines import BASE_TIME, frame, line
 
 
 def _landing(spark, small_folder, path, pieces=5):
@@ -53,6 +56,29 @@ def test_stream_with_restart_equals_batch(spark, small_folder, tmp_path, monkeyp
     assert sum(r.n_rows for r in counts) == spark.read.parquet(f"{small_folder}/season_totals.parquet").count()
 
 
+def test_tables_with_a_row_per_line_are_written_where_lines_are_read(spark, small_folder, tmp_path, monkeypatch):
+    moves, write = {}, deliveries._write_buckets
+
+    def noted(session, df, path, mode):
+        moves[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+        return write(session, df, path, mode)
+
+    monkeypatch.setattr(deliveries, "_write_buckets", noted)
+    deliveries.run(spark, f"{small_folder}/season_totals.parque[t]", str(tmp_path / "out"), buckets=4)
+    assert moves[deliveries.METRICS] == moves[deliveries.QUARANTINE] == 0
+
+
+def test_buckets_left_without_rows_are_emptied(spark, tmp_path):
+    land, out = tmp_path / "landing", str(tmp_path / "out")
+    later = BASE_TIME + timedelta(days=9)
+    for k, rows in enumerate([[line(1, "X", "2025", "AAA", fg="50")], [line(1, "X", "2025", "AAA", g="5", fg="50", created_at=later)],
+                              [line(1, "X", "2025", "AAA", fg="50", fga="80", created_at=later + timedelta(days=1))]]):
+        frame(spark, rows).coalesce(1).write.parquet(str(land / f"delivery={k}"))
+        deliveries.run(spark, f"{land}/*", out, buckets=2)
+        assert deliveries.metrics_table(spark, out).count() == deliveries.season_leaders(spark, out).count() / 3 == (k != 1)
+        assert [tuple(r) for r in deliveries.stage_counts(spark, out).collect()] == [(2025, 1, int(k != 1))]
+
+
 def test_upsert_any_order_and_resent_batches(spark, small_folder, tmp_path):
     df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
     part = F.pmod(F.xxhash64("seas_id", "created_at"), F.lit(3))
@@ -63,8 +89,6 @@ def test_upsert_any_order_and_resent_batches(spark, small_folder, tmp_path):
 
 
 def test_late_older_version_never_overwrites(spark, tmp_path):
-    from tests.lines import BASE_TIME, frame, line
-    from datetime import timedelta
     newer = frame(spark, [line(1, "X", "2025", "AAA", g="30", created_at=BASE_TIME + timedelta(days=9))])
     older = frame(spark, [line(1, "X", "2025", "AAA", g="12")])
     table = str(tmp_path / "current")
