@@ -29,7 +29,7 @@ current table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators import cleaning, leaders, metrics, quality
@@ -174,13 +174,15 @@ def daily_counts(arrivals: DataFrame) -> DataFrame:
     A distinct row is new when its ``created_at`` is the first of its
     ``seas_id``; every other distinct row is an update; repeats are copies.  Counts
     that one source file logged more than once are the same and count once.
+    All of a line's arrivals are moved to one place first, and every step works there.
     """
-    once = arrivals.groupBy(BUCKET, "seas_id", "created_at", SOURCE_FILE).agg(F.max("n").alias("n"))
-    distinct = once.groupBy(BUCKET, "seas_id", "created_at").agg(F.sum("n").alias("n"))
-    first = distinct.groupBy(BUCKET, "seas_id").agg(F.min("created_at").alias("_first"))
+    line = [BUCKET, "seas_id"]
+    moved = arrivals.where("seas_id is not null").repartition(*line)
+    once = moved.groupBy(*line, "created_at", SOURCE_FILE).agg(F.max("n").alias("n"))
+    distinct = once.groupBy(*line, "created_at").agg(F.sum("n").alias("n"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
-    tagged = distinct.join(first, [BUCKET, "seas_id"]).select(
-        BUCKET, day.alias("day"), "n", (F.col("created_at") == F.col("_first")).alias("_new"))
+    first = F.min("created_at").over(Window.partitionBy(*line))
+    tagged = distinct.select(BUCKET, day.alias("day"), "n", (F.col("created_at") == first).alias("_new"))
     return tagged.groupBy(BUCKET, "day").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count_if("_new").cast("long").alias("n_new"),
         F.count_if(~F.col("_new")).cast("long").alias("n_updates"))

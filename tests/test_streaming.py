@@ -79,6 +79,14 @@ def test_buckets_left_without_rows_are_emptied(spark, tmp_path):
         assert [tuple(r) for r in deliveries.stage_counts(spark, out).collect()] == [(2025, 1, int(k != 1))]
 
 
+def test_daily_counts_move_arrivals_once(spark):
+    log = spark.createDataFrame([], "bucket int, source_file string, seas_id long, created_at timestamp, n long")
+    plan = deliveries.daily_counts(log.union(log.sparkSession.range(5).selectExpr(
+        "0", "'a'", "id", "timestamp'2024-07-01'", "1L")))._jdf.queryExecution().executedPlan().toString()
+    # Once by line, and the counts of each bucket and day.
+    assert plan.count("Exchange") == 2
+
+
 def test_upsert_any_order_and_resent_batches(spark, small_folder, tmp_path):
     df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
     part = F.pmod(F.xxhash64("seas_id", "created_at"), F.lit(3))
