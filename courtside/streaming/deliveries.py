@@ -50,20 +50,16 @@ def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, buckets: int) -> None:
-    """Apply one micro-batch to the maintained tables under ``out_dir`` (idempotent)."""
-    batch = batch.persist()
-    try:
-        arrivals = batch.groupBy(SOURCE_FILE, "seas_id", "created_at").agg(F.count(F.lit(1)).alias("n")) \
-            .withColumn(BUCKET, bucket_of("seas_id", buckets))
-        arrivals.repartition(F.col(BUCKET)).write.mode("append").partitionBy(BUCKET).parquet(f"{out_dir}/{ARRIVALS}")
-        merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
-        _follow_current(spark, out_dir, buckets)
-        arrived = sorted(r[0] for r in arrivals.select(BUCKET).distinct().collect())
-        if arrived:
-            logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(arrived))
-            _rewrite_with_empty(spark, daily_counts(logged).repartition(F.col(BUCKET)), f"{out_dir}/{DAILY_COUNTS}", arrived)
-    finally:
-        batch.unpersist()
+    """Apply one micro-batch to the maintained tables under ``out_dir`` (idempotent).
+
+    The batch is read from its files twice, for the log and for the merge: that costs less than caching its wide rows.
+    """
+    arrived = _log_arrivals(spark, batch, f"{out_dir}/{ARRIVALS}", buckets)
+    merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
+    _follow_current(spark, out_dir, buckets)
+    if arrived:
+        logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(arrived))
+        _rewrite_with_empty(spark, daily_counts(logged).repartition(F.col(BUCKET)), f"{out_dir}/{DAILY_COUNTS}", arrived)
 
 
 def _write_buckets(spark: SparkSession, df: DataFrame, path: str, mode: str) -> list[int]:
@@ -76,6 +72,13 @@ def _write_buckets(spark: SparkSession, df: DataFrame, path: str, mode: str) ->
     return sorted(b for b, files in bucket_files(spark, path).items() if files - before.get(b, set()))
 
 
+def _log_arrivals(spark: SparkSession, batch: DataFrame, path: str, buckets: int) -> list[int]:
+    """Add the batch's arrivals to the log at ``path``; returns their buckets."""
+    keys = [BUCKET, SOURCE_FILE, "seas_id", "created_at"]
+    moved = batch.withColumn(BUCKET, bucket_of("seas_id", buckets)).select(*keys).repartition(F.col(BUCKET))
+    return _write_buckets(spark, moved.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), path, "append")
+
+
 def _follow_current(spark: SparkSession, out_dir: str, buckets: int) -> None:
     """Bring the derived tables up to the newest snapshot of the current table.
 

@@ -87,6 +87,16 @@ def test_daily_counts_move_arrivals_once(spark):
     assert plan.count("Exchange") == 2
 
 
+def test_first_delivery_is_not_cached(spark, small_folder, tmp_path, monkeypatch):
+    def stop(*args):
+        raise AssertionError("cached")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(1)), "persist", stop)
+        deliveries.run(spark, f"{small_folder}/season_totals.parque[t]", str(tmp_path / "out"), buckets=4)
+    assert deliveries.current_table(spark, str(tmp_path / "out")).count() == jobs.current_totals(spark, small_folder).count()
+
+
 def test_upsert_any_order_and_resent_batches(spark, small_folder, tmp_path):
     df = spark.read.parquet(f"{small_folder}/season_totals.parquet")
     part = F.pmod(F.xxhash64("seas_id", "created_at"), F.lit(3))
