@@ -29,6 +29,13 @@ current table.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +56,41 @@ def delivery_stream(spark: SparkSession, source: str, files_per_trigger: int | N
     return reader.parquet(source).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
 
 
+def delivered_lines(spark: SparkSession, names: DataFrame) -> DataFrame:
+    """The lines of the files that ``names`` lists in ``source_file``, with that column.
+
+    A micro-batch hands every column to each step that reads it; a table of the same files hands over only those in use.
+    """
+    # Names come URL-encoded, and a reader takes them as patterns.
+    files = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(r[0])) for r in names.select(SOURCE_FILE).distinct().collect()]
+    if not files:
+        return spark.createDataFrame([], TOTALS_SCHEMA).withColumn(SOURCE_FILE, F.lit(""))
+    lines = spark.read.schema(TOTALS_SCHEMA).option("recursiveFileLookup", True).parquet(*files)
+    return lines.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def _side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run steps that do not need each other at the same time: one uses the cores that another leaves free."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, out_dir: str, buckets: int) -> None:
     """Apply one micro-batch to the maintained tables under ``out_dir`` (idempotent).
 
     The batch is read from its files twice, for the log and for the merge: that costs less than caching its wide rows.
     """
+    def merge() -> None:
+        merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
+        _follow_current(spark, out_dir, buckets)
+
+    _side_by_side(spark, merge, lambda: _count_arrivals(spark, batch, out_dir, buckets))
+
+
+def _count_arrivals(spark: SparkSession, batch: DataFrame, out_dir: str, buckets: int) -> None:
+    """Log the batch's arrivals and recount the days of their buckets."""
     arrived = _log_arrivals(spark, batch, f"{out_dir}/{ARRIVALS}", buckets)
-    merge_batch(spark, batch, f"{out_dir}/{CURRENT}", buckets)
-    _follow_current(spark, out_dir, buckets)
     if arrived:
         logged = spark.read.parquet(f"{out_dir}/{ARRIVALS}").where(F.col(BUCKET).isin(arrived))
         _rewrite_with_empty(spark, daily_counts(logged).repartition(F.col(BUCKET)), f"{out_dir}/{DAILY_COUNTS}", arrived)
@@ -101,19 +135,18 @@ def _derive(spark: SparkSession, lines: DataFrame, out_dir: str, touched: list[i
     """
     typed = cleaning.coerce_numeric(lines)
     eligible = cleaning.eligible_rows(typed)
-    _rewrite_with_empty(spark, metrics.player_metrics(eligible).withColumn(BUCKET, bucket_of("seas_id", buckets)),
-                        f"{out_dir}/{METRICS}", touched)
     flagged = quality.quarantine(quality.validate_lines(lines))
-    _rewrite_with_empty(spark, flagged.withColumn(BUCKET, bucket_of("seas_id", buckets)),
-                        f"{out_dir}/{QUARANTINE}", touched)
     candidates = leaders.top_n(
         eligible.unpivot(["seas_id", "season", "player", "tm", BUCKET], list(leaders.LEADER_STATS), "stat", "value"),
         [BUCKET, "season", "stat"], leaders.leader_order(), leaders.BOARD_SIZE).drop("rank")
-    _rewrite_with_empty(spark, candidates.repartition(F.col(BUCKET)), f"{out_dir}/{LEADER_CANDIDATES}", touched)
     is_eligible = (F.col("season") >= cleaning.FIRST_SEASON) & (F.col("mp") > 0) & (F.col("g") > cleaning.MIN_GAMES)
     counts = typed.groupBy(BUCKET, "season").agg(
         F.count(F.lit(1)).alias("n_current"), F.count_if(F.coalesce(is_eligible, F.lit(False))).alias("n_eligible"))
-    _rewrite_with_empty(spark, counts.repartition(F.col(BUCKET)), f"{out_dir}/{SEASON_COUNTS}", touched)
+    tables = {METRICS: metrics.player_metrics(eligible).withColumn(BUCKET, bucket_of("seas_id", buckets)),
+              QUARANTINE: flagged.withColumn(BUCKET, bucket_of("seas_id", buckets)),
+              LEADER_CANDIDATES: candidates.repartition(F.col(BUCKET)),
+              SEASON_COUNTS: counts.repartition(F.col(BUCKET))}
+    _side_by_side(spark, *[partial(_rewrite_with_empty, spark, df, f"{out_dir}/{name}", touched) for name, df in tables.items()])
 
 
 def _rewrite_with_empty(spark: SparkSession, df: DataFrame, path: str, touched: list[int]) -> None:
@@ -134,9 +167,9 @@ def run(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None =
     written; later runs against the same folder use the stored count.
     """
     buckets = table_buckets(spark, f"{out_dir}/{CURRENT}", buckets)
-    stream = delivery_stream(spark, source, files_per_trigger)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, _: apply_batch(spark, df, out_dir, buckets))
+    names = delivery_stream(spark, source, files_per_trigger).select(SOURCE_FILE)
+    query = (names.writeStream
+             .foreachBatch(lambda df, _: apply_batch(spark, delivered_lines(spark, df), out_dir, buckets))
              .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -202,3 +202,18 @@ def test_history_gives_the_lines_of_any_instant(spark, small_folder, tmp_path):
     for instant in (times[0], times[len(times) // 2], times[-20], times[-1]):
         then = current.current_totals(df.where(F.col("created_at") <= F.lit(instant)))
         assert rows_of(history.as_of(instant).collect()) == rows_of(then.collect())
+
+
+def test_batch_steps_read_only_the_columns_in_use(spark, small_folder, tmp_path, monkeypatch):
+    # A folder whose name holds pattern and escape characters.
+    land, plans, log = tmp_path / "a b%20[c]{d}", [], deliveries._log_arrivals
+    spark.read.parquet(f"{small_folder}/season_totals.parquet").write.parquet(str(land / "day=1"))
+
+    def noted(session, batch, path, buckets):
+        plans.append(batch.select("seas_id", "created_at")._jdf.queryExecution().executedPlan().toString())
+        return log(session, batch, path, buckets)
+
+    monkeypatch.setattr(deliveries, "_log_arrivals", noted)
+    deliveries.run(spark, f"{tmp_path}/a*/*", str(tmp_path / "out"), buckets=2)
+    assert len(plans) == 1 and "ReadSchema: struct<seas_id:bigint,created_at:timestamp" in plans[0]
+    assert deliveries.current_table(spark, str(tmp_path / "out")).count() == jobs.current_totals(spark, small_folder).count()
