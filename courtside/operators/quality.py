@@ -26,8 +26,8 @@ def _blank_spark(c: str) -> str:
 
 
 def _not_number_spark(c: str) -> str:
-    t = f"trim({quoted(c)})"
-    return f"(NOT {_blank_spark(c)} AND {t} <> 'NA' AND NOT {full_match_sql(t, UNSIGNED_WHOLE)})"
+    # One pattern, which blank text matches too; null for a missing field.
+    return f"(NOT {full_match_sql(f'trim({quoted(c)})', f'{UNSIGNED_WHOLE}|NA|')})"
 
 
 def rule_checks(counts: list[str] = COUNT_COLUMNS) -> dict[str, str]:
